@@ -438,3 +438,173 @@ def chunk_buffers_of_ten_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chunk_min_max_of_ten_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chunk_min_max(_txns(spark, tables_dir), 10)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what each job returns, over the tables registered as
+# views under their own names (DuckDB dialect). The tests compare the jobs with them.
+
+_DISTINCT_LINES = "t AS (SELECT * FROM card_txns QUALIFY row_number() OVER (PARTITION BY line_no ORDER BY line_no) = 1)"
+
+
+def _bucket(col: str, seconds: int) -> str:
+    return f"to_timestamp(epoch_us({col}) // {seconds * 1_000_000} * {seconds})"
+
+
+WATCHLIST_ALERTS_SQL = f"""
+WITH {_DISTINCT_LINES}
+SELECT line_no, txn_id, customer_id, card_id, amount, received_at FROM t
+WHERE customer_id IN (SELECT customer_id FROM watched_customers)
+"""
+
+LOST_CARD_ALERTS_SQL = f"""
+WITH {_DISTINCT_LINES}
+SELECT line_no, txn_id, customer_id, card_id, amount, received_at FROM t
+WHERE card_id IN (SELECT card_id FROM lost_cards)
+"""
+
+VELOCITY_ALERTS_SQL = f"""
+WITH {_DISTINCT_LINES},
+w AS (SELECT *, {_bucket('received_at', 10)} AS ws FROM t),
+r AS (SELECT *, count(*) OVER (PARTITION BY customer_id, ws) AS n,
+             row_number() OVER (PARTITION BY customer_id, ws ORDER BY received_at, line_no) AS rn FROM w)
+SELECT customer_id, ws AS window_start, ws + INTERVAL 10 SECOND AS window_end, n AS txn_count,
+       line_no AS first_line_no, txn_id AS first_txn_id, card_id AS first_card_id, amount AS first_amount,
+       received_at AS first_received_at
+FROM r WHERE rn = 1 AND n > 10
+"""
+
+CITY_CHANGE_ALERTS_SQL = f"""
+WITH {_DISTINCT_LINES},
+w AS (SELECT *, {_bucket('received_at', 10)} AS ws, lower(coalesce(city, '')) AS c FROM t),
+f AS (SELECT *, lag(c) OVER (PARTITION BY customer_id, ws ORDER BY received_at, line_no) AS pc FROM w),
+g AS (SELECT *, sum(CASE WHEN pc IS NOT NULL AND pc <> c THEN 1 ELSE 0 END)
+                OVER (PARTITION BY customer_id, ws ORDER BY received_at, line_no ROWS UNBOUNDED PRECEDING) AS cc
+      FROM f)
+SELECT line_no, customer_id, ws AS window_start, city, cc::BIGINT AS change_count, txn_id, received_at
+FROM g WHERE cc >= 2
+"""
+
+CARD_FRAUD_ALERTS_SQL = f"""
+WITH wl AS ({WATCHLIST_ALERTS_SQL}), lc AS ({LOST_CARD_ALERTS_SQL}),
+ve AS ({VELOCITY_ALERTS_SQL}), cc AS ({CITY_CHANGE_ALERTS_SQL})
+SELECT 'watchlist' AS rule, line_no, customer_id, txn_id, received_at, NULL::TIMESTAMPTZ AS window_start,
+       NULL::BIGINT AS txn_count, NULL::BIGINT AS change_count FROM wl
+UNION ALL SELECT 'lost_card', line_no, customer_id, txn_id, received_at, NULL, NULL, NULL FROM lc
+UNION ALL SELECT 'velocity', first_line_no, customer_id, first_txn_id, first_received_at, window_start, txn_count, NULL
+          FROM ve
+UNION ALL SELECT 'city_change', line_no, customer_id, txn_id, received_at, window_start, NULL, change_count FROM cc
+"""
+
+ARRIVAL_TUMBLING_TOTALS_SQL = f"""
+WITH {_DISTINCT_LINES}, w AS (SELECT *, {_bucket('received_at', 2)} AS ws FROM t)
+SELECT customer_id, ws AS window_start, ws + INTERVAL 2 SECOND AS window_end,
+       sum(amount)::BIGINT AS amount_sum, count(*) AS txn_count
+FROM w GROUP BY customer_id, ws
+"""
+
+ARRIVAL_SLIDING_TOTALS_SQL = f"""
+WITH {_DISTINCT_LINES}, w AS (SELECT *, epoch_us(received_at) // 1000000 + k AS s FROM t, range(-2, 1) r(k))
+SELECT customer_id, to_timestamp(s) AS window_start, to_timestamp(s + 3) AS window_end,
+       sum(amount)::BIGINT AS amount_sum, count(*) AS txn_count
+FROM w GROUP BY customer_id, s
+"""
+
+ARRIVAL_SESSION_TOTALS_SQL = f"""
+WITH {_DISTINCT_LINES},
+g AS (SELECT *, lag(received_at) OVER (PARTITION BY customer_id ORDER BY received_at, line_no) AS p FROM t),
+s AS (SELECT *, sum(CASE WHEN p IS NULL OR epoch_us(received_at) - epoch_us(p) > 1000000 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY customer_id ORDER BY received_at, line_no ROWS UNBOUNDED PRECEDING) AS sid
+      FROM g)
+SELECT customer_id, min(received_at) AS session_start, max(received_at) + INTERVAL 1 SECOND AS session_end,
+       sum(amount)::BIGINT AS amount_sum, count(*) AS txn_count
+FROM s GROUP BY customer_id, sid
+"""
+
+AMOUNT_PARITY_SPLIT_SQL = f"""
+WITH {_DISTINCT_LINES}
+SELECT 'all' AS route, line_no, NULL::INTEGER AS amount, NULL::VARCHAR AS amount_text FROM t
+UNION ALL SELECT 'even', line_no, NULL, amount::VARCHAR FROM t WHERE amount % 2 = 0
+UNION ALL SELECT 'odd', line_no, amount, NULL FROM t WHERE amount % 2 <> 0
+"""
+
+
+def _watermarked(window_seconds: int, delay_ms: int) -> str:
+    return f"""
+WITH {_DISTINCT_LINES},
+m AS (SELECT *, max(ts) OVER (ORDER BY received_at, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                - INTERVAL {delay_ms} MILLISECOND AS wm,
+             {_bucket('ts', window_seconds)} AS ws FROM t)"""
+
+
+LATE_CARD_ROWS_SQL = _watermarked(5, 3500) + """
+SELECT line_no, customer_id, ts, ws AS window_start, wm AS watermark FROM m
+WHERE ws + INTERVAL 7 SECOND <= wm
+"""
+
+DELAYED_WINDOW_AMOUNTS_SQL = _watermarked(10, 3500) + """
+SELECT ws AS window_start, ws + INTERVAL 10 SECOND AS window_end, sum(amount)::BIGINT AS amount_sum,
+       count(*) AS txn_count
+FROM m WHERE wm IS NULL OR ws + INTERVAL 10 SECOND > wm GROUP BY ws
+"""
+
+ORDERED_TIME_WINDOW_COUNTS_SQL = _watermarked(5, 0) + """
+SELECT ws AS window_start, ws + INTERVAL 5 SECOND AS window_end, count(*) AS txn_count,
+       sum(amount)::BIGINT AS amount_sum
+FROM m WHERE wm IS NULL OR ws + INTERVAL 5 SECOND > wm GROUP BY ws
+"""
+
+_BY_CUSTOMER = "OVER (PARTITION BY customer_id ORDER BY received_at, line_no ROWS UNBOUNDED PRECEDING)"
+
+RUNNING_AMOUNT_SUM_SQL = f"""
+WITH {_DISTINCT_LINES}
+SELECT customer_id, line_no, sum(amount) {_BY_CUSTOMER}::BIGINT AS running_sum FROM t
+"""
+
+RUNNING_AMOUNT_MIN_MAX_SQL = f"""
+WITH {_DISTINCT_LINES}
+SELECT customer_id, line_no, min(amount) {_BY_CUSTOMER} AS running_min, max(amount) {_BY_CUSTOMER} AS running_max
+FROM t
+"""
+
+RUNNING_AMOUNT_MIN_MAX_BY_SQL = f"""
+WITH {_DISTINCT_LINES},
+r AS (SELECT customer_id, line_no,
+             min({{'k': amount, 'r': received_at, 'l': line_no, 't': txn_id, 'a': amount}}) {_BY_CUSTOMER} AS lo,
+             min({{'k': -amount::BIGINT, 'r': received_at, 'l': line_no, 't': txn_id, 'a': amount}}) {_BY_CUSTOMER}
+               AS hi
+      FROM t)
+SELECT customer_id, line_no, lo.l AS min_line_no, lo.t AS min_txn_id, lo.a AS min_amount,
+       hi.l AS max_line_no, hi.t AS max_txn_id, hi.a AS max_amount FROM r
+"""
+
+RUNNING_AMOUNT_AVG_SQL = f"""
+WITH {_DISTINCT_LINES}
+SELECT customer_id, line_no, count(*) {_BY_CUSTOMER} AS running_count, sum(amount) {_BY_CUSTOMER}::BIGINT AS running_sum,
+       sum(amount) {_BY_CUSTOMER} / count(*) {_BY_CUSTOMER} AS running_avg,
+       first_value(txn_id) {_BY_CUSTOMER} AS first_txn_id
+FROM t
+"""
+
+_NUMBERED = f"""
+WITH {_DISTINCT_LINES},
+p AS (SELECT *, row_number() {_BY_CUSTOMER} AS pos, sum(amount) {_BY_CUSTOMER}::BIGINT AS cum FROM t)"""
+
+EVERY_FIFTH_TOTAL_SQL = _NUMBERED + """
+SELECT customer_id, line_no, pos AS position, cum AS cumulative_sum FROM p WHERE pos % 5 = 0
+"""
+
+
+def _chunk_sql(n: int, select: str) -> str:
+    return _NUMBERED + f"""
+, c AS (SELECT customer_id, (pos - 1) // {n} + 1 AS chunk_no, count(*) AS n, arg_max(line_no, pos) AS last_line_no,
+               sum(amount)::BIGINT AS chunk_sum, min(amount) AS chunk_min, max(amount) AS chunk_max,
+               list(amount ORDER BY pos) AS amounts
+        FROM p GROUP BY ALL)
+SELECT {select} FROM c WHERE n = {n}
+"""
+
+
+CHUNK_SUMS_OF_FIVE_SQL = _chunk_sql(5, "customer_id, chunk_no, last_line_no, chunk_sum")
+CHUNK_BUFFERS_OF_TEN_SQL = _chunk_sql(10, "customer_id, chunk_no, amounts, chunk_sum")
+CHUNK_MIN_MAX_OF_TEN_SQL = _chunk_sql(10, "customer_id, chunk_no, last_line_no, chunk_sum, chunk_min, chunk_max")
