@@ -26,7 +26,7 @@ def lower_or_empty(text: Column) -> Column:
 
 def epoch_millis(ts: Column) -> Column:
     """Epoch milliseconds of an instant, rounded down."""
-    return F.floor(F.unix_micros(ts) / 1000).cast("long")
+    return F.unix_millis(ts)
 
 
 def dotted_quad(number: Column) -> Column:

@@ -87,3 +87,29 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views.
+
+LINE_TOTALS_SQL = """
+SELECT order_item_id, order_id, product_id, quantity, price_per_unit,
+       (quantity * price_per_unit)::DECIMAL(18,2) AS line_total
+FROM order_items
+"""
+
+ENRICH_ORDER_ITEMS_SQL = """
+SELECT i.order_item_id, i.product_id, p.name, i.price_per_unit, i.quantity,
+       (i.quantity * i.price_per_unit)::DECIMAL(18,2) AS line_total, p.category
+FROM order_items i JOIN products p ON i.product_id = p.product_id
+"""
+
+CATEGORY_SALES_REPORT_SQL = """
+WITH r AS (
+  SELECT p.category, sum(i.quantity * i.price_per_unit)::DECIMAL(18,2) AS total_sales, count(*) AS line_count
+  FROM order_items i JOIN products p ON i.product_id = p.product_id
+  WHERE i.quantity IS NOT NULL AND i.price_per_unit IS NOT NULL
+  GROUP BY p.category)
+SELECT category, total_sales, line_count,
+       row_number() OVER (ORDER BY total_sales DESC, category ASC NULLS LAST)::INTEGER AS rank
+FROM r
+"""
