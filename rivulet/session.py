@@ -64,7 +64,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
                 f"set {CHECKPOINT_CONF} to a shared folder (for example on HDFS or object storage)"
             )
         configured = tempfile.mkdtemp(prefix="rivulet-checkpoint-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
