@@ -1,6 +1,7 @@
 """Trip-log jobs against their reference SQL, plus the file round trips."""
 
 import pytest
+from pyspark.sql import functions as F
 from helpers import assert_same, duck, tables_dir
 
 from rivulet.plans import trips as t
@@ -45,7 +46,7 @@ def test_set_aside_passenger_counts(spark):
     ]
     df = spark.createDataFrame(rows, "cab_id string, plate string, cab_type string, driver string, "
                                      "completed string, pickup string, destination string, passengers string")
-    df = df.withColumn("logged_at", df.cab_id.cast("timestamp"))
+    df = df.withColumn("logged_at", F.lit("2026-03-02 10:00:00").cast("timestamp"))
     valid, rejected = t.clean_trips(df)
     assert [(r.cab_id, r.passengers) for r in valid.collect()] == [("c1", 3)]
     assert sorted(r.passengers for r in rejected.collect()) == ["", " 3", "2.0", "n/a"]
