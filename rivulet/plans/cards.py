@@ -327,24 +327,6 @@ def chunk_min_max(txns: DataFrame, n: int = 10) -> DataFrame:
     return _chunks(txns, n).select("customer_id", "chunk_no", "last_line_no", "chunk_sum", "chunk_min", "chunk_max")
 
 
-# ---------------------------------------------------------------- keyed text lines
-
-def parse_keyed_lines(lines: DataFrame, text: str = "text") -> tuple[DataFrame, DataFrame]:
-    """Split ``key:value`` lines. The key is the text before the first colon, the
-    value the text up to the next colon or the end. Lines with no colon, or with
-    only colons after the first, are returned as the second (rejected) frame."""
-    line = F.col(text)
-    pos = F.instr(line, ":")
-    rest = F.expr(f"substr(`{text}`, instr(`{text}`, ':') + 1)")
-    ok = line.isNotNull() & (pos > 0) & ~rest.rlike("^:*$")
-    parsed = lines.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    accepted = parsed.where("_ok").withColumn("key", F.substring_index(line, ":", 1)).withColumn(
-        "value", F.substring_index(rest, ":", 1)
-    ).drop("_ok")
-    rejected = parsed.where(~F.col("_ok")).drop("_ok")
-    return accepted, rejected
-
-
 # ---------------------------------------------------------------- jobs over the tables
 
 def _txns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -463,7 +445,7 @@ SELECT line_no, txn_id, customer_id, card_id, amount, received_at FROM t
 WHERE card_id IN (SELECT card_id FROM lost_cards)
 """
 
-VELOCITY_ALERTS_SQL = f"""
+_VELOCITY_DETAIL_SQL = f"""
 WITH {_DISTINCT_LINES},
 w AS (SELECT *, {_bucket('received_at', 10)} AS ws FROM t),
 r AS (SELECT *, count(*) OVER (PARTITION BY customer_id, ws) AS n,
@@ -474,7 +456,7 @@ SELECT customer_id, ws AS window_start, ws + INTERVAL 10 SECOND AS window_end, n
 FROM r WHERE rn = 1 AND n > 10
 """
 
-CITY_CHANGE_ALERTS_SQL = f"""
+_CITY_CHANGE_DETAIL_SQL = f"""
 WITH {_DISTINCT_LINES},
 w AS (SELECT *, {_bucket('received_at', 10)} AS ws, lower(coalesce(city, '')) AS c FROM t),
 f AS (SELECT *, lag(c) OVER (PARTITION BY customer_id, ws ORDER BY received_at, line_no) AS pc FROM w),
@@ -485,9 +467,18 @@ SELECT line_no, customer_id, ws AS window_start, city, cc::BIGINT AS change_coun
 FROM g WHERE cc >= 2
 """
 
+VELOCITY_ALERTS_SQL = f"""
+SELECT customer_id, window_start, window_end, txn_count, first_line_no, first_txn_id, first_card_id, first_amount
+FROM ({_VELOCITY_DETAIL_SQL})
+"""
+
+CITY_CHANGE_ALERTS_SQL = f"""
+SELECT line_no, customer_id, window_start, city, change_count FROM ({_CITY_CHANGE_DETAIL_SQL})
+"""
+
 CARD_FRAUD_ALERTS_SQL = f"""
 WITH wl AS ({WATCHLIST_ALERTS_SQL}), lc AS ({LOST_CARD_ALERTS_SQL}),
-ve AS ({VELOCITY_ALERTS_SQL}), cc AS ({CITY_CHANGE_ALERTS_SQL})
+ve AS ({_VELOCITY_DETAIL_SQL}), cc AS ({_CITY_CHANGE_DETAIL_SQL})
 SELECT 'watchlist' AS rule, line_no, customer_id, txn_id, received_at, NULL::TIMESTAMPTZ AS window_start,
        NULL::BIGINT AS txn_count, NULL::BIGINT AS change_count FROM wl
 UNION ALL SELECT 'lost_card', line_no, customer_id, txn_id, received_at, NULL, NULL, NULL FROM lc

@@ -9,8 +9,8 @@ from rivulet.plans import cards as c
 CASES = [
     (c.watchlist_alerts_job, c.WATCHLIST_ALERTS_SQL),
     (c.lost_card_alerts_job, c.LOST_CARD_ALERTS_SQL),
-    (lambda s, d: c.velocity_alerts(c._txns(s, d)), c.VELOCITY_ALERTS_SQL),
-    (lambda s, d: c.city_change_alerts(c._txns(s, d)), c.CITY_CHANGE_ALERTS_SQL),
+    (c.velocity_alerts_job, c.VELOCITY_ALERTS_SQL),
+    (c.city_change_alerts_job, c.CITY_CHANGE_ALERTS_SQL),
     (c.card_fraud_alerts_job, c.CARD_FRAUD_ALERTS_SQL),
     (c.arrival_tumbling_totals_job, c.ARRIVAL_TUMBLING_TOTALS_SQL),
     (c.arrival_sliding_totals_job, c.ARRIVAL_SLIDING_TOTALS_SQL),
