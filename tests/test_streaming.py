@@ -60,3 +60,34 @@ def test_keyed_sink_replay_changes_nothing(spark, tmp_path):
     jobs.write_keyed_batch(spark.createDataFrame([("a", 5)], "k string, v int"), 1, table)
     assert spark_rows(jobs.read_keyed_table(spark, table, ["k"])) == before
     assert {r["k"]: r["v"] for r in jobs.read_keyed_table(spark, table, ["k"]).collect()} == {"a": 5, "b": 2}
+
+
+def test_sales_stream_equals_batch(spark, tmp_path):
+    from rivulet.plans import shop
+    from rivulet.streaming import sales
+
+    feed = read_table(spark, tables_dir("odd"), "shop_feed")
+    inbox, out, ck = str(tmp_path / "inbox"), str(tmp_path / "out"), str(tmp_path / "ck")
+    for piece in _slices(feed, ["timestamp", "partition", "offset"], 3):
+        piece.write.mode("append").parquet(inbox)
+        sales.start_sales_stream_from_files(spark, inbox, out, ck).awaitTermination()
+    assert spark_rows(sales.current_transactions(spark, out)) == spark_rows(shop.current_transactions(feed))
+    _, quarantine = shop.split_valid(shop.decode_sales_messages(feed.dropDuplicates(["partition", "offset"])))
+    got_q = sales.quarantined(spark, out).select("partition", "offset")
+    assert spark_rows(got_q) == spark_rows(quarantine.select("partition", "offset"))
+    lines = spark.read.text(str(tmp_path / "out" / "index")).count()
+    assert lines > 0
+
+
+def test_wiki_window_stream_equals_batch(spark, tmp_path):
+    from rivulet.plans import wiki
+    from rivulet.streaming import wiki as wiki_stream
+
+    feed = read_table(spark, tables_dir("odd"), "wiki_feed")
+    inbox, table, ck = str(tmp_path / "inbox"), str(tmp_path / "table"), str(tmp_path / "ck")
+    for piece in _slices(feed, ["received_at", "data"], 2):
+        piece.write.mode("append").parquet(inbox)
+        wiki_stream.start_window_counts(spark, inbox, table, ck).awaitTermination()
+    got = jobs.read_keyed_table(spark, table, wiki_stream.KEYS)
+    want = wiki.window_counts(feed)
+    assert spark_rows(got.select(*want.columns)) == spark_rows(want)
