@@ -1,5 +1,8 @@
 """Sales report and catalogue joins against their reference SQL."""
 
+import contextlib
+import io
+
 import pytest
 from helpers import assert_same, duck, tables_dir
 
@@ -33,7 +36,10 @@ def test_every_hint_gives_the_inner_join(spark, strategy, side):
 
 
 def _plan(df) -> str:
-    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain()
+    return buffer.getvalue()
 
 
 @pytest.mark.parametrize(
