@@ -4,8 +4,8 @@ Order items join their product on ``product_id``; a line's amount is the
 quantity times the unit price paid on the item, computed in exact decimals.
 Totals are summed per product category and ranked.
 
-Scale notes: the catalogue is small next to the order lines but its size is not
-bounded by contract, so the join is left to the planner (AQE turns it into a
+Scale notes: the catalogue is small next to the order lines but nothing bounds
+its size, so the join is left to the planner (AQE turns it into a
 broadcast when the measured side is small) instead of forcing a broadcast. The
 aggregate is partial (map-side) before the shuffle, so a hot product costs one
 partial row per task, not a skewed partition.

@@ -33,6 +33,7 @@ def test_csv_json_holds_the_fields(spark):
 
 
 def test_graph_with_cycle_shortcut_and_unreachable_vertex(spark):
+    # Made-up follows: a cycle, a shortcut, a self loop, a repeated pair and an unreachable pair.
     edges = spark.createDataFrame(
         [("a", "b"), ("b", "c"), ("c", "a"), ("a", "c"), ("c", "d"), ("x", "y"), ("a", "a"), ("a", "b")],
         "src string, dst string",

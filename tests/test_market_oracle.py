@@ -38,6 +38,7 @@ def test_trade_validity(spark):
 
 
 def test_exact_five_percent_does_not_alert(spark):
+    # Made-up trades: a move of exactly 5%, a fall, an empty window and a previous high of 0.
     rows = [("S", "02/03/2026", "10:00:00", 100.0, 1), ("S", "02/03/2026", "10:05:00", 105.0, 1),
             ("S", "02/03/2026", "10:10:00", 99.0, 1), ("S", "02/03/2026", "10:20:00", 0.0, 1),
             ("S", "02/03/2026", "10:25:00", 50.0, 1)]

@@ -52,6 +52,7 @@ def test_ingest_resumes_without_repeats(spark, tmp_path):
 
 
 def test_keyed_sink_replay_changes_nothing(spark, tmp_path):
+    # Made-up micro-batches of a two-key table; the second one is replayed.
     table = str(tmp_path / "table")
     batch = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
     jobs.write_keyed_batch(batch, 0, table)
