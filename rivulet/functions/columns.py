@@ -3,6 +3,8 @@ expressions, so they stay inside whole-stage code generation."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,3 +52,17 @@ def utc_timestamp_from_parts(date_text: Column, time_text: Column) -> Column:
     parts_ok = (hour <= 23) & (minute <= 59) & (second <= 59)
     made = F.try_make_timestamp(year, month, day, hour, minute, second.cast("decimal(8,6)"), F.lit("UTC"))
     return F.when(date_ok & time_ok & parts_ok, made)
+
+
+def parse_delimited(text: Column, fields: list[tuple[str, str]], sep: str = ",") -> list[Column]:
+    """Fields of a delimited line bound by position: ``fields`` is a list of
+    (name, Spark SQL type); no quoting is honoured. A missing field or a value
+    that does not fit its type reads as null."""
+    import re
+
+    parts = F.split(text, re.escape(sep), -1)
+    out = []
+    for i, (name, dtype) in enumerate(fields):
+        value = F.get(parts, i)
+        out.append((value if dtype == "string" else F.trim(value).try_cast(dtype)).alias(name))
+    return out

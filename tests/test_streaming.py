@@ -92,3 +92,21 @@ def test_wiki_window_stream_equals_batch(spark, tmp_path):
     got = jobs.read_keyed_table(spark, table, wiki_stream.KEYS)
     want = wiki.window_counts(feed)
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
+
+
+def test_count_state_stream_equals_batch_chunks(spark, tmp_path):
+    from rivulet.streaming import chunks
+
+    txns = read_table(spark, tables_dir("odd"), "card_txns")
+    inbox, sink, ck = str(tmp_path / "inbox"), str(tmp_path / "sink"), str(tmp_path / "ck")
+    for piece in _slices(txns, ["received_at", "line_no"], 3):
+        piece.write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(CARD_TXNS).parquet(inbox)
+        (chunks.count_state(stream, 5).writeStream.format("parquet").option("checkpointLocation", ck)
+         .trigger(availableNow=True).start(sink).awaitTermination())
+    out = spark.read.parquet(sink)
+    got_chunks = out.where("kind = 'chunk'").select("customer_id", "chunk_no", F.col("line_no").alias("last_line_no"),
+                                                    "chunk_sum")
+    assert spark_rows(got_chunks) == spark_rows(cards.chunk_sums(txns, 5))
+    got_nth = out.where("kind = 'every_nth'").select("customer_id", "line_no", "position", "cumulative_sum")
+    assert spark_rows(got_nth) == spark_rows(cards.every_nth_total(txns, 5))
