@@ -31,15 +31,13 @@ def shortest_hops(edges: DataFrame, source: str, max_iterations: int = 10) -> Da
     links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     links = links.checkpoint(eager=True)
     reached = spark.createDataFrame([(source, 0)], "vertex string, hops int")
-    frontier = reached.select("vertex")
     for hop in range(1, max_iterations + 1):
+        frontier = reached.where(F.col("hops") == hop - 1).select("vertex")
         step = bounded_broadcast(frontier).join(links, frontier["vertex"] == links["src"])
         new = step.select(F.col("dst").alias("vertex")).distinct().join(reached, "vertex", "left_anti")
-        new = new.checkpoint(eager=True)
-        if new.isEmpty():
-            break
         reached = reached.unionByName(new.withColumn("hops", F.lit(hop))).checkpoint(eager=True)
-        frontier = new
+        if reached.where(F.col("hops") == hop).isEmpty():
+            break
     vertices = links.select(F.col("src").alias("vertex")).union(links.select(F.col("dst").alias("vertex")))
     vertices = vertices.union(edges.select(F.col("src").alias("vertex"))).distinct()
     return vertices.join(reached, "vertex", "left").select("vertex", F.col("hops").cast("int").alias("hops"))

@@ -11,7 +11,7 @@ split over many balanced blocks instead of one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.ordered import Running, running_frame
@@ -56,14 +56,37 @@ def token_count(docs: DataFrame) -> DataFrame:
     return tokens.groupBy("token").agg(F.count(F.lit(1)).alias("count"))
 
 
+def four_fields(line: Column) -> list[Column]:
+    """The four fields of :data:`CSV_FOUR_FIELDS` without a backtracking regex.
+
+    With the line split at every comma into parts 0..m, the greedy match puts
+    the last field after the last comma that leaves it non-empty (comma k), the
+    third field between the last comma before k that leaves it non-empty
+    (comma j) and k, the second field likewise before j (comma i), and the rest
+    in the first field. The line matches when the first field is non-empty."""
+    parts = F.split(line, ",", -1)
+    m = F.size(parts) - 1
+
+    def part(index: Column) -> Column:
+        return F.coalesce(F.get(parts, index), F.lit(""))
+
+    k = F.when(part(m) != "", m).otherwise(m - 1)
+    j = F.when(part(k - 1) != "", k - 1).otherwise(k - 2)
+    i = F.when(part(j - 1) != "", j - 1).otherwise(j - 2)
+    matched = (m >= 3) & (i >= 1) & ((i >= 2) | (part(F.lit(0)) != ""))
+
+    def joined(start: Column, length: Column) -> Column:
+        return F.array_join(F.slice(parts, start + 1, length), ",")
+
+    fields = [joined(F.lit(0), i), joined(i, j - i), joined(j, k - j), joined(k, m - k + 1)]
+    return [matched] + [F.substring(f, 1, FIELD_LIMIT) for f in fields]
+
+
 def csv_lines_to_json(docs: DataFrame) -> DataFrame:
     """Lines with four comma-separated fields as JSON records; other lines are dropped."""
-    lines = document_lines(docs).where(F.col("line").rlike(CSV_FOUR_FIELDS))
-    fields = [
-        F.substring(F.regexp_extract("line", CSV_FOUR_FIELDS, i), 1, FIELD_LIMIT).alias(f"field{i}")
-        for i in range(1, 5)
-    ]
-    out = lines.select("doc_id", "line_no", *fields)
+    lines = document_lines(docs).where(F.instr("line", ",") > 0)
+    matched, *fields = four_fields(F.col("line"))
+    out = lines.where(matched).select("doc_id", "line_no", *[f.alias(f"field{n}") for n, f in enumerate(fields, 1)])
     return out.withColumn("json", F.to_json(F.struct("field1", "field2", "field3", "field4")))
 
 

@@ -50,3 +50,21 @@ def test_token_rules(spark):
     docs = spark.createDataFrame([(1, " a  b\tc  \n   \n\na")], "doc_id long, text string")
     counts = {r["token"]: r["count"] for r in t.token_count(docs).collect()}
     assert counts == {"": 2, "a": 2, "b\tc": 1}
+
+
+def test_four_fields_equal_the_greedy_regex(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    rng = random.Random(7)
+    # Made-up lines over a tiny alphabet, so commas, empty fields and short lines are common.
+    lines = ["".join(rng.choice("ab,,\r") for _ in range(rng.randint(0, 12))) for _ in range(3000)]
+    df = spark.createDataFrame([(s,) for s in lines], "line string")
+    matched, *fields = t.four_fields(F.col("line"))
+    mine = df.where(matched).select("line", *[f.alias(f"f{i}") for i, f in enumerate(fields, 1)])
+    regex = df.where(F.col("line").rlike(t.CSV_FOUR_FIELDS)).select(
+        "line", *[F.regexp_extract("line", t.CSV_FOUR_FIELDS, i).alias(f"f{i}") for i in range(1, 5)]
+    )
+    assert sorted(mine.collect()) == sorted(regex.collect())
+    assert mine.count() > 100
