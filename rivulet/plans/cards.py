@@ -33,8 +33,9 @@ ARRIVAL = ["received_at", "line_no"]
 
 
 def distinct_lines(txns: DataFrame) -> DataFrame:
-    """One row per delivered line; repeats of a line are whole-row copies."""
-    return txns.dropDuplicates(["line_no"])
+    """One row per delivered line. Repeats of a line are whole-row copies, so a
+    distinct over the rows (a hash aggregation on the columns) keeps one of each."""
+    return txns.distinct()
 
 
 def _alert_columns(df: DataFrame) -> DataFrame:

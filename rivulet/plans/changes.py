@@ -22,7 +22,7 @@ from rivulet.functions.columns import MONEY
 from rivulet.operators.documents import as_variant, patch_documents, source_json
 from rivulet.schemas import CHANGE_ENVELOPE, CHANGE_ROW_FIELDS
 from rivulet.session import use_utc
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import ensure_parallel, read_table
 
 IMAGE_COLUMNS = [name for name, _ in CHANGE_ROW_FIELDS]
 
@@ -138,7 +138,7 @@ def patched_images(changes: DataFrame) -> DataFrame:
 
 def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return decode_changes(read_table(spark, tables_dir, "txn_changes"))
+    return decode_changes(ensure_parallel(read_table(spark, tables_dir, "txn_changes")))
 
 
 def apply_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:

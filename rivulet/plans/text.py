@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.ordered import Running, running_frame
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import ensure_parallel, read_table
 
 # Four comma-separated non-empty fields; the greedy groups put extra commas in
 # the first field. (?s) lets a field hold any character, line separators included.
@@ -91,7 +91,7 @@ def csv_lines_to_json(docs: DataFrame) -> DataFrame:
 
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return ensure_parallel(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
 
 
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
