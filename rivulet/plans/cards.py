@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.columns import lower_or_empty
-from rivulet.operators.ordered import BLOCK, Running, order_blocks, running_frame, with_running
+from rivulet.operators.ordered import Running, running_frame
+from rivulet.operators.sessions import sessions
 from rivulet.session import use_utc
 from rivulet.sources.tables import read_table
 
@@ -148,24 +149,6 @@ def arrival_sliding_totals(txns: DataFrame, size: str = "3 seconds", slide: str
     return _window_totals(distinct_lines(txns), F.window("received_at", size, slide))
 
 
-def sessions(
-    rows: DataFrame, keys: list[str], time: str, tie: list[str], gap_seconds: float
-) -> DataFrame:
-    """Tag each row with ``session_start``: a new session starts when a row comes
-    more than ``gap_seconds`` after the key's previous row (equal gaps stay).
-
-    Both the previous time and the session start are running values over the
-    blocked order, so neither a hot key nor an unkeyed stream runs in one task."""
-    order = [time, *tie]
-    blocked = order_blocks(rows, keys, order)
-    with_prev = with_running(blocked, keys, order, [Running("_prev", "max", F.col(time))], exclusive=True)
-    gap = F.lit(int(gap_seconds * 1_000_000))
-    starts = F.col("_prev").isNull() | ((F.unix_micros(F.col(time)) - F.unix_micros(F.col("_prev"))) > gap)
-    flagged = with_prev.withColumn("_start", F.when(starts, F.col(time)))
-    tagged = with_running(flagged, keys, order, [Running("session_start", "max", F.col("_start"))])
-    return tagged.drop("_prev", "_start", BLOCK)
-
-
 def arrival_session_totals(txns: DataFrame, gap_seconds: float = 1.0) -> DataFrame:
     """Amount total and count per customer arrival session."""
     tagged = sessions(distinct_lines(txns), ["customer_id"], "received_at", ["line_no"], gap_seconds)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.columns import utc_timestamp_from_parts
-from rivulet.plans.cards import sessions
+from rivulet.operators.sessions import sessions
 from rivulet.session import use_utc
 from rivulet.sources.files import write_lines
 from rivulet.sources.tables import read_table

@@ -76,3 +76,17 @@ def current_transactions(spark: SparkSession, out_root: str) -> DataFrame:
 
 def quarantined(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{out_root.rstrip('/')}/quarantine").drop("epoch")
+
+
+def refresh_sales_tables(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
+    """The sales tables as of the last committed micro-batch, recomputed from the
+    current transactions (a correction can move a transaction to another day,
+    category or currency, so totals are rebuilt rather than added to)."""
+    from rivulet.plans.shop import category_totals, daily_totals, monthly_totals
+
+    current = current_transactions(spark, out_root)
+    return {
+        "sales_per_category": category_totals(current),
+        "sales_per_day": daily_totals(current),
+        "sales_per_month": monthly_totals(current),
+    }
