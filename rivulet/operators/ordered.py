@@ -48,14 +48,20 @@ class Running:
             raise ValueError(f"unsupported running aggregate {self.kind!r}")
 
 
-def order_blocks(df: DataFrame, keys: list[str], order: list[str], blocks: int | None = None) -> DataFrame:
+def order_blocks(
+    df: DataFrame, keys: list[str], order: list[str], blocks: int | None = None, keep: list[str] | None = None
+) -> DataFrame:
     """Range-partition ``df`` on ``keys + order`` into balanced blocks, tag each row
     with its block number and checkpoint the result.
 
     ``keys + order`` should be unique per row (a total order) so every block can be
-    split evenly whatever the key skew."""
+    split evenly whatever the key skew. With ``keep`` only those columns (plus the
+    keys and the order) are written to the checkpoint."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
+    if keep is not None:
+        wanted = list(dict.fromkeys([*keys, *order, *keep]))
+        df = df.select(*wanted)
     n = blocks or shuffle_partitions(spark)
     ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in keys + order])
     return ranged.withColumn(BLOCK, F.spark_partition_id()).checkpoint(eager=True)
@@ -135,6 +141,9 @@ def running_frame(
     aggs: list[Running],
     exclusive: bool = False,
     blocks: int | None = None,
+    keep: list[str] | None = None,
 ) -> DataFrame:
-    """:func:`order_blocks` followed by :func:`with_running`; the block column is dropped."""
-    return with_running(order_blocks(df, keys, order, blocks), keys, order, aggs, exclusive).drop(BLOCK)
+    """:func:`order_blocks` followed by :func:`with_running`; the block column is dropped.
+    ``keep`` names the other columns the caller needs (all columns when omitted)."""
+    blocked = order_blocks(df, keys, order, blocks, keep)
+    return with_running(blocked, keys, order, aggs, exclusive).drop(BLOCK)

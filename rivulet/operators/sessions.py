@@ -16,7 +16,8 @@ from rivulet.operators.ordered import BLOCK, Running, order_blocks, with_running
 
 
 def sessions(
-    rows: DataFrame, keys: list[str], time: str, tie: list[str], gap_seconds: float
+    rows: DataFrame, keys: list[str], time: str, tie: list[str], gap_seconds: float,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """Tag each row with ``session_start``: a new session starts when a row comes
     more than ``gap_seconds`` after the key's previous row (equal gaps stay).
@@ -24,7 +25,7 @@ def sessions(
     Both the previous time and the session start are running values over the
     blocked order, so neither a hot key nor an unkeyed stream runs in one task."""
     order = [time, *tie]
-    blocked = order_blocks(rows, keys, order)
+    blocked = order_blocks(rows, keys, order, keep=keep)
     with_prev = with_running(blocked, keys, order, [Running("_prev", "max", F.col(time))], exclusive=True)
     gap = F.lit(int(gap_seconds * 1_000_000))
     starts = F.col("_prev").isNull() | ((F.unix_micros(F.col(time)) - F.unix_micros(F.col("_prev"))) > gap)

@@ -151,7 +151,7 @@ def arrival_sliding_totals(txns: DataFrame, size: str = "3 seconds", slide: str
 
 def arrival_session_totals(txns: DataFrame, gap_seconds: float = 1.0) -> DataFrame:
     """Amount total and count per customer arrival session."""
-    tagged = sessions(distinct_lines(txns), ["customer_id"], "received_at", ["line_no"], gap_seconds)
+    tagged = sessions(distinct_lines(txns), ["customer_id"], "received_at", ["line_no"], gap_seconds, keep=["amount"])
     return (
         tagged.groupBy("customer_id", "session_start")
         .agg(F.max("received_at").alias("_last"), F.sum("amount").cast("long").alias("amount_sum"),
@@ -192,7 +192,8 @@ def with_watermark_before(txns: DataFrame, delay_seconds: float) -> DataFrame:
     """Each row's watermark: the largest event time ``ts`` among rows that arrived
     before it, minus ``delay_seconds``; null for the first row."""
     rows = distinct_lines(txns)
-    marked = running_frame(rows, [], ARRIVAL, [Running("_seen", "max", F.col("ts"))], exclusive=True)
+    marked = running_frame(rows, [], ARRIVAL, [Running("_seen", "max", F.col("ts"))], exclusive=True,
+                           keep=["ts", "customer_id", "amount"])
     delay = F.expr(f"make_dt_interval(0, 0, 0, {delay_seconds})")
     return marked.withColumn("watermark", F.col("_seen") - delay).drop("_seen")
 
@@ -226,8 +227,10 @@ def counted_event_windows(txns: DataFrame, size: str, delay_seconds: float) -> D
 CUSTOMER = ["customer_id"]
 
 
-def running_amounts(txns: DataFrame, aggs: list[Running]) -> DataFrame:
-    return running_frame(distinct_lines(txns), CUSTOMER, ARRIVAL, aggs)
+def running_amounts(txns: DataFrame, aggs: list[Running], keep: list[str] | None = None) -> DataFrame:
+    """Running values per customer in arrival order; only ``amount`` and ``keep`` are
+    carried besides the key and the order."""
+    return running_frame(distinct_lines(txns), CUSTOMER, ARRIVAL, aggs, keep=["amount", *(keep or [])])
 
 
 def running_amount_sum(txns: DataFrame) -> DataFrame:
@@ -245,7 +248,7 @@ def running_amount_min_max_by(txns: DataFrame) -> DataFrame:
     """Running whole row with the smallest and largest amount; the earliest row wins ties."""
     lowest = F.struct(F.col("amount").alias("k"), *ARRIVAL, "txn_id", "amount")
     highest = F.struct((-F.col("amount").cast("long")).alias("k"), *ARRIVAL, "txn_id", "amount")
-    out = running_amounts(txns, [Running("_min", "min", lowest), Running("_max", "min", highest)])
+    out = running_amounts(txns, [Running("_min", "min", lowest), Running("_max", "min", highest)], ["txn_id"])
     return out.select(
         "customer_id", "line_no",
         F.col("_min.line_no").alias("min_line_no"), F.col("_min.txn_id").alias("min_txn_id"),
@@ -261,7 +264,7 @@ def running_amount_avg(txns: DataFrame) -> DataFrame:
         Running("running_count", "count", F.lit(1)),
         Running("running_sum", "sum", F.col("amount").cast("long")),
         Running("_first", "min", F.struct(*ARRIVAL, "txn_id")),
-    ])
+    ], ["txn_id"])
     return out.select(
         "customer_id", "line_no", F.col("running_count").cast("long").alias("running_count"), "running_sum",
         (F.col("running_sum").cast("double") / F.col("running_count").cast("double")).alias("running_avg"),

@@ -95,7 +95,8 @@ def volume_sessions(trades: DataFrame, gap_seconds: float = 1.0) -> DataFrame:
     """Unkeyed traded volume per activity session: a new session starts after more
     than ``gap_seconds`` without trades of any symbol."""
     valid, _ = clean_trades(trades)
-    tagged = sessions(valid, [], "trade_ts", ["symbol", "price", "volume", "date", "time"], gap_seconds)
+    tagged = sessions(valid, [], "trade_ts", ["symbol", "price", "volume", "date", "time"], gap_seconds,
+                      keep=["volume"])
     return tagged.groupBy("session_start").agg(
         F.max("trade_ts").alias("_last"), F.sum("volume").cast("long").alias("volume_sum"),
         F.count(F.lit(1)).alias("trade_count"),

@@ -56,7 +56,7 @@ def driver_trace(trips: DataFrame) -> DataFrame:
     traced = running_frame(_valid(trips), ["driver"], order, [
         Running("trip_no", "count", F.lit(1)),
         Running("_passengers", "sum", F.col("passengers").cast("long")),
-    ])
+    ], keep=[])
     return traced.select(
         "driver", F.col("trip_no").cast("long").alias("trip_no"), "logged_at", "cab_id", "passengers",
         (F.col("_passengers").cast("double") / F.col("trip_no").cast("double")).alias("running_avg"),
