@@ -16,16 +16,17 @@ Scale notes:
   global prefix maximum, computed the same way with no key, so it never runs in
   a single task.
 - Window aggregates (velocity, totals) group by (customer, window) with partial
-  aggregation; a hot customer is spread over its many windows.
+  aggregation; a hot customer is spread over its many windows. City changes are
+  running values per (customer, window), computed over blocks as well.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.columns import lower_or_empty
-from rivulet.operators.ordered import Running, running_frame
+from rivulet.operators.ordered import Running, order_blocks, running_frame, with_running
 from rivulet.operators.sessions import sessions
 from rivulet.session import use_utc
 from rivulet.sources.tables import read_table
@@ -85,18 +86,24 @@ def city_change_alerts(txns: DataFrame, size: str = "10 seconds", changes: int =
     """Flag every row from a customer's ``changes``-th city change within a tumbling
     arrival window onward. Cities compare case-insensitively; null is empty text.
 
-    The window groups are (customer, 10-second window), bounded by a customer's
-    arrival rate, so a plain analytic window is used."""
-    rows = distinct_lines(txns).withColumn("window_start", F.window("received_at", size).start)
-    w = Window.partitionBy("customer_id", "window_start").orderBy(*ARRIVAL)
-    city = lower_or_empty(F.col("city"))
-    prev = F.lag(city).over(w)
-    changed = F.when(prev.isNotNull() & (prev != city), 1).otherwise(0)
-    counted = rows.withColumn("_changed", changed).withColumn(
-        "change_count", F.sum("_changed").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long")
+    The previous row's city and the running number of changes are running values
+    per (customer, window) over the blocked arrival order, so even a window
+    holding a large share of all rows is split over many tasks."""
+    keys = ["customer_id", "window_start"]
+    rows = (
+        distinct_lines(txns)
+        .withColumn("window_start", F.window("received_at", size).start)
+        .withColumn("_city", lower_or_empty(F.col("city")))
     )
+    blocked = order_blocks(rows, keys, ARRIVAL, keep=["city", "_city", "txn_id"])
+    before = with_running(blocked, keys, ARRIVAL, [Running("_prev", "max", F.struct(*ARRIVAL, "_city"))],
+                          exclusive=True)
+    changed = F.when(F.col("_prev").isNotNull() & (F.col("_prev._city") != F.col("_city")), 1).otherwise(0)
+    counted = with_running(before.withColumn("_changed", changed.cast("long")), keys, ARRIVAL,
+                           [Running("change_count", "sum", F.col("_changed"))])
     return counted.where(F.col("change_count") >= changes).select(
-        "line_no", "customer_id", "window_start", "city", "change_count", "txn_id", "received_at"
+        "line_no", "customer_id", "window_start", "city", F.col("change_count").cast("long").alias("change_count"),
+        "txn_id", "received_at",
     )
 
 
@@ -347,6 +354,13 @@ def card_fraud_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def fraud_alert_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fraud alerts as the text lines the streaming checker writes."""
+    from rivulet.streaming.fraud import alert_lines
+
+    return alert_lines(card_fraud_alerts_job(spark, tables_dir))
+
+
 def arrival_tumbling_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arrival_tumbling_totals(_txns(spark, tables_dir))
 

@@ -141,6 +141,11 @@ def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_changes(ensure_parallel(read_table(spark, tables_dir, "txn_changes")))
 
 
+def decode_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct change: lsn, op, key, source time and both images."""
+    return _changes(spark, tables_dir)
+
+
 def apply_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_changes(_changes(spark, tables_dir))
 

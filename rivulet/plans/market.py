@@ -116,6 +116,11 @@ def _trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "trades")
 
 
+def trade_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades set aside for a malformed date or time or a missing price or volume."""
+    return clean_trades(_trades(spark, tables_dir))[1]
+
+
 def price_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_report(_trades(spark, tables_dir))
 
