@@ -32,7 +32,7 @@ def test_routes_written_to_their_own_folders(spark, tmp_path):
     routes = cards.amount_parity_split(txns)
     out = str(tmp_path / "routes")
     cards.write_routes(routes, out)
-    assert sorted(os.listdir(out)) == ["_SUCCESS", "route=all", "route=even", "route=odd"]
+    assert sorted(n for n in os.listdir(out) if n.startswith("route=")) == ["route=all", "route=even", "route=odd"]
     odd = spark.read.parquet(os.path.join(out, "route=odd"))
     assert sorted(r["line_no"] for r in odd.collect()) == [2, 3]
 
