@@ -188,9 +188,10 @@ def amount_parity_split(txns: DataFrame) -> DataFrame:
     )
 
 
-def write_routes(routes: DataFrame, path: str) -> None:
-    """Write every route to its own folder (``route=<name>``) in one pass."""
-    routes.write.mode("overwrite").partitionBy("route").parquet(path)
+def write_routes(routes: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write every route to its own folder (``route=<name>``) in one pass. An
+    existing folder is an error unless the caller asks for another ``mode``."""
+    routes.write.mode(mode).partitionBy("route").parquet(path)
 
 
 # ---------------------------------------------------------------- event time and watermarks

@@ -48,11 +48,11 @@ def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> D
     return reader.text(path)
 
 
-def write_lines(df: DataFrame, path: str, columns: list[str], sep: str = " ") -> None:
+def write_lines(df: DataFrame, path: str, columns: list[str], sep: str = " ", mode: str = "errorifexists") -> None:
     """Write each row as one UTF-8 line: ``columns`` joined by ``sep``, no header,
     no quoting. Null fields are written as empty text."""
     line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
-    df.select(line.alias("value")).write.mode("overwrite").text(path)
+    df.select(line.alias("value")).write.mode(mode).text(path)
 
 
 def read_delimited(
@@ -69,8 +69,9 @@ def read_delimited(
     )
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False) -> None:
-    (df.write.mode("overwrite").option("sep", sep).option("header", header)
+def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False,
+                    mode: str = "errorifexists") -> None:
+    (df.write.mode(mode).option("sep", sep).option("header", header)
      .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
 
 
@@ -114,10 +115,10 @@ def read_filtered_files(
                        F.col("_metadata.file_name").alias("file_name"))
 
 
-def write_format(df: DataFrame, path: str, fmt: str) -> None:
+def write_format(df: DataFrame, path: str, fmt: str, mode: str = "errorifexists") -> None:
     """Write ``df`` in one of :data:`FORMATS`; text formats keep microsecond instants,
     and CSV has a header."""
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode(mode).format(fmt)
     if fmt in ("json", "csv"):
         writer = writer.option("timestampFormat", TIMESTAMP_FORMAT)
     if fmt == "csv":

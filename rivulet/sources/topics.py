@@ -71,10 +71,10 @@ def write_topic(records: DataFrame, servers: str, topic: str, **options) -> None
     records.select("key", "value").write.format("kafka").options(**topic_write_options(servers, topic, **options)).save()
 
 
-def write_records(records: DataFrame, path: str) -> None:
+def write_records(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Keep ``(key, value)`` records as Parquet files, for a downstream reader or a
     later publish."""
-    records.select("key", "value").write.mode("overwrite").parquet(path)
+    records.select("key", "value").write.mode(mode).parquet(path)
 
 
 def bulk_index_lines(docs: DataFrame, index: str, id_column: str | None = None) -> DataFrame:
@@ -102,7 +102,8 @@ def jdbc_upsert(
 ) -> None:
     """Upsert ``df`` into a database table by ``keys``.
 
-    The rows are written in parallel to a staging table; ``merge`` is then called
+    The rows are written in parallel to a staging table named ``<table>_staging``,
+    which this function creates and refills; ``merge`` is then called
     once with (table, staging table, key columns, other columns) and runs the
     database's own ``MERGE``/``INSERT … ON CONFLICT`` (and the ``CREATE TABLE IF NOT
     EXISTS``) inside the database, so values replace old ones and a replayed batch

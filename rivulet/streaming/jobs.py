@@ -44,8 +44,9 @@ def read_ingested(spark: SparkSession, sink: str, schema: T.StructType) -> DataF
 def write_keyed_batch(batch: DataFrame, epoch_id: int, table_root: str) -> None:
     """Write one micro-batch of changed rows as the folder ``epoch=<id>``.
 
-    A replayed micro-batch has the same id and content and overwrites the same
-    folder, so replays change nothing."""
+    The sink creates and names these folders itself. A replayed micro-batch has
+    the same id and content and replaces the folder its own earlier attempt
+    wrote (possibly partly), so replays change nothing."""
     batch.write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/{EPOCH}={epoch_id}")
 
 
