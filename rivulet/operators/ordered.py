@@ -22,6 +22,7 @@ Supported running aggregates are the mergeable ones: ``sum``, ``count``,
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -147,3 +148,63 @@ def running_frame(
     ``keep`` names the other columns the caller needs (all columns when omitted)."""
     blocked = order_blocks(df, keys, order, blocks, keep)
     return with_running(blocked, keys, order, aggs, exclusive).drop(BLOCK)
+
+
+def with_running_after_lag(
+    blocked: DataFrame,
+    keys: list[str],
+    order: list[str],
+    carry: list[str],
+    step: Callable[[Column, Column], Column],
+    kind: str,
+    name: str,
+) -> DataFrame:
+    """Add ``name`` = running ``kind`` (``sum`` or ``max``) of ``step(previous, current)``
+    per ``keys`` in ``order``, in one pass over a table made by :func:`order_blocks`.
+
+    ``previous`` and ``current`` are structs of ``order + carry`` for the key's
+    previous row (null for its first row) and for the row itself. A row's
+    previous row is found with ``lag`` inside its block; for the first row of a
+    block segment it comes from the block-edge table, which also carries the
+    running value of all earlier segments of the key."""
+    if kind not in ("sum", "max"):
+        raise ValueError("kind must be 'sum' or 'max'")
+    window = Window.partitionBy(BLOCK, *keys).orderBy(*order)
+    agg = F.sum if kind == "sum" else F.max
+    rows = blocked.withColumn("_cur", F.struct(*[F.col(c) for c in order + carry]))
+    rows = rows.withColumn("_lprev", F.lag("_cur").over(window))
+
+    if keys:
+        key_struct = F.struct(*[F.col(k) for k in keys])
+        edges = blocked.groupBy(BLOCK).agg(F.min(key_struct).alias("_first"), F.max(key_struct).alias("_last"))
+        edge_keys = edges.select(F.explode(F.array("_first", "_last")).alias("_k")).select("_k.*").distinct()
+        edge_rows = rows.join(F.broadcast(edge_keys), _null_safe_on(rows, edge_keys, keys), "left_semi")
+    else:
+        edge_rows = rows
+    inner = agg(F.when(F.col("_lprev").isNotNull(), step(F.col("_lprev"), F.col("_cur"))))
+    segments = edge_rows.groupBy(BLOCK, *keys).agg(
+        F.min("_cur").alias("_sfirst"), F.max("_cur").alias("_slast"), inner.alias("_inner")
+    )
+    before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    first_value = step(F.col("_plast"), F.col("_sfirst"))
+    if kind == "sum":
+        total = F.coalesce(F.col("_inner"), F.lit(0)) + F.coalesce(first_value, F.lit(0))
+    else:
+        total = F.greatest(F.col("_inner"), first_value)
+    offsets = (
+        segments.withColumn("_plast", F.max("_slast").over(before))
+        .withColumn("_total", total)
+        .withColumn("_off", agg("_total").over(before))
+        .select(BLOCK, *keys, "_plast", "_off")
+    )
+    # At most two segments per block, so the broadcast is bounded by 2 x blocks rows.
+    joined = _join_null_safe(rows, offsets, [BLOCK, *keys])
+    previous = F.when(F.col("_lprev").isNull(), F.col("_plast")).otherwise(F.col("_lprev"))
+    joined = joined.withColumn("_v", step(previous, F.col("_cur")))
+    local = agg("_v").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    joined = joined.withColumn("_local", local)
+    if kind == "sum":
+        value = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_off"), F.lit(0))
+    else:
+        value = F.greatest(F.col("_local"), F.col("_off"))
+    return joined.withColumn(name, value).drop("_cur", "_lprev", "_plast", "_off", "_v", "_local")

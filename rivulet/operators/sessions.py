@@ -9,10 +9,10 @@ of rows runs in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.operators.ordered import BLOCK, Running, order_blocks, with_running
+from rivulet.operators.ordered import BLOCK, order_blocks, with_running_after_lag
 
 
 def sessions(
@@ -22,13 +22,15 @@ def sessions(
     """Tag each row with ``session_start``: a new session starts when a row comes
     more than ``gap_seconds`` after the key's previous row (equal gaps stay).
 
-    Both the previous time and the session start are running values over the
+    The previous row's time and the session start come from one pass over the
     blocked order, so neither a hot key nor an unkeyed stream runs in one task."""
     order = [time, *tie]
     blocked = order_blocks(rows, keys, order, keep=keep)
-    with_prev = with_running(blocked, keys, order, [Running("_prev", "max", F.col(time))], exclusive=True)
-    gap = F.lit(int(gap_seconds * 1_000_000))
-    starts = F.col("_prev").isNull() | ((F.unix_micros(F.col(time)) - F.unix_micros(F.col("_prev"))) > gap)
-    flagged = with_prev.withColumn("_start", F.when(starts, F.col(time)))
-    tagged = with_running(flagged, keys, order, [Running("session_start", "max", F.col("_start"))])
-    return tagged.drop("_prev", "_start", BLOCK)
+    gap = int(gap_seconds * 1_000_000)
+
+    def start(previous: Column, current: Column) -> Column:
+        apart = F.unix_micros(current[time]) - F.unix_micros(previous[time])
+        return F.when(previous.isNull() | (apart > gap), current[time])
+
+    tagged = with_running_after_lag(blocked, keys, order, [], start, "max", "session_start")
+    return tagged.drop(BLOCK)

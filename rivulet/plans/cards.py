@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.columns import lower_or_empty
-from rivulet.operators.ordered import Running, order_blocks, running_frame, with_running
+from rivulet.operators.ordered import Running, order_blocks, running_frame, with_running_after_lag
 from rivulet.operators.sessions import sessions
 from rivulet.session import use_utc
 from rivulet.sources.tables import read_table
@@ -96,11 +96,11 @@ def city_change_alerts(txns: DataFrame, size: str = "10 seconds", changes: int =
         .withColumn("_city", lower_or_empty(F.col("city")))
     )
     blocked = order_blocks(rows, keys, ARRIVAL, keep=["city", "_city", "txn_id"])
-    before = with_running(blocked, keys, ARRIVAL, [Running("_prev", "max", F.struct(*ARRIVAL, "_city"))],
-                          exclusive=True)
-    changed = F.when(F.col("_prev").isNotNull() & (F.col("_prev._city") != F.col("_city")), 1).otherwise(0)
-    counted = with_running(before.withColumn("_changed", changed.cast("long")), keys, ARRIVAL,
-                           [Running("change_count", "sum", F.col("_changed"))])
+
+    def changed(previous: Column, current: Column) -> Column:
+        return F.when(previous.isNotNull() & (previous["_city"] != current["_city"]), 1).otherwise(0).cast("long")
+
+    counted = with_running_after_lag(blocked, keys, ARRIVAL, ["_city"], changed, "sum", "change_count")
     return counted.where(F.col("change_count") >= changes).select(
         "line_no", "customer_id", "window_start", "city", F.col("change_count").cast("long").alias("change_count"),
         "txn_id", "received_at",

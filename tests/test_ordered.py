@@ -66,3 +66,48 @@ def test_running_struct_keeps_the_earliest_tie(spark):
     got = running_frame(df, ["k"], ["t", "i"], [Running("low", "min", F.struct("v", "t", "i"))], blocks=3)
     lows = {r["i"]: r["low"]["i"] for r in got.collect()}
     assert lows == {0: 0, 1: 1, 2: 1, 3: 1}
+
+
+@pytest.mark.parametrize("blocks", [1, 4, 19])
+def test_running_changes_after_lag(spark, blocks):
+    from rivulet.operators.ordered import order_blocks, with_running_after_lag
+
+    rows = _rows(300 + blocks, 400)
+    df = spark.createDataFrame(rows, "k string, t int, i int, v int").withColumn("c", F.pmod("v", F.lit(3)))
+    blocked = order_blocks(df, ["k"], ["t", "i"], blocks)
+
+    def changed(prev, cur):
+        return F.when(prev.isNotNull() & (prev["c"] != cur["c"]), 1).otherwise(0)
+
+    got = with_running_after_lag(blocked, ["k"], ["t", "i"], ["c"], changed, "sum", "n")
+    result = {r["i"]: r["n"] for r in got.collect()}
+    want, last, count = {}, {}, {}
+    for key, _, i, v in sorted(rows, key=lambda r: (r[1], r[2])):
+        c = v % 3
+        if key in last and last[key] != c:
+            count[key] = count.get(key, 0) + 1
+        last[key] = c
+        want[i] = count.get(key, 0)
+    assert result == want
+
+
+@pytest.mark.parametrize("blocks", [1, 6])
+def test_session_starts_after_lag(spark, blocks):
+    from rivulet.operators.ordered import order_blocks, with_running_after_lag
+
+    rows = _rows(500 + blocks, 300)
+    df = spark.createDataFrame(rows, "k string, t int, i int, v int")
+    blocked = order_blocks(df, [], ["t", "i"], blocks)
+
+    def start(prev, cur):
+        return F.when(prev.isNull() | (cur["t"] - prev["t"] > 1), cur["t"])
+
+    got = with_running_after_lag(blocked, [], ["t", "i"], [], start, "max", "s")
+    result = {r["i"]: r["s"] for r in got.collect()}
+    want, prev, current = {}, None, None
+    for _, t, i, _ in sorted(rows, key=lambda r: (r[1], r[2])):
+        if prev is None or t - prev > 1:
+            current = t
+        prev = t
+        want[i] = current
+    assert result == want
