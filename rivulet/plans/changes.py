@@ -56,12 +56,40 @@ def decode_changes(feed: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["lsn"])
 
 
+def change_state(changes: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """The last change per key, deletes included: ``(transaction_id, lsn, op, after)``.
+
+    Passing the state of an earlier run merges a new batch of changes into it.
+    Deleted keys stay in the state as tombstones with their ``lsn``, so a
+    replayed older insert cannot bring a deleted row back, and applying a batch
+    twice gives the same state."""
+    rows = changes.select("transaction_id", "lsn", "op", "after")
+    if previous is not None:
+        rows = rows.unionByName(previous.select("transaction_id", "lsn", "op", "after"))
+    last = rows.groupBy("transaction_id").agg(F.max(F.struct("lsn", "op", "after")).alias("l"))
+    return last.select("transaction_id", "l.lsn", "l.op", "l.after")
+
+
+def table_from_state(state: DataFrame) -> DataFrame:
+    """The captured table: every key whose last change is not a delete, as its after image."""
+    return state.where(F.col("op") != "d").select(*_typed_image("after"))
+
+
 def apply_changes(changes: DataFrame) -> DataFrame:
     """The table the feed leaves: per key the change with the highest ``lsn``; a
     delete removes the key, anything else sets the row to the after image."""
-    last = changes.groupBy("transaction_id").agg(F.max(F.struct("lsn", "op", "after")).alias("l"))
-    present = last.where(F.col("l.op") != "d").select(F.col("l.after").alias("img"))
-    return present.select(*_typed_image("img"))
+    return table_from_state(change_state(changes))
+
+
+def apply_change_batch(spark: SparkSession, changes: DataFrame, root: str, run: int) -> DataFrame:
+    """Merge a batch of decoded changes into the state kept under ``root`` and write
+    the new state as ``root/state=<run>`` (the previous run's state is read, never
+    modified). Returns the table as of this run."""
+    base = root.rstrip("/")
+    previous = spark.read.parquet(f"{base}/state={run - 1}") if run > 0 else None
+    state = change_state(changes, previous)
+    state.write.mode("errorifexists").parquet(f"{base}/state={run}")
+    return table_from_state(spark.read.parquet(f"{base}/state={run}"))
 
 
 def stamp_updates(changes: DataFrame, user: str = "postgres") -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 EPOCH = "epoch"
@@ -50,6 +51,17 @@ def write_keyed_batch(batch: DataFrame, epoch_id: int, table_root: str) -> None:
     batch.write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/{EPOCH}={epoch_id}")
 
 
+def ensure_keyed_table(spark: SparkSession, table_root: str, schema: T.StructType | str) -> None:
+    """Create the keyed table (an empty first version with the declared schema) if
+    it does not exist yet, so readers find it before the first micro-batch."""
+    try:
+        spark.read.parquet(table_root)
+    except AnalysisException:
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(
+            f"{table_root.rstrip('/')}/{EPOCH}=-1"
+        )
+
+
 def read_keyed_table(spark: SparkSession, table_root: str, keys: list[str]) -> DataFrame:
     """The current table: for every key, its row from the latest micro-batch."""
     rows = spark.read.parquet(table_root)

@@ -90,3 +90,33 @@ def refresh_sales_tables(spark: SparkSession, out_root: str) -> dict[str, DataFr
         "sales_per_day": daily_totals(current),
         "sales_per_month": monthly_totals(current),
     }
+
+
+def main(argv: list[str] | None = None) -> None:
+    """The packaged sales stream: ``python -m rivulet.streaming.sales INBOX OUT CHECKPOINT``
+    reads topic-record files landing in INBOX (or, with ``--servers`` and
+    ``--topic``, the topic itself from the earliest offset) and keeps OUT current."""
+    import argparse
+
+    from rivulet.session import build_session, use_utc
+    from rivulet.sources.topics import read_topic
+
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("inbox")
+    parser.add_argument("out")
+    parser.add_argument("checkpoint")
+    parser.add_argument("--servers")
+    parser.add_argument("--topic", default="shop_transactions")
+    parser.add_argument("--interval", help="keep running, with a micro-batch every interval")
+    args = parser.parse_args(argv)
+    spark = build_session(app_name="sales-stream")
+    use_utc(spark)
+    if args.servers:
+        feed = read_topic(spark, args.servers, args.topic, "earliest")
+    else:
+        feed = spark.readStream.schema(SHOP_FEED).parquet(args.inbox)
+    start_sales_stream(feed, args.out, args.checkpoint, interval=args.interval).awaitTermination()
+
+
+if __name__ == "__main__":
+    main()

@@ -61,3 +61,32 @@ def test_keyed_records_write_nulls(spark):
     record = topics.keyed_records(df, "id").collect()[0]
     assert record["key"] == "t1"
     assert json.loads(record["value"]) == {"id": "t1", "name": None, "price": 2.5}
+
+
+def test_report_lines_and_wiki_topic_records(spark, tmp_path):
+    from helpers import tables_dir
+
+    from rivulet.plans import market, wiki
+
+    report = market.price_report_job(spark, tables_dir("odd"))
+    out = str(tmp_path / "report")
+    market.write_report_lines(report, out)
+    lines = spark.read.text(out)
+    assert lines.count() == report.count()
+    assert all(len(r["value"].split(",")) == len(report.columns) for r in lines.limit(20).collect())
+    routed = wiki.route_changes(wiki._feed(spark, tables_dir("odd")))
+    records = wiki.topic_records(routed)
+    assert records["valid"].where(F.col("key").isNull()).count() == 0
+    total = sum(df.count() for df in records.values())
+    assert total == routed.count()
+
+
+def test_keyed_table_exists_before_the_first_batch(spark, tmp_path):
+    from rivulet.streaming import jobs
+
+    root = str(tmp_path / "table")
+    jobs.ensure_keyed_table(spark, root, "k string, v int")
+    jobs.ensure_keyed_table(spark, root, "k string, v int")
+    assert jobs.read_keyed_table(spark, root, ["k"]).count() == 0
+    jobs.write_keyed_batch(spark.createDataFrame([("a", 1)], "k string, v int"), 0, root)
+    assert [tuple(r) for r in jobs.read_keyed_table(spark, root, ["k"]).collect()] == [("a", 1)]

@@ -4,6 +4,7 @@ import json
 
 import pytest
 from helpers import assert_same, duck, tables_dir
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rivulet.plans import changes as c
@@ -57,3 +58,15 @@ def test_patches_rebuild_the_latest_image(spark, folder):
         want = {k: v for k, v in json.loads(r["want"]).items()}
         got = json.loads(r["source"])
         assert got == want, r["doc_id"]
+
+
+def test_change_batches_equal_one_pass_and_replays_change_nothing(spark, tmp_path):
+    changes = c._changes(spark, tables_dir("odd"))
+    ordered = changes.withColumn("_half", F.ntile(2).over(Window.orderBy("lsn")))
+    first, second = (ordered.where(F.col("_half") == i).drop("_half") for i in (1, 2))
+    root = str(tmp_path / "state")
+    c.apply_change_batch(spark, first, root, 0)
+    c.apply_change_batch(spark, second, root, 1)
+    replayed = c.apply_change_batch(spark, first, root, 2)
+    whole = c.apply_changes(changes)
+    assert sorted(map(tuple, replayed.collect())) == sorted(map(tuple, whole.collect()))
