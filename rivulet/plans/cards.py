@@ -330,24 +330,29 @@ def _txns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def watchlist_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per transaction by a customer on the watchlist."""
     return watchlist_alerts(_txns(spark, tables_dir), read_table(spark, tables_dir, "watched_customers"))
 
 
 def lost_card_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per transaction made with a card reported lost."""
     return lost_card_alerts(_txns(spark, tables_dir), read_table(spark, tables_dir, "lost_cards"))
 
 
 def velocity_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with more than ten transactions in a 10-second arrival window."""
     return velocity_alerts(_txns(spark, tables_dir)).drop("first_received_at")
 
 
 def city_change_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions from a customer's second city change in a 10-second arrival window on."""
     return city_change_alerts(_txns(spark, tables_dir)).select(
         "line_no", "customer_id", "window_start", "city", "change_count"
     )
 
 
 def card_fraud_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All four fraud rules as one alert table, duplicates kept."""
     return fraud_alerts(
         _txns(spark, tables_dir),
         read_table(spark, tables_dir, "watched_customers"),
@@ -363,64 +368,79 @@ def fraud_alert_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arrival_tumbling_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount total and count per customer and 2-second arrival window."""
     return arrival_tumbling_totals(_txns(spark, tables_dir))
 
 
 def arrival_sliding_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount total and count per customer over 3-second arrival windows every second."""
     return arrival_sliding_totals(_txns(spark, tables_dir))
 
 
 def arrival_session_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount total and count per customer arrival session (1-second gap)."""
     return arrival_session_totals(_txns(spark, tables_dir))
 
 
 def amount_parity_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions routed to all, even (as text) and odd (as integers)."""
     return amount_parity_split(_txns(spark, tables_dir))
 
 
 def late_card_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions too late for their 5-second event window (3.5 s watermark, 2 s lateness)."""
     return late_rows(_txns(spark, tables_dir))
 
 
 def delayed_window_amounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amounts per 10-second event window, dropping rows behind a 3.5 s watermark."""
     return counted_event_windows(_txns(spark, tables_dir), "10 seconds", 3.5)
 
 
 def ordered_time_window_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts per 5-second event window when event time is taken as ordered."""
     return counted_event_windows(_txns(spark, tables_dir), "5 seconds", 0.0).select(
         "window_start", "window_end", "txn_count", "amount_sum"
     )
 
 
 def running_amount_sum_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's running amount total after every transaction."""
     return running_amount_sum(_txns(spark, tables_dir))
 
 
 def running_amount_min_max_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's running smallest and largest amount."""
     return running_amount_min_max(_txns(spark, tables_dir))
 
 
 def running_amount_min_max_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's running rows with the smallest and largest amount."""
     return running_amount_min_max_by(_txns(spark, tables_dir))
 
 
 def running_amount_avg_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's running average amount, keeping the first transaction id."""
     return running_amount_avg(_txns(spark, tables_dir))
 
 
 def every_fifth_total_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On every fifth transaction of a customer, the cumulative amount and count."""
     return every_nth_total(_txns(spark, tables_dir), 5)
 
 
 def chunk_sums_of_five_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sums of each customer's consecutive chunks of five transactions."""
     return chunk_sums(_txns(spark, tables_dir), 5)
 
 
 def chunk_buffers_of_ten_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's consecutive chunks of ten amounts with their sum."""
     return chunk_buffers(_txns(spark, tables_dir), 10)
 
 
 def chunk_min_max_of_ten_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum, minimum and maximum of each customer's chunks of ten amounts."""
     return chunk_min_max(_txns(spark, tables_dir), 10)
 
 

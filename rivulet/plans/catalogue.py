@@ -31,18 +31,22 @@ def items_products(products: DataFrame, items: DataFrame, how: str) -> DataFrame
 
 
 def items_products_inner_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products joined to their order items."""
     return items_products(*_sides(spark, tables_dir), "inner")
 
 
 def items_products_left_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product with its order items, or none."""
     return items_products(*_sides(spark, tables_dir), "left")
 
 
 def items_products_right_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order item with its product name, or the text NULL."""
     return items_products(*_sides(spark, tables_dir), "right")
 
 
 def items_products_full_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products and order items matched where they can be, each side kept."""
     return items_products(*_sides(spark, tables_dir), "full")
 
 

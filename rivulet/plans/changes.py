@@ -175,22 +175,27 @@ def decode_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payments table rebuilt from its change feed."""
     return apply_changes(_changes(spark, tables_dir))
 
 
 def stamp_updates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change with updates stamped by user and time."""
     return stamp_updates(_changes(spark, tables_dir))
 
 
 def column_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount changes of every update, with a change-information object."""
     return column_changes(_changes(spark, tables_dir))
 
 
 def patch_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First row images patched with every update's changed fields."""
     return patched_images(_changes(spark, tables_dir))
 
 
 def union_evolved_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All after images as one table across the added columns."""
     return union_evolved(_changes(spark, tables_dir))
 
 

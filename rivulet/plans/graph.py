@@ -49,10 +49,12 @@ def friends_of_friends(edges: DataFrame, source: str) -> DataFrame:
 
 
 def friend_shortest_hops_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shortest follow-hops from one person to everyone, within ten rounds."""
     return shortest_hops(read_table(spark, tables_dir, "friend_edges"), "tavi.rendel", 10)
 
 
 def friends_of_friends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People exactly two follow-steps from one person."""
     return friends_of_friends(read_table(spark, tables_dir, "friend_edges"), "tavi.rendel")
 
 

@@ -122,22 +122,27 @@ def trade_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and minute: trade range and change of both highs."""
     return price_report(_trades(spark, tables_dir))
 
 
 def large_move_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols whose 5-minute high moved more than 5%."""
     return large_move_alerts(_trades(spark, tables_dir))
 
 
 def trade_volume_tumbling_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traded volume per 5-second window."""
     return volume_per_window(_trades(spark, tables_dir), "5 seconds")
 
 
 def trade_volume_sliding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traded volume over 4-second windows every 2 seconds."""
     return volume_per_window(_trades(spark, tables_dir), "4 seconds", "2 seconds")
 
 
 def trade_volume_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traded volume per activity session (1-second gap)."""
     return volume_sessions(_trades(spark, tables_dir))
 
 

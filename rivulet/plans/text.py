@@ -95,18 +95,22 @@ def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count of every text line starting with N."""
     return word_count(_docs(spark, tables_dir), "N")
 
 
 def running_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running count per line text after every kept line."""
     return running_word_count(_docs(spark, tables_dir), "N")
 
 
 def token_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count of every space-separated token."""
     return token_count(_docs(spark, tables_dir))
 
 
 def csv_lines_to_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of four comma-separated fields as JSON records."""
     return csv_lines_to_json(_docs(spark, tables_dir))
 
 

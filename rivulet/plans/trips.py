@@ -95,23 +95,28 @@ def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def completed_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid completed trips with typed passenger counts."""
     return _valid(_trips(spark, tables_dir))
 
 
 def passengers_by_destination_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passengers and trips per destination."""
     return passengers_by(_trips(spark, tables_dir), "destination").select("destination", "total_passengers",
                                                                          "trip_count")
 
 
 def avg_passengers_by_pickup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average passengers per trip for each pickup place."""
     return passengers_by(_trips(spark, tables_dir), "pickup")
 
 
 def avg_passengers_by_driver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average passengers per trip for each driver."""
     return passengers_by(_trips(spark, tables_dir), "driver")
 
 
 def driver_avg_passengers_trace_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each driver's running average passengers after every trip."""
     return driver_trace(_trips(spark, tables_dir))
 
 
@@ -123,6 +128,7 @@ def trips_text_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def format_round_trip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip log written and read back in four file formats."""
     return round_trip_formats(spark, _trips(spark, tables_dir), scratch_folder(spark, "trips-formats"))
 
 
