@@ -45,27 +45,34 @@ def _alert_columns(df: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- list rules
+# The ``*_rows`` forms take transactions already reduced to one row per line.
+
+def _watchlist_rows(rows: DataFrame, watched: DataFrame) -> DataFrame:
+    listed = watched.select("customer_id").where(F.col("customer_id").isNotNull())
+    return _alert_columns(rows.join(listed, "customer_id", "left_semi"))
+
+
+def _lost_card_rows(rows: DataFrame, lost: DataFrame) -> DataFrame:
+    cards = lost.select("card_id").where(F.col("card_id").isNotNull())
+    return _alert_columns(rows.join(cards, "card_id", "left_semi"))
+
 
 def watchlist_alerts(txns: DataFrame, watched: DataFrame) -> DataFrame:
     """One alert per transaction by a customer on the watchlist (exact match)."""
-    listed = watched.select("customer_id").where(F.col("customer_id").isNotNull())
-    return _alert_columns(distinct_lines(txns).join(listed, "customer_id", "left_semi"))
+    return _watchlist_rows(distinct_lines(txns), watched)
 
 
 def lost_card_alerts(txns: DataFrame, lost: DataFrame) -> DataFrame:
     """One alert per transaction made with a card reported lost; report dates are ignored."""
-    cards = lost.select("card_id").where(F.col("card_id").isNotNull())
-    return _alert_columns(distinct_lines(txns).join(cards, "card_id", "left_semi"))
+    return _lost_card_rows(distinct_lines(txns), lost)
 
 
 # ---------------------------------------------------------------- window rules
 
-def velocity_alerts(txns: DataFrame, size: str = "10 seconds", limit: int = 10) -> DataFrame:
-    """One alert per customer and tumbling arrival window holding more than ``limit`` transactions."""
+def _velocity_rows(rows: DataFrame, size: str, limit: int) -> DataFrame:
     first = F.min(F.struct("received_at", "line_no", "txn_id", "card_id", "amount")).alias("first")
     grouped = (
-        distinct_lines(txns)
-        .groupBy("customer_id", F.window("received_at", size).alias("w"))
+        rows.groupBy("customer_id", F.window("received_at", size).alias("w"))
         .agg(F.count(F.lit(1)).alias("txn_count"), first)
         .where(F.col("txn_count") > limit)
     )
@@ -82,35 +89,56 @@ def velocity_alerts(txns: DataFrame, size: str = "10 seconds", limit: int = 10)
     )
 
 
-def city_change_alerts(txns: DataFrame, size: str = "10 seconds", changes: int = 2) -> DataFrame:
-    """Flag every row from a customer's ``changes``-th city change within a tumbling
-    arrival window onward. Cities compare case-insensitively; null is empty text.
+def velocity_alerts(txns: DataFrame, size: str = "10 seconds", limit: int = 10) -> DataFrame:
+    """One alert per customer and tumbling arrival window holding more than ``limit`` transactions."""
+    return _velocity_rows(distinct_lines(txns), size, limit)
 
-    The previous row's city and the running number of changes are running values
-    per (customer, window) over the blocked arrival order, so even a window
-    holding a large share of all rows is split over many tasks."""
-    keys = ["customer_id", "window_start"]
+
+CITY_KEYS = ["customer_id", "window_start"]
+
+
+def _city_blocks(txns: DataFrame, size: str, keep: list[str]) -> DataFrame:
+    """One row per line, tagged with its arrival window and folded city, in blocks
+    of the (customer, window, arrival) order."""
     rows = (
         distinct_lines(txns)
         .withColumn("window_start", F.window("received_at", size).start)
         .withColumn("_city", lower_or_empty(F.col("city")))
     )
-    blocked = order_blocks(rows, keys, ARRIVAL, keep=["city", "_city", "txn_id"])
+    return order_blocks(rows, CITY_KEYS, ARRIVAL, keep=["city", "_city", "txn_id", *keep])
+
 
+def _city_changes(blocked: DataFrame, changes: int) -> DataFrame:
     def changed(previous: Column, current: Column) -> Column:
         return F.when(previous.isNotNull() & (previous["_city"] != current["_city"]), 1).otherwise(0).cast("long")
 
-    counted = with_running_after_lag(blocked, keys, ARRIVAL, ["_city"], changed, "sum", "change_count")
+    counted = with_running_after_lag(blocked, CITY_KEYS, ARRIVAL, ["_city"], changed, "sum", "change_count")
     return counted.where(F.col("change_count") >= changes).select(
         "line_no", "customer_id", "window_start", "city", F.col("change_count").cast("long").alias("change_count"),
         "txn_id", "received_at",
     )
 
 
+def city_change_alerts(txns: DataFrame, size: str = "10 seconds", changes: int = 2) -> DataFrame:
+    """Flag every row from a customer's ``changes``-th city change within a tumbling
+    arrival window onward. Cities compare case-insensitively; null is empty text.
+
+    The previous row's city and the running number of changes are running values
+    per (customer, window) over the blocked arrival order, so even a window
+    holding a large share of all rows is split over many tasks."""
+    return _city_changes(_city_blocks(txns, size, []), changes)
+
+
 def fraud_alerts(txns: DataFrame, watched: DataFrame, lost: DataFrame) -> DataFrame:
-    """The union, duplicates kept, of the four rules, tagged by ``rule``."""
+    """The union, duplicates kept, of the four rules, tagged by ``rule``.
+
+    The transactions are reduced to one row per line and checkpointed once (as
+    the blocks the city rule needs); all four rules read that checkpoint, so the
+    input is scanned and de-duplicated a single time."""
     null_ts = F.lit(None).cast("timestamp")
     null_long = F.lit(None).cast("long")
+    blocked = _city_blocks(txns, "10 seconds", ["card_id", "amount"])
+    rows = blocked.select("line_no", "txn_id", "customer_id", "card_id", "amount", "received_at")
 
     def list_rule(name: str, df: DataFrame) -> DataFrame:
         return df.select(
@@ -118,18 +146,18 @@ def fraud_alerts(txns: DataFrame, watched: DataFrame, lost: DataFrame) -> DataFr
             null_ts.alias("window_start"), null_long.alias("txn_count"), null_long.alias("change_count"),
         )
 
-    velocity = velocity_alerts(txns).select(
+    velocity = _velocity_rows(rows, "10 seconds", 10).select(
         F.lit("velocity").alias("rule"), F.col("first_line_no").alias("line_no"), "customer_id",
         F.col("first_txn_id").alias("txn_id"), F.col("first_received_at").alias("received_at"),
         "window_start", "txn_count", null_long.alias("change_count"),
     )
-    city = city_change_alerts(txns).select(
+    city = _city_changes(blocked, 2).select(
         F.lit("city_change").alias("rule"), "line_no", "customer_id", "txn_id", "received_at",
         "window_start", null_long.alias("txn_count"), "change_count",
     )
     return (
-        list_rule("watchlist", watchlist_alerts(txns, watched))
-        .unionByName(list_rule("lost_card", lost_card_alerts(txns, lost)))
+        list_rule("watchlist", _watchlist_rows(rows, watched))
+        .unionByName(list_rule("lost_card", _lost_card_rows(rows, lost)))
         .unionByName(velocity)
         .unionByName(city)
     )
