@@ -134,3 +134,24 @@ def read_format(spark: SparkSession, path: str, fmt: str, schema: T.StructType)
     if fmt == "csv":
         reader = reader.options(**_CSV_EXACT).option("emptyValue", "").option("mode", "FAILFAST")
     return reader.load(path)
+
+
+def read_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None = None,
+               **options: str) -> DataFrame:
+    """Scan a folder in any built-in format (``parquet``, ``orc``, ``json``, ``csv``,
+    ``text``, ``binaryFile``) with a declared schema where the format takes one."""
+    reader = spark.read.format(fmt).options(**options)
+    if schema is not None and fmt not in ("text", "binaryFile"):
+        reader = reader.schema(schema)
+    return reader.load(path)
+
+
+def read_values(spark: SparkSession, path: str, dtype: str, line_sep: str = "\n") -> DataFrame:
+    """Delimiter-separated primitive values (one per record) cast to ``dtype``;
+    values that do not fit read as null."""
+    return read_lines(spark, path, line_sep).select(F.trim("value").try_cast(dtype).alias("value"))
+
+
+def read_sequence_file(spark: SparkSession, path: str, key: str = "key", value: str = "value") -> DataFrame:
+    """A Hadoop SequenceFile of writable keys and values as a two-column frame."""
+    return spark.sparkContext.sequenceFile(path).toDF([key, value])

@@ -5,6 +5,7 @@ import json
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rivulet.functions.columns import parse_delimited
 from rivulet.plans import cards
@@ -90,3 +91,19 @@ def test_keyed_table_exists_before_the_first_batch(spark, tmp_path):
     assert jobs.read_keyed_table(spark, root, ["k"]).count() == 0
     jobs.write_keyed_batch(spark.createDataFrame([("a", 1)], "k string, v int"), 0, root)
     assert [tuple(r) for r in jobs.read_keyed_table(spark, root, ["k"]).collect()] == [("a", 1)]
+
+
+def test_read_files_values_and_sequence_files(spark, tmp_path):
+    from rivulet.sources import files
+
+    # Made-up values: integers with a non-numeric entry and padding.
+    spark.createDataFrame([("1",), (" 2",), ("x",)], "value string").coalesce(1).write.text(str(tmp_path / "nums"))
+    assert sorted((r["value"] is None, r["value"]) for r in files.read_values(spark, str(tmp_path / "nums"), "int")
+                  .collect()) == [(False, 1), (False, 2), (True, None)]
+    pairs = spark.sparkContext.parallelize([("a", 1), ("b", 2)])
+    pairs.saveAsSequenceFile(str(tmp_path / "seq"))
+    back = files.read_sequence_file(spark, str(tmp_path / "seq"))
+    assert sorted(tuple(r) for r in back.collect()) == [("a", 1), ("b", 2)]
+    spark.createDataFrame([(1, "x")], "n int, s string").write.json(str(tmp_path / "json"))
+    got = files.read_files(spark, str(tmp_path / "json"), "json", T.StructType([T.StructField("n", T.LongType())]))
+    assert [tuple(r) for r in got.collect()] == [(1,)]
