@@ -33,6 +33,10 @@ from rivulet.session import ensure_checkpoint_dir, shuffle_partitions
 
 BLOCK = "_block"
 
+# Session setting for the number of blocks; by default one block per shuffle
+# partition, so blocks are as large as the shuffle partitions are sized to be.
+BLOCKS_CONF = "spark.rivulet.ordered.blocks"
+
 _AGG = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
 
 
@@ -63,7 +67,7 @@ def order_blocks(
     if keep is not None:
         wanted = list(dict.fromkeys([*keys, *order, *keep]))
         df = df.select(*wanted)
-    n = blocks or shuffle_partitions(spark)
+    n = blocks or int(spark.conf.get(BLOCKS_CONF, None) or shuffle_partitions(spark))
     ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in keys + order])
     return ranged.withColumn(BLOCK, F.spark_partition_id()).checkpoint(eager=True)
 

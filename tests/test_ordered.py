@@ -111,3 +111,14 @@ def test_session_starts_after_lag(spark, blocks):
         prev = t
         want[i] = current
     assert result == want
+
+
+def test_block_count_follows_the_session_setting(spark):
+    from rivulet.operators.ordered import BLOCKS_CONF, order_blocks
+
+    df = spark.range(0, 100).select(F.lit("k").alias("k"), F.col("id").alias("t"))
+    spark.conf.set(BLOCKS_CONF, "5")
+    try:
+        assert order_blocks(df, ["k"], ["t"]).select("_block").distinct().count() == 5
+    finally:
+        spark.conf.unset(BLOCKS_CONF)
