@@ -62,14 +62,40 @@ def ensure_keyed_table(spark: SparkSession, table_root: str, schema: T.StructTyp
         )
 
 
-def read_keyed_table(spark: SparkSession, table_root: str, keys: list[str]) -> DataFrame:
-    """The current table: for every key, its row from the latest micro-batch."""
+def read_keyed_table(
+    spark: SparkSession, table_root: str, keys: list[str], snapshot: str | None = None, snapshot_epoch: int = -1
+) -> DataFrame:
+    """The current table: for every key, its row from the latest micro-batch.
+
+    With a ``snapshot`` written by :func:`compact_keyed_table` up to
+    ``snapshot_epoch``, only the micro-batch folders after it are read (the
+    epoch filter prunes the older folders), so reads stay proportional to the
+    snapshot plus the recent batches."""
     rows = spark.read.parquet(table_root)
+    if snapshot is not None:
+        recent = rows.where(F.col(EPOCH) > snapshot_epoch)
+        rows = spark.read.parquet(snapshot).unionByName(recent)
     values = [c for c in rows.columns if c not in keys and c != EPOCH]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), EPOCH).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def compact_keyed_table(
+    spark: SparkSession, table_root: str, keys: list[str], upto_epoch: int, snapshot: str,
+    previous_snapshot: str | None = None, previous_epoch: int = -1,
+) -> None:
+    """Write the table as of ``upto_epoch`` (one row per key, tagged with its epoch)
+    to the new folder ``snapshot``, starting from an earlier snapshot if given.
+    Micro-batch folders are left as they are."""
+    rows = spark.read.parquet(table_root).where(F.col(EPOCH) <= upto_epoch)
+    if previous_snapshot is not None:
+        rows = rows.where(F.col(EPOCH) > previous_epoch).unionByName(spark.read.parquet(previous_snapshot))
+    values = [c for c in rows.columns if c not in keys and c != EPOCH]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, EPOCH), EPOCH).alias("_row"))
+    latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in [*values, EPOCH]]).write.mode(
+        "errorifexists").parquet(snapshot)
+
+
 def running_average(txns: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
     """Per customer: transactions, amount total and average, each delivered line
     counted once. Copies of a line carry the same arrival time, so duplicates are

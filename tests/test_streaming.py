@@ -113,3 +113,15 @@ def test_count_state_stream_equals_batch_chunks(spark, tmp_path):
     assert spark_rows(got_chunks) == spark_rows(cards.chunk_sums(txns, 5))
     got_nth = out.where("kind = 'every_nth'").select("customer_id", "line_no", "position", "cumulative_sum")
     assert spark_rows(got_nth) == spark_rows(cards.every_nth_total(txns, 5))
+
+
+def test_compacted_snapshot_reads_like_the_whole_table(spark, tmp_path):
+    # Made-up micro-batches of a small keyed table.
+    table, snap = str(tmp_path / "table"), str(tmp_path / "snapshot-1")
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3), ("b", 4)]]
+    for epoch, rows in enumerate(batches):
+        jobs.write_keyed_batch(spark.createDataFrame(rows, "k string, v int"), epoch, table)
+    jobs.compact_keyed_table(spark, table, ["k"], 1, snap)
+    whole = spark_rows(jobs.read_keyed_table(spark, table, ["k"]))
+    assert spark_rows(jobs.read_keyed_table(spark, table, ["k"], snap, 1)) == whole
+    assert {r["k"]: r["v"] for r in jobs.read_keyed_table(spark, table, ["k"]).collect()} == {"a": 2, "b": 4, "c": 3}
