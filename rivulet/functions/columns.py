@@ -18,7 +18,7 @@ def decimal_product(quantity: Column, price: Column) -> Column:
 
 def digits_to_int(text: Column) -> Column:
     """An INT from text made of one or more ASCII digits and nothing else, else null."""
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
 
 
 def lower_or_empty(text: Column) -> Column:
@@ -41,8 +41,8 @@ def dotted_quad(number: Column) -> Column:
 def utc_timestamp_from_parts(date_text: Column, time_text: Column) -> Column:
     """``dd/MM/yyyy`` and ``HH:mm:ss`` read as a UTC instant; null unless both are
     exactly in that form and name a real day and time of day."""
-    date_ok = date_text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$")
-    time_ok = time_text.rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    date_ok = date_text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z")
+    time_ok = time_text.rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z")
     day = F.substring(date_text, 1, 2).cast("int")
     month = F.substring(date_text, 4, 2).cast("int")
     year = F.substring(date_text, 7, 4).cast("int")

@@ -23,7 +23,7 @@ def parse_keyed_lines(lines: DataFrame, text: str = "text") -> tuple[DataFrame,
     second (rejected) frame."""
     line = F.col(text)
     rest = F.expr(f"substr(`{text}`, instr(`{text}`, ':') + 1)")
-    ok = line.isNotNull() & (F.instr(line, ":") > 0) & ~rest.rlike("^:*$")
+    ok = line.isNotNull() & (F.instr(line, ":") > 0) & ~rest.rlike(r"^:*\z")
     parsed = lines.withColumn("_ok", F.coalesce(ok, F.lit(False)))
     accepted = (
         parsed.where("_ok")

@@ -51,7 +51,7 @@ def running_word_count(docs: DataFrame, prefix: str = "N") -> DataFrame:
 def token_count(docs: DataFrame) -> DataFrame:
     """Every line with trailing spaces removed, split at each single space (empty
     tokens kept); a line that is empty after trimming gives no token."""
-    trimmed = document_lines(docs).select(F.regexp_replace("line", " +$", "").alias("line"))
+    trimmed = document_lines(docs).select(F.regexp_replace("line", r" +\z", "").alias("line"))
     tokens = trimmed.where(F.col("line") != "").select(F.explode(F.split("line", " ", -1)).alias("token"))
     return tokens.groupBy("token").agg(F.count(F.lit(1)).alias("count"))
 

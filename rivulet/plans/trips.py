@@ -31,7 +31,7 @@ def clean_trips(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     trips set aside for an unreadable passenger count). Trips not completed are
     in neither."""
     completed = trips.distinct().where(F.lower(F.col("completed")) == "yes")
-    readable = F.col("passengers").rlike("^[0-9]+$")
+    readable = F.col("passengers").rlike(r"^[0-9]+\z")
     valid = completed.where(readable).withColumn("passengers", digits_to_int(F.col("passengers")))
     rejected = completed.where(~readable)
     return valid.select(*TRIP_COLUMNS), rejected

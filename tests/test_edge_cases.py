@@ -112,3 +112,17 @@ def test_same_month_in_two_years(spark):
         "CAST(NULL AS STRING) AS key", "value")
     got = sorted((r["year"], r["month"], str(r["total_sales"])) for r in shop.sales_per_month(feed).collect())
     assert got == [(2025, 3, "3.00"), (2026, 3, "3.00")]
+
+
+def test_patterns_anchor_at_the_very_end(spark):
+    from rivulet.functions.columns import digits_to_int
+    from rivulet.plans import records, text
+
+    # Made-up values whose only flaw is a line terminator at the end.
+    df = spark.createDataFrame([("3\n",), ("3",)], "passengers string")
+    assert [r[0] for r in df.select(digits_to_int(F.col("passengers"))).collect()] == [None, 3]
+    docs = spark.createDataFrame([(1, "a  \r\nb  ")], "doc_id long, text string")
+    assert {r["token"] for r in text.token_count(docs).collect()} == {"a", "", "\r", "b"}
+    lines = spark.createDataFrame([(1, "k::\r")], "line_no long, text string")
+    accepted, _ = records.parse_keyed_lines(lines)
+    assert [(r["key"], r["value"]) for r in accepted.collect()] == [("k", "")]
