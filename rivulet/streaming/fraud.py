@@ -130,15 +130,21 @@ def fraud_alert_streams(txns: DataFrame, watched: DataFrame, lost: DataFrame,
 def start_fraud_alerts(
     spark: SparkSession, inbox: str, watched: DataFrame, lost: DataFrame, out_dir: str, checkpoint_root: str,
     delay: str = "10 seconds", files_per_batch: int | None = None, interval: str | None = None,
+    refresh_lists: bool = False,
 ) -> list[StreamingQuery]:
     """Start the four rule queries over transaction files landing in ``inbox``.
 
-    ``watched`` and ``lost`` are read (and cached) before any query starts.
+    ``watched`` and ``lost`` are read (and cached) before any query starts. With
+    ``refresh_lists`` they are not cached, so every micro-batch joins the lists
+    as they are when it runs and later additions take effect.
     Without ``interval`` the queries read what is there and stop."""
-    watched = watched.select("customer_id").cache()
-    lost = lost.select("card_id").cache()
-    watched.count()
-    lost.count()
+    watched = watched.select("customer_id")
+    lost = lost.select("card_id")
+    if not refresh_lists:
+        watched = watched.cache()
+        lost = lost.cache()
+        watched.count()
+        lost.count()
     reader = spark.readStream.schema(CARD_TXNS).format("parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
