@@ -157,3 +157,23 @@ def test_trade_volume_streams_equal_batch(spark, tmp_path):
         "checkpointLocation", ck).trigger(availableNow=True).start(sink).awaitTermination()
     got = spark.read.parquet(sink).where(F.col("session_start") < F.lit("2098-01-01").cast("timestamp"))
     assert spark_rows(got) == spark_rows(market.volume_sessions(trades))
+
+
+def test_price_report_stream_equals_batch(spark, tmp_path):
+    from rivulet.plans import market
+    from rivulet.schemas import TRADES
+    from rivulet.streaming import market as market_stream
+
+    trades = read_table(spark, tables_dir("odd"), "trades")
+    valid, _ = market.clean_trades(trades)
+    inbox, out, ck = str(tmp_path / "inbox"), str(tmp_path / "out"), str(tmp_path / "ck")
+    # A made-up trade far in the future closes every open window.
+    closer = spark.createDataFrame([("ZZZ", "01/01/2099", "00:00:00", 1.0, 0)], TRADES)
+    pieces = _slices(valid, ["trade_ts", "symbol", "price"], 3)
+    for i, piece in enumerate(pieces):
+        piece.drop("trade_ts").write.mode("append").parquet(inbox)
+        if i == len(pieces) - 1:
+            closer.write.mode("append").parquet(inbox)
+        market_stream.start_price_report(spark, inbox, out, ck).awaitTermination()
+    got = market_stream.read_price_report(spark, out).where(F.col("symbol") != "ZZZ")
+    assert spark_rows(got) == spark_rows(market.price_report(trades))
