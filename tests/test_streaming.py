@@ -177,3 +177,17 @@ def test_price_report_stream_equals_batch(spark, tmp_path):
         market_stream.start_price_report(spark, inbox, out, ck).awaitTermination()
     got = market_stream.read_price_report(spark, out).where(F.col("symbol") != "ZZZ")
     assert spark_rows(got) == spark_rows(market.price_report(trades))
+
+
+def test_change_log_stream_equals_batch_rebuild(spark, tmp_path):
+    from rivulet.plans import changes
+    from rivulet.streaming import changes as change_stream
+
+    feed = read_table(spark, tables_dir("odd"), "txn_changes")
+    inbox, log, ck = str(tmp_path / "inbox"), str(tmp_path / "log"), str(tmp_path / "ck")
+    for piece in _slices(feed, ["timestamp", "partition", "offset"], 3):
+        piece.write.mode("append").parquet(inbox)
+        change_stream.start_change_log(spark, inbox, log, ck).awaitTermination()
+    got = change_stream.current_table(spark, log)
+    want = changes.apply_changes(changes.decode_changes(feed))
+    assert spark_rows(got) == spark_rows(want)
