@@ -116,3 +116,68 @@ def start_price_report(spark: SparkSession, inbox: str, out_root: str, checkpoin
 def read_price_report(spark: SparkSession, out_root: str) -> DataFrame:
     """Every reported window so far."""
     return spark.read.parquet(f"{out_root.rstrip('/')}/report").drop("epoch")
+
+
+def _previous_highs(spark: SparkSession, state_root: str, epoch_id: int) -> DataFrame | None:
+    """Each symbol's last reported window before this micro-batch, if any."""
+    from rivulet.streaming.jobs import EPOCH
+
+    try:
+        state = spark.read.parquet(state_root).where(F.col(EPOCH) < epoch_id)
+    except AnalysisException:
+        return None
+    return state.groupBy("symbol").agg(
+        F.max_by(F.struct("window_start", "high_price"), EPOCH).alias("_r")
+    ).select("symbol", "_r.*")
+
+
+def _alert_batch(batch: DataFrame, epoch_id: int, out_root: str, pct: float) -> None:
+    from pyspark.sql import Window
+
+    from rivulet.streaming.jobs import EPOCH, write_keyed_batch
+
+    spark = batch.sparkSession
+    root = out_root.rstrip("/")
+    rows = batch.withColumn("_old", F.lit(False))
+    previous = _previous_highs(spark, f"{root}/last", epoch_id)
+    if previous is not None:
+        rows = rows.unionByName(previous.withColumn("_old", F.lit(True)), allowMissingColumns=True)
+    with_prev = rows.withColumn("prev_high", F.lag("high_price").over(Window.partitionBy("symbol").orderBy("window_start")))
+    current = with_prev.where(~F.col("_old")).persist()
+    try:
+        change = (F.col("high_price") - F.col("prev_high")) / F.col("prev_high") * 100.0
+        alerts = current.where(F.col("prev_high").isNotNull() & (F.col("prev_high") > 0)).withColumn("change_pct", change)
+        alerts.where(F.abs("change_pct") > pct).select(
+            "symbol", "window_start", "window_end", "prev_high", "high_price", "change_pct", "high_first_ts"
+        ).write.mode("overwrite").parquet(f"{root}/alerts/{EPOCH}={epoch_id}")
+        newest = current.groupBy("symbol").agg(F.max_by(F.struct("window_start", "high_price"), "window_start")
+                                               .alias("_r"))
+        write_keyed_batch(newest.select("symbol", "_r.*"), epoch_id, f"{root}/last")
+    finally:
+        current.unpersist()
+
+
+def start_large_move_alerts(spark: SparkSession, inbox: str, out_root: str, checkpoint: str,
+                            size: str = "5 minutes", pct: float = 5.0, delay: str = "3500 milliseconds",
+                            interval: str | None = None) -> StreamingQuery:
+    """Large-move alerts as a stream: each 5-minute window is compared, once closed,
+    with the symbol's previous window with trades."""
+    from rivulet.schemas import TRADES
+
+    valid, _ = clean_trades(spark.readStream.schema(TRADES).parquet(inbox))
+    windows = (
+        valid.withWatermark("trade_ts", delay)
+        .groupBy("symbol", F.window("trade_ts", size).alias("w"))
+        .agg(F.min(F.struct((-F.col("price")).alias("k"), F.col("trade_ts").alias("ts"))).alias("_top"))
+        .select("symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                (-F.col("_top.k")).alias("high_price"), F.col("_top.ts").alias("high_first_ts"))
+    )
+    writer = windows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, epoch_id: _alert_batch(batch, epoch_id, out_root, pct))
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_large_move_alerts(spark: SparkSession, out_root: str) -> DataFrame:
+    """Every alert raised so far."""
+    return spark.read.parquet(f"{out_root.rstrip('/')}/alerts").drop("epoch")

@@ -191,3 +191,25 @@ def test_change_log_stream_equals_batch_rebuild(spark, tmp_path):
     got = change_stream.current_table(spark, log)
     want = changes.apply_changes(changes.decode_changes(feed))
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_large_move_stream_equals_batch(spark, tmp_path):
+    from rivulet.plans import market
+    from rivulet.schemas import TRADES
+    from rivulet.streaming import market as market_stream
+
+    trades = read_table(spark, tables_dir("sf0.01"), "trades")
+    valid, _ = market.clean_trades(trades)
+    inbox, out, ck = str(tmp_path / "inbox"), str(tmp_path / "out"), str(tmp_path / "ck")
+    # A made-up trade far in the future closes every open window.
+    closer = spark.createDataFrame([("ZZZ", "01/01/2099", "00:00:00", 1.0, 0)], TRADES)
+    pieces = _slices(valid, ["trade_ts", "symbol", "price"], 3)
+    for i, piece in enumerate(pieces):
+        piece.drop("trade_ts").write.mode("append").parquet(inbox)
+        if i == len(pieces) - 1:
+            closer.write.mode("append").parquet(inbox)
+        market_stream.start_large_move_alerts(spark, inbox, out, ck).awaitTermination()
+    got = market_stream.read_large_move_alerts(spark, out)
+    want = market.large_move_alerts(trades)
+    assert got.count() > 0
+    assert spark_rows(got) == spark_rows(want)
