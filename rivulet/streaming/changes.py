@@ -11,7 +11,6 @@ never bring a deleted row back, and a replayed micro-batch rewrites its own
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.plans.changes import change_state, decode_changes, table_from_state
