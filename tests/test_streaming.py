@@ -213,3 +213,14 @@ def test_large_move_stream_equals_batch(spark, tmp_path):
     want = market.large_move_alerts(trades)
     assert got.count() > 0
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_packaged_sales_stream_runs_to_the_end(spark, tmp_path):
+    from rivulet.plans import shop
+    from rivulet.streaming import sales
+
+    feed = read_table(spark, tables_dir("odd"), "shop_feed")
+    inbox, out, ck = str(tmp_path / "inbox"), str(tmp_path / "out"), str(tmp_path / "ck")
+    feed.write.parquet(inbox)
+    sales.main([inbox, out, ck])
+    assert spark_rows(sales.current_transactions(spark, out)) == spark_rows(shop.current_transactions(feed))
