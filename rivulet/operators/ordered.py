@@ -212,3 +212,14 @@ def with_running_after_lag(
     else:
         value = F.greatest(F.col("_local"), F.col("_off"))
     return joined.withColumn(name, value).drop("_cur", "_lprev", "_plast", "_off", "_v", "_local")
+
+
+def number_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """Number the rows 1, 2, 3 in ``order`` without moving them all into one task:
+    the order values become helper columns, sorted ascending with nulls first, and
+    an unkeyed running count over blocks numbers them. For a descending or
+    nulls-last order pass a negated value or an ``isNull()`` flag first."""
+    helpers = [f"_o{i}" for i in range(len(order))]
+    keyed = df.select("*", *[c.alias(h) for c, h in zip(order, helpers)])
+    counted = running_frame(keyed, [], helpers, [Running(name, "count", F.lit(1))])
+    return counted.withColumn(name, F.col(name).cast("int")).drop(*helpers)

@@ -13,10 +13,11 @@ partial row per task, not a skewed partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.columns import decimal_product
+from rivulet.operators.ordered import number_rows
 from rivulet.session import use_utc
 from rivulet.sources.tables import read_table
 
@@ -42,16 +43,18 @@ def category_sales(items: DataFrame, products: DataFrame) -> DataFrame:
     """Per category: sum of line totals and number of lines, ranked by sales.
 
     Items with a null quantity or price are left out; a null category is its own
-    group. ``rank`` is dense over (total_sales desc, category asc nulls last); the
-    aggregate has one row per category, so the global sort is tiny."""
+    group. ``rank`` numbers the rows by (total_sales desc, category asc nulls
+    last) over balanced blocks, so no single task holds every category."""
     kept = items.where(F.col("quantity").isNotNull() & F.col("price_per_unit").isNotNull())
     enriched = enrich_order_items(kept, products)
     report = enriched.groupBy("category").agg(
         F.sum("line_total").cast("decimal(18,2)").alias("total_sales"),
         F.count(F.lit(1)).alias("line_count"),
     )
-    order = Window.orderBy(F.col("total_sales").desc(), F.col("category").asc_nulls_last())
-    return report.withColumn("rank", F.row_number().over(order).cast("int")).orderBy("rank")
+    # Rank by sales descending, then category ascending with a null category last;
+    # the numbering never gathers all categories into one task.
+    order = [-F.col("total_sales"), F.col("category").isNull(), F.col("category")]
+    return number_rows(report, order, "rank").orderBy("rank")
 
 
 def line_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
