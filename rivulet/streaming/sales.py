@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rivulet.plans.shop import POSITION, RECORD_COLUMNS, decode_sales_messages, split_valid
+from rivulet.plans.shop import (
+    POSITION, RECORD_COLUMNS, category_totals, daily_totals, decode_sales_messages, monthly_totals, split_valid,
+)
 from rivulet.schemas import SHOP_FEED
-from rivulet.sources.topics import bulk_index_lines
+from rivulet.session import build_session, use_utc
+from rivulet.sources.topics import bulk_index_lines, read_topic
 
 INDEX = "transactions"
 
@@ -82,8 +85,6 @@ def refresh_sales_tables(spark: SparkSession, out_root: str) -> dict[str, DataFr
     """The sales tables as of the last committed micro-batch, recomputed from the
     current transactions (a correction can move a transaction to another day,
     category or currency, so totals are rebuilt rather than added to)."""
-    from rivulet.plans.shop import category_totals, daily_totals, monthly_totals
-
     current = current_transactions(spark, out_root)
     return {
         "sales_per_category": category_totals(current),
@@ -98,8 +99,6 @@ def main(argv: list[str] | None = None) -> None:
     ``--topic``, the topic itself from the earliest offset) and keeps OUT current."""
     import argparse
 
-    from rivulet.session import build_session, use_utc
-    from rivulet.sources.topics import read_topic
 
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("inbox")
