@@ -1,13 +1,67 @@
-"""Corpus pipeline: the stages that turn raw documents into token ids, in order."""
+"""Corpus pipeline: from raw documents to token ids, stage by stage.
+
+Each stage reads what the one before it kept and writes its result as Parquet.
+"""
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rivulet.llm.bpe import with_tokens
+from rivulet.llm.common import documents_table, fresh_name
+from rivulet.llm.decontaminate import without_benchmark
+from rivulet.llm.pii import pseudonym_key, with_pseudonyms
+from rivulet.llm.quality import with_quality
+from rivulet.llm.simhash import without_near_duplicates
+from rivulet.session import ensure_checkpoint_dir
+
+
+def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep the documents that pass every quality rule."""
+    held = fresh_name(docs, "document")
+    judged = with_quality(docs.select(F.struct("*").alias(held), "text"))
+    return judged.where("kept").select(f"{held}.*")
+
+
+def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return without_near_duplicates(docs)
+
+
+def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that hold a benchmark passage."""
+    return without_benchmark(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Replace personal data by pseudonyms of the same format."""
+    out = with_pseudonyms(docs, pseudonym_key(spark)).select(docs.columns)
+    return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
+
+
+def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Encode the texts; the result holds each document's ids and their number."""
+    return with_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
-from rivulet.llm.common import documents_table
 
-STAGES: list = []
+STAGES = [
+    ("quality rules", quality_rules),
+    ("near-duplicates", near_duplicates),
+    ("benchmark decontamination", decontamination),
+    ("personal data", private_data),
+    ("token ids", tokens),
+]
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return documents_table(spark, tables_dir)
+    """Run all stages over the documents table; stage results go to the shared checkpoint folder."""
+    folder = f"{ensure_checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    docs = documents_table(spark, tables_dir)
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
+        docs = spark.read.parquet(f"{folder}/{number}")
+    return docs
