@@ -206,8 +206,8 @@ class BpeCodec:
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = words.flatten().dictionary_encode()
         chunks = coded.dictionary.to_pylist()
-        if len(self.cache) > CACHED_CHUNKS:
-            self.cache.clear()
+        if len(self.cache) > CACHED_CHUNKS:  # the chunks of this batch are likely to come again
+            self.cache = {c: self.cache[c] for c in chunks if c in self.cache}
         new = [c for c in chunks if c not in self.cache]
         if new:
             self._encode_new(new)

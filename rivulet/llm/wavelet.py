@@ -30,6 +30,7 @@ RANK_BITS = 512
 #: A shard is closed once it holds this many bytes of text.
 SHARD_BYTES = 8_000_000
 CACHED_CHUNKS = 500_000
+JOINED_CHUNKS = 2_000
 #: A blank next to other white space, where splitting at blanks would change the tokens.
 WIDE_SPACE = r"[\s\x0b\x{1c}-\x{1f}\x{85}\p{Z}] | [\s\x0b\x{1c}-\x{1f}\x{85}\p{Z}]"
 
@@ -138,11 +139,29 @@ class ChunkEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         self.digits = (self.library.get_vocab_size() - 1).bit_length()
+        blank = self.library.pre_tokenizer.pre_tokenize_str(" ")[0][0]
+        self.begins_chunk = np.zeros(1 << self.digits, bool)
+        self.begins_chunk[[i for token, i in self.library.get_vocab().items() if token.startswith(blank)]] = True
         self.cache: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_new(self, words: list[str]) -> None:
+        """Put the ids of chunks, each after a blank, into the cache.
+
+        Chunks are encoded many at a time: a token that begins with a blank begins a chunk.
+        """
+        joined = [w for w in words if w and not w[-1].isspace()]
+        for start in range(0, len(joined), JOINED_CHUNKS):
+            part = joined[start : start + JOINED_CHUNKS]
+            ids = np.frombuffer(self._whole(["".join([f" {w}" for w in part])])[0], "<u4")
+            begins = np.flatnonzero(self.begins_chunk[ids]).tolist()
+            data = ids.tobytes()
+            self.cache.update((w, data[4 * a : 4 * b]) for w, a, b in zip(part, begins, [*begins[1:], len(ids)], strict=True))
+        others = [w for w in words if w not in self.cache]
+        self.cache.update(zip(others, self._whole([f" {w}" for w in others])))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and each text's number of ids; null texts have none."""
         texts = pc.fill_null(texts, "")
@@ -152,10 +171,9 @@ class ChunkEncoder:
         offsets -= offsets[0]
         coded = chunks.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
-        if len(self.cache) > CACHED_CHUNKS:
-            self.cache.clear()
-        new = [w for w in words if w not in self.cache]
-        self.cache.update(zip(new, self._whole([f" {w}" for w in new])))
+        if len(self.cache) > CACHED_CHUNKS:  # the words of this batch are likely to come again
+            self.cache = {w: self.cache[w] for w in words if w in self.cache}
+        self._encode_new([w for w in words if w not in self.cache])
         # The first chunk of a text has no blank before it; texts with wide space are encoded whole.
         whole = pc.if_else(pa.array(wide), texts, chunks.flatten().take(pa.array(offsets[:-1]))).to_pylist()
         found = [self.cache[w] for w in words] + self._whole(whole)
