@@ -28,8 +28,8 @@ from rivulet.session import ensure_checkpoint_dir
 #: Ranks are stored once per this many bits.
 RANK_BITS = 512
 #: A shard is closed once it holds this many bytes of text.
-SHARD_BYTES = 8_000_000
-CACHED_CHUNKS = 500_000
+SHARD_BYTES = 12_000_000
+CACHED_CHUNKS = 800_000
 JOINED_CHUNKS = 2_000
 #: A blank next to other white space, where splitting at blanks would change the tokens.
 WIDE_SPACE = r"[\s\x0b\x{1c}-\x{1f}\x{85}\p{Z}] | [\s\x0b\x{1c}-\x{1f}\x{85}\p{Z}]"
