@@ -11,6 +11,17 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,2)"
 
 
+#: Seconds from 1970 to the first and past the last instant of the years 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def epoch_instant(number: Column, per_second: int = 1) -> Column:
+    """The instant of an epoch number in seconds, or in parts of ``per_second``; null outside the years 1 to 9999."""
+    function = {1: F.timestamp_seconds, 1_000: F.timestamp_millis, 1_000_000: F.timestamp_micros}[per_second]
+    known = number.between(FIRST_SECOND * per_second, LAST_SECOND * per_second)
+    return function(F.when(known, number))
+
+
 def decimal_product(quantity: Column, price: Column) -> Column:
     """quantity × price as an exact DECIMAL(18,2); null when either factor is null."""
     return (quantity.cast("decimal(10,0)") * price.cast(MONEY)).cast(MONEY)

@@ -1,9 +1,5 @@
 """Equi-joins on one key, with the fill text for a missing side, and joins run
 under a caller-chosen strategy hint.
-
-A broadcast is only requested behind a size check (:func:`bounded_broadcast`);
-beyond the bound the join falls back to a shuffle strategy, where adaptive
-execution splits skewed partitions of a hot key.
 """
 
 from __future__ import annotations
@@ -13,18 +9,6 @@ from pyspark.sql import functions as F
 
 HINTS = ("broadcast", "shuffle_hash", "merge", "none")
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven to be within ``max_rows``."""
-    return F.broadcast(df) if fits(df, max_rows) else df
-
 
 def join_with_fill(
     left: DataFrame, right: DataFrame, on: str, how: str, fill: dict[str, str] | None = None
@@ -47,21 +31,16 @@ def join_hinted(
     strategy: str = "none",
     side: str = "left",
     how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join under a strategy hint on one side: ``broadcast`` (copy that side to every
     task), ``shuffle_hash`` (hash that side), ``merge`` (sort-merge) or ``none``.
 
-    The hint changes speed only. A broadcast hint on a side larger than
-    ``max_broadcast_rows`` is replaced by ``shuffle_hash``."""
+    The hint changes speed only and is passed on as given: whoever asks for a
+    broadcast answers for the size of that side."""
     if strategy not in HINTS:
         raise ValueError(f"unknown join strategy {strategy!r}; expected one of {HINTS}")
     if side not in ("left", "right"):
         raise ValueError("side must be 'left' or 'right'")
-    if strategy == "broadcast":
-        target = left if side == "left" else right
-        if not fits(target, max_broadcast_rows):
-            strategy = "shuffle_hash"
     if strategy != "none":
         if side == "left":
             left = left.hint(strategy)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.columns import MONEY
+from rivulet.functions.columns import MONEY, epoch_instant
 from rivulet.operators.documents import as_variant, patch_documents, source_json
 from rivulet.schemas import CHANGE_ENVELOPE, CHANGE_ROW_FIELDS
 from rivulet.session import use_utc
@@ -34,7 +34,7 @@ def _typed_image(image: str) -> list:
     for name, _ in CHANGE_ROW_FIELDS:
         c = F.col(f"{image}.{name}")
         if name in ("timestamp", "modified_at"):
-            c = F.timestamp_micros(c)
+            c = epoch_instant(c, 1_000_000)
         elif name == "amount":
             c = c.try_cast(MONEY)
         out.append(c.alias(name))
@@ -50,7 +50,7 @@ def decode_changes(feed: DataFrame) -> DataFrame:
     ).where(F.col("e.source.lsn").isNotNull())
     changes = decoded.select(
         F.col("e.source.lsn").alias("lsn"), F.col("e.op").alias("op"), "transaction_id",
-        F.timestamp_millis(F.col("e.source.ts_ms")).alias("source_ts"),
+        epoch_instant(F.col("e.source.ts_ms"), 1_000).alias("source_ts"),
         F.col("e.before").alias("before"), F.col("e.after").alias("after"),
     )
     return changes.dropDuplicates(["lsn"])
@@ -156,8 +156,20 @@ def update_patches(changes: DataFrame) -> DataFrame:
                                                                   e["value"].alias("value"))).alias("fields"))
 
 
+def since_last_insert(changes: DataFrame) -> DataFrame:
+    """The changes that make up the stored documents: an insert replaces the whole
+    document, and a key whose last delete came after its last insert has none."""
+    inserted, deleted = F.col("op").isin("c", "r"), F.col("op") == "d"
+    ends = changes.groupBy("transaction_id").agg(
+        F.coalesce(F.max(F.when(inserted, F.col("lsn"))), F.min("lsn")).alias("_born"),
+        F.max(F.when(deleted, F.col("lsn"))).alias("_died"),
+    ).where(F.col("_died").isNull() | (F.col("_died") < F.col("_born")))
+    return changes.join(ends, "transaction_id").where(F.col("lsn") >= F.col("_born")).select(changes.columns)
+
+
 def patched_images(changes: DataFrame) -> DataFrame:
-    """Every key's first image with all its updates applied as partial patches."""
+    """Every living key's last inserted image with its later updates applied as partial patches."""
+    changes = since_last_insert(changes)
     docs, _ = patch_documents(first_images(changes), update_patches(changes))
     return docs.select("doc_id", "version", source_json(F.col("fields")).alias("source"))
 

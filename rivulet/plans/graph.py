@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.joins import DEFAULT_BROADCAST_ROWS
 from rivulet.session import ensure_checkpoint_dir
 from rivulet.sources.tables import read_table
 
@@ -33,13 +32,9 @@ def shortest_hops(edges: DataFrame, source: str, max_iterations: int = 10) -> Da
     reached = spark.createDataFrame([(source, 0)], "vertex string, hops int")
     for hop in range(1, max_iterations + 1):
         frontier = reached.where(F.col("hops") == hop - 1).select("vertex")
-        # One bounded count tells both whether the search is over and whether the
-        # frontier is small enough to copy to every task.
-        size = frontier.limit(DEFAULT_BROADCAST_ROWS + 1).count()
-        if size == 0:
+        if frontier.isEmpty():
             break
-        side = F.broadcast(frontier) if size <= DEFAULT_BROADCAST_ROWS else frontier
-        step = side.join(links, frontier["vertex"] == links["src"])
+        step = frontier.join(links, frontier["vertex"] == links["src"])
         new = step.select(F.col("dst").alias("vertex")).distinct().join(reached, "vertex", "left_anti")
         reached = reached.unionByName(new.withColumn("hops", F.lit(hop))).checkpoint(eager=True)
     vertices = links.select(F.col("src").alias("vertex")).union(links.select(F.col("dst").alias("vertex")))

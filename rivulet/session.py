@@ -11,21 +11,20 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = None,
     app_name: str = "rivulet",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     """A session with adaptive execution on, the UI off and UTC as the session zone.
 
-    On a cluster, pass the cluster's master and leave partition counts to the
-    cluster configuration; ``shuffle_partitions`` should then be sized so a shuffle
-    partition holds roughly 128-256 MB.
+    The master and the number of shuffle partitions come from the surrounding
+    configuration (``spark-submit``) unless they are given here. Checkpoints that
+    nothing refers to any more are removed.
     """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -33,6 +32,10 @@ def build_session(
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -80,9 +80,9 @@ def declare_delimited_table(
 ) -> DataFrame:
     """Register a catalog table over a folder of delimited text files and return it.
 
-    The table is external: dropping it leaves the files alone."""
+    The table is external: dropping it leaves the files alone. A name that is taken
+    is an error, and the table there stays as it is."""
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"CREATE TABLE {name} ({columns}) USING csv "
         f"OPTIONS (sep '{sep}', header '{str(header).lower()}', mode 'FAILFAST') LOCATION '{path}'"

@@ -12,11 +12,11 @@ upsert that stages rows in parallel and merges them with one statement.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rivulet.schemas import TOPIC_RECORD
 
@@ -102,19 +102,14 @@ def jdbc_upsert(
 ) -> None:
     """Upsert ``df`` into a database table by ``keys``.
 
-    The rows are written in parallel to a staging table named ``<table>_staging``,
-    which this function creates and refills; ``merge`` is then called
+    The rows are written in parallel to a new staging table; ``merge`` is then called
     once with (table, staging table, key columns, other columns) and runs the
     database's own ``MERGE``/``INSERT … ON CONFLICT`` (and the ``CREATE TABLE IF NOT
     EXISTS``) inside the database, so values replace old ones and a replayed batch
     changes nothing."""
-    staging = f"{table}_staging"
-    writer = df.write.mode("overwrite").option("truncate", "true")
+    staging = f"{table}_{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists")
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)
     writer.jdbc(url, staging, properties=properties or {})
     merge(table, staging, keys, [c for c in df.columns if c not in keys])
-
-
-def topic_record_schema() -> T.StructType:
-    return TOPIC_RECORD

@@ -49,12 +49,13 @@ def _processor(n: int):
         buffer = list(pending) + amounts.tolist()
         buffer_lines = list(pending_lines) + lines.tolist()
         start = position - len(pending)
-        while len(buffer) >= n:
-            chunk, buffer = buffer[:n], buffer[n:]
-            chunk_lines, buffer_lines = buffer_lines[:n], buffer_lines[n:]
+        whole = len(buffer) - len(buffer) % n
+        for at in range(0, whole, n):
+            chunk = buffer[at : at + n]
             start += n
-            out.append(("chunk", key[0], int(chunk_lines[-1]), int(start), None, int(start // n), int(sum(chunk)),
+            out.append(("chunk", key[0], int(buffer_lines[at + n - 1]), int(start), None, int(start // n), int(sum(chunk)),
                         int(min(chunk)), int(max(chunk)), [int(a) for a in chunk]))
+        buffer, buffer_lines = buffer[whole:], buffer_lines[whole:]
         state.update((int(positions[-1]), int(sums[-1]), [int(a) for a in buffer], [int(x) for x in buffer_lines]))
         if out:
             yield pd.DataFrame(out, columns=_COLUMNS)
@@ -62,9 +63,9 @@ def _processor(n: int):
     return process
 
 
-def count_state(txns: DataFrame, n: int, delay: str = "1 hour") -> DataFrame:
+def count_state(txns: DataFrame, n: int) -> DataFrame:
     """Every-n-th totals and full chunks of ``n`` per customer, as a stream."""
-    distinct = txns.withWatermark("received_at", delay).dropDuplicates(["line_no", "received_at"])
+    distinct = txns.dropDuplicates(["line_no"])
     return distinct.groupBy("customer_id").applyInPandasWithState(
         _processor(n), OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout
     )

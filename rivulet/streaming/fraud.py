@@ -103,8 +103,9 @@ def fraud_alert_streams(txns: DataFrame, watched: DataFrame, lost: DataFrame,
     rows = txns.withWatermark("received_at", delay).dropDuplicates(["line_no", "received_at"])
     listed = watched.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     cards = lost.select("card_id").where(F.col("card_id").isNotNull()).distinct()
-    watch = rows.join(listed, "customer_id", "left_semi")
-    lost_hits = rows.join(cards, "card_id", "left_semi")
+    # The list rules need no order: a transaction gives its alert however late it arrives.
+    watch = txns.join(listed, "customer_id", "left_semi").dropDuplicates(["line_no"])
+    lost_hits = txns.join(cards, "card_id", "left_semi").dropDuplicates(["line_no"])
     velocity = (
         rows.groupBy("customer_id", F.window("received_at", "10 seconds").alias("w"))
         .agg(F.count(F.lit(1)).alias("txn_count"),

@@ -96,11 +96,10 @@ def compact_keyed_table(
         "errorifexists").parquet(snapshot)
 
 
-def running_average(txns: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
+def running_average(txns: DataFrame) -> DataFrame:
     """Per customer: transactions, amount total and average, each delivered line
-    counted once. Copies of a line carry the same arrival time, so duplicates are
-    only remembered for ``dedupe_delay`` of arrival time."""
-    distinct = txns.withWatermark("received_at", dedupe_delay).dropDuplicates(["line_no", "received_at"])
+    counted once, however late it arrives. The line numbers seen stay in the state."""
+    distinct = txns.dropDuplicates(["line_no"])
     totals = distinct.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("txn_count"), F.sum("amount").cast("long").alias("amount_sum")
     )

@@ -38,7 +38,9 @@ def process_batch(batch: DataFrame, epoch_id: int, out_root: str) -> None:
             F.count(F.lit(1)).alias("messages"),
         )
         latest.write.mode("overwrite").parquet(f"{root}/transactions/epoch={epoch_id}")
-        docs = latest.select(*[F.col(f"_r.{c}").alias(c) for c in RECORD_COLUMNS])
+        # An older message may arrive after a newer one: the index gets the current record.
+        changed = latest.select("transaction_id")
+        docs = current_transactions(batch.sparkSession, out_root).join(changed, "transaction_id", "left_semi").select(*RECORD_COLUMNS)
         bulk_index_lines(docs, INDEX, "transaction_id").write.mode("overwrite").text(
             f"{root}/index/epoch={epoch_id}"
         )
@@ -47,10 +49,10 @@ def process_batch(batch: DataFrame, epoch_id: int, out_root: str) -> None:
 
 
 def start_sales_stream(
-    feed: DataFrame, out_root: str, checkpoint: str, delay: str = "1 hour", interval: str | None = None,
+    feed: DataFrame, out_root: str, checkpoint: str, interval: str | None = None,
 ) -> StreamingQuery:
     """Run :func:`process_batch` over a streaming frame of topic records."""
-    distinct = feed.withWatermark("timestamp", delay).dropDuplicates(["partition", "offset", "timestamp"])
+    distinct = feed.dropDuplicates(POSITION)
     writer = distinct.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda batch, epoch_id: process_batch(batch, epoch_id, out_root)
     )
@@ -99,7 +101,6 @@ def main(argv: list[str] | None = None) -> None:
     ``--topic``, the topic itself from the earliest offset) and keeps OUT current."""
     import argparse
 
-
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("inbox")
     parser.add_argument("out")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rivulet.functions.columns import epoch_instant
 from rivulet.plans.wiki import valid_changes
 from rivulet.schemas import WIKI_FEED
 from rivulet.streaming.jobs import write_keyed_batch
@@ -19,14 +20,16 @@ from rivulet.streaming.jobs import write_keyed_batch
 KEYS = ["server_name", "window_start"]
 
 
-def window_count_updates(feed: DataFrame, size: str = "5 minutes", delay: str = "1 hour") -> DataFrame:
-    """Streaming counts of distinct events per server and event-time window."""
+def window_count_updates(feed: DataFrame, size: str = "5 minutes") -> DataFrame:
+    """Streaming counts of distinct events per server and event-time window.
+
+    Events count however late they arrive: the ids seen stay in the state."""
     events = valid_changes(feed).select(
         "event_key",
         F.try_variant_get(F.col("_v"), "$.server_name", "string").alias("server_name"),
-        F.timestamp_seconds(F.try_variant_get(F.col("_v"), "$.timestamp", "bigint")).alias("event_ts"),
+        epoch_instant(F.try_variant_get(F.col("_v"), "$.timestamp", "bigint")).alias("event_ts"),
     ).where(F.col("event_ts").isNotNull())
-    distinct = events.withWatermark("event_ts", delay).dropDuplicates(["event_key", "event_ts"])
+    distinct = events.dropDuplicates(["event_key"])
     counts = distinct.groupBy("server_name", F.window("event_ts", size).alias("w")).agg(
         F.count(F.lit(1)).alias("event_count")
     )

@@ -46,14 +46,14 @@ def test_change_info_holds_amount_only_when_changed(spark):
 @pytest.mark.parametrize("folder", ["sf0.01"])
 def test_patches_rebuild_the_latest_image(spark, folder):
     changes = c._changes(spark, tables_dir(folder))
-    deleted = changes.where(F.col("op") == "d").select(F.col("transaction_id").alias("doc_id")).distinct()
-    latest = (changes.where(F.col("after").isNotNull()).groupBy("transaction_id")
+    living = changes.groupBy("transaction_id").agg(F.max_by("op", "lsn").alias("last")).where("last != 'd'")
+    latest = (changes.where(F.col("after").isNotNull()).join(living, "transaction_id").groupBy("transaction_id")
               .agg(F.max_by("after", "lsn").alias("a"))
               .select(F.col("transaction_id").alias("doc_id"), F.to_json("a", {"ignoreNullFields": "false"})
                       .alias("want")))
-    patched = c.patched_images(changes).join(deleted, "doc_id", "left_anti").join(latest, "doc_id")
+    patched = c.patched_images(changes).join(latest, "doc_id", "full")
     rows = patched.collect()
-    assert rows
+    assert rows and all(r["want"] and r["source"] for r in rows)
     for r in rows:
         want = {k: v for k, v in json.loads(r["want"]).items()}
         got = json.loads(r["source"])
