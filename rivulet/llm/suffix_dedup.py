@@ -21,7 +21,7 @@ from rivulet.llm.suffix_array import suffix_array
 
 #: Length in bytes from which a repeated string is removed.
 WINDOW = 100
-GRAM = 16
+GRAM = 40
 #: Texts of several keys are sorted together up to this many bytes.
 SORTED_BYTES = 200_000
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
@@ -49,9 +49,12 @@ def window_runs(text: bytes) -> tuple[np.ndarray, ...]:
     if n <= 0:
         return tuple(np.zeros(0, np.int64) for _ in range(4))
     eight = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
-    hashes = (eight[: len(text) - GRAM + 1] * MIX[0]) ^ (eight[GRAM - 8 :] * MIX[1])
-    hashes ^= hashes >> np.uint64(29)
-    hashes *= MIX[0]
+    hashes = eight[: len(text) - GRAM + 1] * MIX[0]
+    for at in range(8, GRAM, 8):
+        hashes ^= hashes >> np.uint64(29)
+        hashes += eight[at : at + len(hashes)]
+        hashes *= MIX[1]
+    hashes ^= hashes >> np.uint64(32)
     lowest = slide(hashes, span, np.minimum)
     starts = np.flatnonzero(np.r_[True, lowest[1:] != lowest[:-1]])
     # A gram is the smallest of some window if it equals the largest minimum around it.
@@ -86,15 +89,20 @@ def repeated_windows(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of repeated windows among texts that come in order of key, id, print and start."""
+    """Runs of repeated windows among texts that come in order of key, id, print and start.
+
+    Equal texts of a key repeat as a whole. What is left of a key is sorted if it has
+    several texts or one that may repeat itself.
+    """
     pending: list[tuple] = []
+    own: list[tuple] = []
     size, key, seen, place = 0, None, set(), None
 
     def sorted_runs() -> pa.RecordBatch:
         found = []
         for text, starts in repeated_windows([row[4] for row in pending]) if pending else ():
             cuts = np.flatnonzero(np.r_[True, np.diff(starts) != 1])
-            id_, print_, _, start, _ = pending[text]
+            id_, print_, _, start, *_ = pending[text]
             found += [(id_, print_, start + int(starts[a]), int(b - a)) for a, b in zip(cuts, [*cuts[1:], len(starts)])]
         return run_batch(found)
 
@@ -102,6 +110,10 @@ def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copies = []
         for row in zip(*(column.to_pylist() for column in batch.columns)):
             if row[2] != key:
+                if len(own) > 1 or any(r[5] for r in own):
+                    pending += own
+                    size += sum(len(r[4]) for r in own)
+                own = []
                 if size > SORTED_BYTES:
                     yield sorted_runs()
                     pending, size = [], 0
@@ -114,9 +126,9 @@ def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 copies.append((row[0], row[1], row[3], len(text) - WINDOW + 1))
             else:
                 seen.add(text)
-                pending.append(row)
-                size += len(text)
+                own.append(row)
         yield run_batch(copies)
+    pending += own
     yield sorted_runs()
 
 
@@ -157,9 +169,9 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
 
     filed = named.select("id", "text", "print").mapInArrow(runs, RUNS)
     shared = filed.withColumn("times", F.count("*").over(Window.partitionBy("key"))).where("times > 1 OR twice = 1")
-    wanted = shared.groupBy("id", "print").agg(F.collect_set(F.struct("key", "start", "windows")).alias("runs"))
+    wanted = shared.groupBy("id", "print").agg(F.collect_set(F.struct("key", "start", "windows", "twice")).alias("runs"))
     parts = named.select("id", "print", "text").join(wanted, ["id", "print"]).select("id", "print", "text", F.explode("runs").alias("r"))
-    parts = parts.select("id", "print", F.col("r.key").alias("key"), F.col("r.start").alias("start"), F.substring("text", F.col("r.start").cast("int") + 1, (F.col("r.windows") + WINDOW - 1).cast("int")).alias("part"))
+    parts = parts.select("id", "print", F.col("r.key").alias("key"), F.col("r.start").alias("start"), F.substring("text", F.col("r.start").cast("int") + 1, (F.col("r.windows") + WINDOW - 1).cast("int")).alias("part"), F.col("r.twice").alias("twice"))
     ordered = parts.repartition("key").sortWithinPartitions("key", "id", "print", "start")
     repeats = ordered.mapInArrow(find_repeats, "id long, print long, start long, windows long")
     gone = repeats.groupBy("id", "print").agg(F.collect_list(F.struct("start", "windows")).alias("gone"))
