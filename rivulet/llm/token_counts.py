@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from rivulet.llm.bpe import codec
 from rivulet.llm.common import by_slices, documents_table
+from rivulet.session import ensure_checkpoint_dir
 
 #: Lengths are summed in blocks of this many, then over the blocks.
 BLOCK_LENGTHS = 1 << 12
@@ -48,6 +49,8 @@ def context_totals(histogram: DataFrame) -> DataFrame:
     cut to the limit, ``share_within`` the share of documents that fit: the length is
     the quantile of that share.
     """
+    ensure_checkpoint_dir(histogram.sparkSession)
+    histogram = histogram.checkpoint()  # small, and read twice: the texts must not be encoded again
     block = F.floor(F.col("n_tokens") / BLOCK_LENGTHS)
     lengths = histogram.select("n_tokens", "documents", (F.col("n_tokens") * F.col("documents")).alias("tokens"), block.alias("block"))
     # At most half a million blocks: a text has fewer than 2^31 tokens.
