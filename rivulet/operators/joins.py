@@ -14,7 +14,15 @@ def join_with_fill(
     left: DataFrame, right: DataFrame, on: str, how: str, fill: dict[str, str] | None = None
 ) -> DataFrame:
     """``left.join(right, on, how)`` with the key taken from whichever side exists and
-    missing text columns replaced by fill texts (for example ``{"name": "NULL"}``)."""
+    missing text columns replaced by fill texts (for example ``{"name": "NULL"}``).
+
+    Left rows without a partner are added by an anti join: Spark can split a hot key
+    of the right side in an inner or right join, but not in a left or full one."""
+    if how in ("left", "full"):
+        matched = join_with_fill(left, right, on, "inner" if how == "left" else "right", fill)
+        alone = left.join(right.select(on).distinct(), on, "left_anti")
+        out = matched.unionByName(alone, allowMissingColumns=True)
+        return out.fillna(fill) if fill else out
     joined = left.alias("l").join(right.alias("r"), F.col(f"l.{on}") == F.col(f"r.{on}"), how)
     key = F.coalesce(F.col(f"l.{on}"), F.col(f"r.{on}")).alias(on)
     others = [F.col(f"l.{c}") for c in left.columns if c != on] + [F.col(f"r.{c}") for c in right.columns if c != on]

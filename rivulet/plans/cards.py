@@ -17,16 +17,16 @@ Scale notes:
   a single task.
 - Window aggregates (velocity, totals) group by (customer, window) with partial
   aggregation; a hot customer is spread over its many windows. City changes are
-  running values per (customer, window), computed over blocks as well.
+  ordered within (customer, window) too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.columns import lower_or_empty
-from rivulet.operators.ordered import Running, order_blocks, running_frame, with_running_after_lag
+from rivulet.operators.ordered import Running, running_frame
 from rivulet.operators.sessions import sessions
 from rivulet.session import use_utc
 from rivulet.sources.tables import read_table
@@ -35,14 +35,17 @@ from rivulet.streaming.fraud import alert_lines
 ARRIVAL = ["received_at", "line_no"]
 
 
-def distinct_lines(txns: DataFrame) -> DataFrame:
-    """One row per delivered line. Repeats of a line are whole-row copies, so a
-    distinct over the rows (a hash aggregation on the columns) keeps one of each."""
-    return txns.distinct()
+ALERT = ["txn_id", "customer_id", "card_id", "amount", "received_at"]
+
+
+def distinct_lines(txns: DataFrame, columns: list[str]) -> DataFrame:
+    """``line_no`` and the given columns, one row per delivered line. Repeats of a line
+    are whole-row copies, so only the columns a job needs are read and compared."""
+    return txns.select("line_no", *columns).distinct()
 
 
 def _alert_columns(df: DataFrame) -> DataFrame:
-    return df.select("line_no", "txn_id", "customer_id", "card_id", "amount", "received_at")
+    return df.select("line_no", *ALERT)
 
 
 # ---------------------------------------------------------------- list rules
@@ -60,12 +63,12 @@ def _lost_card_rows(rows: DataFrame, lost: DataFrame) -> DataFrame:
 
 def watchlist_alerts(txns: DataFrame, watched: DataFrame) -> DataFrame:
     """One alert per transaction by a customer on the watchlist (exact match)."""
-    return _watchlist_rows(distinct_lines(txns), watched)
+    return _watchlist_rows(distinct_lines(txns, ALERT), watched)
 
 
 def lost_card_alerts(txns: DataFrame, lost: DataFrame) -> DataFrame:
     """One alert per transaction made with a card reported lost; report dates are ignored."""
-    return _lost_card_rows(distinct_lines(txns), lost)
+    return _lost_card_rows(distinct_lines(txns, ALERT), lost)
 
 
 # ---------------------------------------------------------------- window rules
@@ -92,31 +95,17 @@ def _velocity_rows(rows: DataFrame, size: str, limit: int) -> DataFrame:
 
 def velocity_alerts(txns: DataFrame, size: str = "10 seconds", limit: int = 10) -> DataFrame:
     """One alert per customer and tumbling arrival window holding more than ``limit`` transactions."""
-    return _velocity_rows(distinct_lines(txns), size, limit)
-
-
-CITY_KEYS = ["customer_id", "window_start"]
-
+    return _velocity_rows(distinct_lines(txns, ALERT), size, limit)
 
-def _city_blocks(txns: DataFrame, size: str, keep: list[str]) -> DataFrame:
-    """One row per line, tagged with its arrival window and folded city, in blocks
-    of the (customer, window, arrival) order."""
-    rows = (
-        distinct_lines(txns)
-        .withColumn("window_start", F.window("received_at", size).start)
-        .withColumn("_city", lower_or_empty(F.col("city")))
-    )
-    return order_blocks(rows, CITY_KEYS, ARRIVAL, keep=["city", "_city", "txn_id", *keep])
-
-
-def _city_changes(blocked: DataFrame, changes: int) -> DataFrame:
-    def changed(previous: Column, current: Column) -> Column:
-        return F.when(previous.isNotNull() & (previous["_city"] != current["_city"]), 1).otherwise(0).cast("long")
 
-    counted = with_running_after_lag(blocked, CITY_KEYS, ARRIVAL, ["_city"], changed, "sum", "change_count")
+def _city_rows(rows: DataFrame, size: str, changes: int) -> DataFrame:
+    rows = rows.withColumn("window_start", F.window("received_at", size).start)
+    arrivals = Window.partitionBy("customer_id", "window_start").orderBy(*ARRIVAL)
+    city = lower_or_empty(F.col("city"))
+    changed = F.coalesce((city != F.lag(city).over(arrivals)).cast("long"), F.lit(0))
+    counted = rows.withColumn("_changed", changed).withColumn("change_count", F.sum("_changed").over(arrivals))
     return counted.where(F.col("change_count") >= changes).select(
-        "line_no", "customer_id", "window_start", "city", F.col("change_count").cast("long").alias("change_count"),
-        "txn_id", "received_at",
+        "line_no", "customer_id", "window_start", "city", "change_count", "txn_id", "received_at"
     )
 
 
@@ -124,22 +113,18 @@ def city_change_alerts(txns: DataFrame, size: str = "10 seconds", changes: int =
     """Flag every row from a customer's ``changes``-th city change within a tumbling
     arrival window onward. Cities compare case-insensitively; null is empty text.
 
-    The previous row's city and the running number of changes are running values
-    per (customer, window) over the blocked arrival order, so even a window
-    holding a large share of all rows is split over many tasks."""
-    return _city_changes(_city_blocks(txns, size, []), changes)
+    Rows are shuffled once, by customer and window: a group holds what one customer
+    did within ``size``, however much history there is."""
+    return _city_rows(distinct_lines(txns, ["customer_id", "received_at", "city", "txn_id"]), size, changes)
 
 
 def fraud_alerts(txns: DataFrame, watched: DataFrame, lost: DataFrame) -> DataFrame:
     """The union, duplicates kept, of the four rules, tagged by ``rule``.
 
-    The transactions are reduced to one row per line and checkpointed once (as
-    the blocks the city rule needs); all four rules read that checkpoint, so the
-    input is scanned and de-duplicated a single time."""
+    Each rule reads the same rows, one per line."""
     null_ts = F.lit(None).cast("timestamp")
     null_long = F.lit(None).cast("long")
-    blocked = _city_blocks(txns, "10 seconds", ["card_id", "amount"])
-    rows = blocked.select("line_no", "txn_id", "customer_id", "card_id", "amount", "received_at")
+    rows = distinct_lines(txns, [*ALERT, "city"])
 
     def list_rule(name: str, df: DataFrame) -> DataFrame:
         return df.select(
@@ -152,7 +137,7 @@ def fraud_alerts(txns: DataFrame, watched: DataFrame, lost: DataFrame) -> DataFr
         F.col("first_txn_id").alias("txn_id"), F.col("first_received_at").alias("received_at"),
         "window_start", "txn_count", null_long.alias("change_count"),
     )
-    city = _city_changes(blocked, 2).select(
+    city = _city_rows(rows, "10 seconds", 2).select(
         F.lit("city_change").alias("rule"), "line_no", "customer_id", "txn_id", "received_at",
         "window_start", null_long.alias("txn_count"), "change_count",
     )
@@ -166,6 +151,9 @@ def fraud_alerts(txns: DataFrame, watched: DataFrame, lost: DataFrame) -> DataFr
 
 # ---------------------------------------------------------------- arrival-time totals
 
+TOTALS = ["customer_id", "received_at", "amount"]
+
+
 def _window_totals(rows: DataFrame, window: Column) -> DataFrame:
     return (
         rows.groupBy("customer_id", window.alias("w"))
@@ -177,17 +165,18 @@ def _window_totals(rows: DataFrame, window: Column) -> DataFrame:
 
 def arrival_tumbling_totals(txns: DataFrame, size: str = "2 seconds") -> DataFrame:
     """Amount total and count per customer and tumbling window of arrival time."""
-    return _window_totals(distinct_lines(txns), F.window("received_at", size))
+    return _window_totals(distinct_lines(txns, TOTALS), F.window("received_at", size))
 
 
 def arrival_sliding_totals(txns: DataFrame, size: str = "3 seconds", slide: str = "1 second") -> DataFrame:
     """Amount total and count per customer and sliding window of arrival time."""
-    return _window_totals(distinct_lines(txns), F.window("received_at", size, slide))
+    return _window_totals(distinct_lines(txns, TOTALS), F.window("received_at", size, slide))
 
 
 def arrival_session_totals(txns: DataFrame, gap_seconds: float = 1.0) -> DataFrame:
     """Amount total and count per customer arrival session."""
-    tagged = sessions(distinct_lines(txns), ["customer_id"], "received_at", ["line_no"], gap_seconds, keep=["amount"])
+    rows = distinct_lines(txns, TOTALS)
+    tagged = sessions(rows, ["customer_id"], "received_at", ["line_no"], gap_seconds, keep=["amount"])
     return (
         tagged.groupBy("customer_id", "session_start")
         .agg(F.max("received_at").alias("_last"), F.sum("amount").cast("long").alias("amount_sum"),
@@ -203,7 +192,7 @@ def arrival_session_totals(txns: DataFrame, gap_seconds: float = 1.0) -> DataFra
 def amount_parity_split(txns: DataFrame) -> DataFrame:
     """Side outputs in one frame: route 'all' keeps every row; 'even' carries the
     amount as text, 'odd' as an integer (negative odd amounts included)."""
-    rows = distinct_lines(txns).select("line_no", "amount")
+    rows = distinct_lines(txns, ["amount"])
     even = F.col("amount") % 2 == 0
     odd = F.col("amount") % 2 != 0
     return (
@@ -228,7 +217,7 @@ def write_routes(routes: DataFrame, path: str, mode: str = "errorifexists") -> N
 def with_watermark_before(txns: DataFrame, delay_seconds: float) -> DataFrame:
     """Each row's watermark: the largest event time ``ts`` among rows that arrived
     before it, minus ``delay_seconds``; null for the first row."""
-    rows = distinct_lines(txns)
+    rows = distinct_lines(txns, ["received_at", "ts", "customer_id", "amount"])
     marked = running_frame(rows, [], ARRIVAL, [Running("_seen", "max", F.col("ts"))], exclusive=True,
                            keep=["ts", "customer_id", "amount"])
     delay = F.expr(f"make_dt_interval(0, 0, 0, {delay_seconds})")
@@ -267,7 +256,8 @@ CUSTOMER = ["customer_id"]
 def running_amounts(txns: DataFrame, aggs: list[Running], keep: list[str] | None = None) -> DataFrame:
     """Running values per customer in arrival order; only ``amount`` and ``keep`` are
     carried besides the key and the order."""
-    return running_frame(distinct_lines(txns), CUSTOMER, ARRIVAL, aggs, keep=["amount", *(keep or [])])
+    carried = ["amount", *(keep or [])]
+    return running_frame(distinct_lines(txns, [*CUSTOMER, "received_at", *carried]), CUSTOMER, ARRIVAL, aggs, keep=carried)
 
 
 def running_amount_sum(txns: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ Left side: products (product_id, name); right side: order items
 (product_id, order_item_id). A missing product name reads as the text ``NULL``.
 Product 7 is hot (a tenth of the items); the catalogue side is the small one,
 so the planner broadcasts it when small and adaptive skew handling splits the
-hot partition otherwise.
+hot partition otherwise; products without items are added separately, which keeps
+that possible in the left and full joins.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ or key never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.columns import MONEY, epoch_instant
@@ -127,6 +127,23 @@ def union_evolved(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("after").isNotNull()).select("lsn", *_typed_image("after"))
 
 
+HISTORY_COLUMNS = [c for c in IMAGE_COLUMNS if c not in ("transaction_id", "modified_by", "modified_at", "change_info")]
+
+
+def payment_history(changes: DataFrame) -> DataFrame:
+    """Every version of every payment with the time span in which it held: from its
+    change to the payment's next one, deletes included. The current version has no end.
+
+    The changes of one payment are ordered in one task; they are few, since a hot user
+    has many payments rather than one with many changes."""
+    following = F.lead("source_ts").over(Window.partitionBy("transaction_id").orderBy("lsn"))
+    versions = changes.withColumn("_next", following).where(F.col("op").isin("r", "c", "u"))
+    fields = versions.select("lsn", "op", "transaction_id", F.col("source_ts").alias("valid_from"),
+                             F.col("_next").alias("valid_to"), F.struct(*_typed_image("after")).alias("_image"))
+    return fields.select("transaction_id", "lsn", "op", "valid_from", "valid_to",
+                         *[F.col(f"_image.{c}").alias(c) for c in HISTORY_COLUMNS])
+
+
 def first_images(changes: DataFrame) -> DataFrame:
     """The first row image of every key (its snapshot or insert), as a stored
     document ``(doc_id, seq, version, fields)``."""
@@ -191,6 +208,11 @@ def apply_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_changes(_changes(spark, tables_dir))
 
 
+def payment_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every payment with its time span."""
+    return payment_history(_changes(spark, tables_dir))
+
+
 def stamp_updates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change with updates stamped by user and time."""
     return stamp_updates(_changes(spark, tables_dir))
@@ -240,6 +262,13 @@ last AS (SELECT * FROM ch QUALIFY row_number() OVER (PARTITION BY transaction_id
 SELECT {_image('a')} FROM last WHERE op <> 'd'
 """
 
+PAYMENT_HISTORY_SQL = f"""
+WITH {_DECODED},
+n AS (SELECT *, lead(source_ts) OVER (PARTITION BY transaction_id ORDER BY lsn) AS valid_to FROM ch)
+SELECT n.transaction_id, lsn, op, source_ts AS valid_from, valid_to, i.* EXCLUDE (transaction_id, modified_by, modified_at, change_info, l)
+FROM n JOIN (SELECT lsn AS l, {_image('a')} FROM ch) i ON i.l = n.lsn WHERE op IN ('r', 'c', 'u')
+"""
+
 STAMP_UPDATES_SQL = f"""
 WITH {_DECODED}
 SELECT lsn, op, transaction_id, CASE WHEN op = 'u' THEN 'postgres' END AS modified_by,

@@ -41,28 +41,38 @@ def _pct_change(current: str, previous: str):
     return F.when(prev.isNull() | (prev == 0), F.lit(0.0)).otherwise(change)
 
 
-def price_report(trades: DataFrame, size: str = "1 minute") -> DataFrame:
-    """Per symbol and window: trade-time range, price and volume range, and the
-    percent change of both highs from the symbol's previous window with trades."""
+def window_summaries(trades: DataFrame, size: str = "1 minute") -> DataFrame:
+    """Per symbol and window: trade-time range, price range and volume range of valid trades."""
     valid, _ = clean_trades(trades)
     windows = valid.groupBy("symbol", F.window("trade_ts", size).alias("w")).agg(
         F.min("trade_ts").alias("first_trade_ts"), F.max("trade_ts").alias("last_trade_ts"),
         F.max("price").alias("high_price"), F.min("price").alias("low_price"),
         F.max("volume").alias("high_volume"), F.min("volume").alias("low_volume"),
     )
-    by_symbol = Window.partitionBy("symbol").orderBy("w.start")
-    with_prev = windows.withColumn("_pp", F.lag("high_price").over(by_symbol)).withColumn(
+    return windows.select("symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                          *[c for c in windows.columns if c not in ("symbol", "w")])
+
+
+def with_changes(summaries: DataFrame) -> DataFrame:
+    """Add the percent change of both highs from the symbol's previous window with trades."""
+    by_symbol = Window.partitionBy("symbol").orderBy("window_start")
+    with_prev = summaries.withColumn("_pp", F.lag("high_price").over(by_symbol)).withColumn(
         "_pv", F.lag(F.col("high_volume").cast("double")).over(by_symbol)
     )
     return with_prev.select(
-        "symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        "symbol", "window_start", "window_end",
         "first_trade_ts", "last_trade_ts", "high_price", "low_price", "high_volume", "low_volume",
         _pct_change("high_price", "_pp").alias("price_change_pct"),
-        F.when(F.col("_pv").isNull() | (F.col("_pv") == 0), F.lit(0.0))
-        .otherwise((F.col("high_volume") - F.col("_pv")) / F.col("_pv") * 100.0).alias("volume_change_pct"),
+        _pct_change("high_volume", "_pv").alias("volume_change_pct"),
     )
 
 
+def price_report(trades: DataFrame, size: str = "1 minute") -> DataFrame:
+    """Per symbol and window: trade-time range, price and volume range, and the
+    percent change of both highs from the symbol's previous window with trades."""
+    return with_changes(window_summaries(trades, size))
+
+
 def large_move_alerts(trades: DataFrame, size: str = "5 minutes", pct: float = 5.0) -> DataFrame:
     """Windows whose high price moved by strictly more than ``pct`` percent from the
     symbol's previous window with trades; a symbol's first window never alerts."""

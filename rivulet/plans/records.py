@@ -7,6 +7,8 @@ scale with the scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,31 +50,32 @@ def play_events(activity: DataFrame, action: str = "PLAY") -> DataFrame:
     return activity.where(F.col("action") == action)
 
 
-def format_device_records(readings: DataFrame, style: str) -> DataFrame:
-    """Freezer readings as ``(key, value)`` keyed by device id. ``brace`` writes
-    ``{category: …, homeId: …, …}`` (unquoted, not JSON); ``pipe`` writes the six
-    values joined by ``|``."""
-    values = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name, _ in DEVICE_FIELDS]
-    if style == "brace":
-        pairs = [F.concat(F.lit(f"{name}: "), v) for (name, _), v in zip(DEVICE_FIELDS, values)]
-        value = F.concat(F.lit("{"), F.concat_ws(", ", *pairs), F.lit("}"))
-    elif style == "pipe":
-        value = F.concat_ws("|", *values)
-    else:
+DEVICE_STYLES = {"brace": ("{", ",", "}"), "pipe": ("", "|", "")}
+
+
+def _device_style(style: str) -> tuple[str, str, str]:
+    if style not in DEVICE_STYLES:
         raise ValueError("style must be 'brace' or 'pipe'")
+    return DEVICE_STYLES[style]
+
+
+def format_device_records(readings: DataFrame, style: str) -> DataFrame:
+    """Freezer readings as ``(key, value)`` keyed by device id: ``name: value`` pairs
+    (the category without the blank), either in braces with commas between them
+    (unquoted, not JSON) or with pipes between them."""
+    start, between, end = _device_style(style)
+    pairs = [F.concat(F.lit(f"{name}:" if name == "category" else f"{name}: "), F.coalesce(F.col(name).cast("string"), F.lit("")))
+             for name, _ in DEVICE_FIELDS]
+    value = F.concat(F.lit(start), F.concat_ws(between, *pairs), F.lit(end))
     return readings.select(F.col("deviceId").alias("key"), value.alias("value"))
 
 
 def parse_device_records(records: DataFrame, style: str) -> DataFrame:
-    """Read either record form back into typed fields; unreadable numbers become null."""
-    if style == "brace":
-        body = F.regexp_replace(F.col("value"), r"^\{|\}$", "")
-        fields = F.str_to_map(body, F.lit(", "), F.lit(": "))
-        raw = [F.trim(F.element_at(fields, F.lit(name))) for name, _ in DEVICE_FIELDS]
-    elif style == "pipe":
-        parts = F.split(F.col("value"), r"\|", -1)
-        raw = [F.get(parts, i) for i in range(len(DEVICE_FIELDS))]
-    else:
-        raise ValueError("style must be 'brace' or 'pipe'")
+    """Read either record form back into typed fields beside the record's ``value``.
+    Unreadable numbers are null, and so are all fields of a value of another form."""
+    start, between, end = (re.escape(mark) for mark in _device_style(style))
+    pattern = f"(?s)^{start}{between.join(f'{name}: ?(.*?)' for name, _ in DEVICE_FIELDS)}{end}\\z"
+    fits = F.col("value").rlike(pattern)
+    raw = [F.when(fits, F.regexp_extract("value", pattern, i + 1)) for i in range(len(DEVICE_FIELDS))]
     typed = [(r.try_cast(t) if t != "string" else r).alias(name) for r, (name, t) in zip(raw, DEVICE_FIELDS)]
-    return records.select("key", *typed)
+    return records.select("key", "value", *typed)

@@ -49,6 +49,17 @@ def passengers_by(trips: DataFrame, key: str) -> DataFrame:
     ).withColumn("avg_passengers", F.col("total_passengers").cast("double") / F.col("trip_count").cast("double"))
 
 
+def trip_stats(trips: DataFrame) -> DataFrame:
+    """Trips, passengers and averages per destination, pickup place and driver in one
+    table of ``(statistic, name)``; destinations have no average."""
+    names = F.explode(F.array(*[F.struct(F.lit(c).alias("statistic"), F.col(c).alias("name"))
+                                for c in ("destination", "pickup", "driver")]))
+    totals = _valid(trips).select(names.alias("n"), "passengers").groupBy("n.statistic", "n.name").agg(
+        F.count(F.lit(1)).alias("trip_count"), F.sum("passengers").cast("long").alias("total_passengers"))
+    average = F.col("total_passengers").cast("double") / F.col("trip_count").cast("double")
+    return totals.withColumn("avg_passengers", F.when(F.col("statistic") != "destination", average))
+
+
 def driver_trace(trips: DataFrame) -> DataFrame:
     """After every completed trip of a driver, in log order, the driver's running
     average passengers."""
@@ -159,6 +170,15 @@ FROM v GROUP BY {key}
 AVG_PASSENGERS_BY_PICKUP_SQL = _avg_by("pickup")
 AVG_PASSENGERS_BY_DRIVER_SQL = _avg_by("driver")
 
+TRIP_STATS_SQL = f"""
+WITH {_VALID_TRIPS},
+n AS (SELECT 'destination' AS statistic, destination AS name, passengers FROM v
+      UNION ALL SELECT 'pickup', pickup, passengers FROM v UNION ALL SELECT 'driver', driver, passengers FROM v)
+SELECT statistic, name, count(*) AS trip_count, sum(passengers)::BIGINT AS total_passengers,
+       CASE WHEN statistic <> 'destination' THEN sum(passengers)::DOUBLE / count(*) END AS avg_passengers
+FROM n GROUP BY statistic, name
+"""
+
 DRIVER_AVG_PASSENGERS_TRACE_SQL = f"""
 WITH {_VALID_TRIPS},
 r AS (SELECT *, row_number() OVER w AS trip_no, sum(passengers) OVER w AS s FROM v

@@ -17,6 +17,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.schemas import TOPIC_RECORD
 
@@ -71,12 +73,26 @@ def write_topic(records: DataFrame, servers: str, topic: str, **options) -> None
     records.select("key", "value").write.format("kafka").options(**topic_write_options(servers, topic, **options)).save()
 
 
+def stream_to_topic(records: DataFrame, servers: str, topic: str, checkpoint: str, interval: str | None = None,
+                    **options) -> StreamingQuery:
+    """Publish a stream of ``(key, value)`` records to a topic."""
+    writer = (records.select("key", "value").writeStream.format("kafka")
+              .options(**topic_write_options(servers, topic, **options)).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def write_records(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Keep ``(key, value)`` records as Parquet files, for a downstream reader or a
     later publish."""
     records.select("key", "value").write.mode(mode).parquet(path)
 
 
+def create_index_request(index: str, known: list[str]) -> tuple[str, str] | None:
+    """Method and path that create the index, or nothing if it is among the known ones."""
+    return None if index in known else ("PUT", f"/{index}")
+
+
 def bulk_index_lines(docs: DataFrame, index: str, id_column: str | None = None) -> DataFrame:
     """Bulk-index request lines: an action line and a JSON source line per document.
 
@@ -96,6 +112,23 @@ def bulk_index_raw(sources: DataFrame, index: str, source_column: str = "source"
     return sources.select(F.concat_ws("\n", action, F.col(source_column)).alias("value"))
 
 
+SQL_TYPES = {"string": "VARCHAR(255)", "int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE PRECISION",
+             "date": "DATE", "timestamp": "TIMESTAMP"}
+
+
+def create_table_statement(table: str, schema: T.StructType, keys: list[str]) -> str:
+    """``CREATE TABLE IF NOT EXISTS`` with the schema's columns and a primary key."""
+    columns = [f"{f.name} {SQL_TYPES.get(f.dataType.simpleString(), f.dataType.simpleString().upper())}" for f in schema]
+    return f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(columns)}, PRIMARY KEY ({', '.join(keys)}))"
+
+
+def upsert_statement(table: str, staging: str, keys: list[str], values: list[str]) -> str:
+    """Insert the staged rows; rows whose key is there already get the new values."""
+    columns = ", ".join([*keys, *values])
+    new = ", ".join(f"{c} = EXCLUDED.{c}" for c in values)
+    return f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} ON CONFLICT ({', '.join(keys)}) DO UPDATE SET {new}"
+
+
 def jdbc_upsert(
     df: DataFrame, url: str, table: str, keys: list[str], merge: Callable[[str, str, list[str], list[str]], None],
     properties: dict[str, str] | None = None, column_types: str | None = None,
@@ -103,9 +136,9 @@ def jdbc_upsert(
     """Upsert ``df`` into a database table by ``keys``.
 
     The rows are written in parallel to a new staging table; ``merge`` is then called
-    once with (table, staging table, key columns, other columns) and runs the
-    database's own ``MERGE``/``INSERT … ON CONFLICT`` (and the ``CREATE TABLE IF NOT
-    EXISTS``) inside the database, so values replace old ones and a replayed batch
+    once with (table, staging table, key columns, other columns) and runs
+    :func:`create_table_statement` and :func:`upsert_statement`, or the database's own
+    forms of them, inside the database, so values replace old ones and a replayed batch
     changes nothing."""
     staging = f"{table}_{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")

@@ -15,14 +15,18 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
+from rivulet.plans.trips import trip_stats
+from rivulet.schemas import TRIPS
+
 EPOCH = "epoch"
 
 
 def ingest_files(
     spark: SparkSession, inbox: str, sink: str, checkpoint: str, schema: T.StructType, fmt: str = "parquet",
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = None, interval: str | None = None,
 ) -> StreamingQuery:
     """Append every new file of ``inbox`` to the Parquet folder ``sink`` exactly once.
+    With ``interval`` the folder is watched for new files at that interval.
 
     The file source remembers which files it has read, and the file sink commits
     each micro-batch in its metadata log, so a stop at any point neither loses
@@ -31,10 +35,9 @@ def ingest_files(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.load(inbox)
-    return (
-        stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start(sink)
-    )
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.start(sink)
 
 
 def read_ingested(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
@@ -119,9 +122,31 @@ def start_running_average(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     updates = running_average(reader.load(inbox))
+    return start_keyed_totals(updates, table_root, checkpoint, interval)
+
+
+def start_keyed_totals(totals: DataFrame, table_root: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Upsert the rows of a streaming aggregate into a keyed table whenever they change.
+
+    With ``interval`` the query looks for new input every interval; without it, it
+    reads what is there and stops."""
     writer = (
-        updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+        totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, epoch_id: write_keyed_batch(batch, epoch_id, table_root))
     )
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start()
+
+
+def start_word_count(spark: SparkSession, inbox: str, table_root: str, checkpoint: str, prefix: str = "N",
+                     interval: str | None = None) -> StreamingQuery:
+    """Count the lines that start with ``prefix`` in the text files landing in ``inbox``."""
+    lines = spark.readStream.option("lineSep", "\n").text(inbox).where(F.col("value").startswith(prefix))
+    counts = lines.groupBy(F.col("value").alias("word")).agg(F.count(F.lit(1)).alias("count"))
+    return start_keyed_totals(counts, table_root, checkpoint, interval)
+
+
+def start_trip_stats(spark: SparkSession, inbox: str, table_root: str, checkpoint: str,
+                     interval: str | None = None) -> StreamingQuery:
+    """Keep the trip statistics current as trip files land in ``inbox``."""
+    return start_keyed_totals(trip_stats(spark.readStream.schema(TRIPS).parquet(inbox)), table_root, checkpoint, interval)

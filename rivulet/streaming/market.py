@@ -3,7 +3,7 @@ and the minute price report with the change from each symbol's previous window.
 
 Tumbling and sliding windows are emitted once the watermark (the latest trade
 time seen minus the delay) passes their end; trades behind a closed window are
-dropped. Sessions across all symbols use Spark's session windows, which need a
+dropped. The price report takes late trades as well. Sessions across all symbols use Spark's session windows, which need a
 grouping key: all trades share one computed key, so the unkeyed session state
 lives in one task (a stream's sessions are bounded by its rate, not its
 history). The batch form in :mod:`rivulet.plans.market` splits sessions over
@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rivulet.plans.market import clean_trades
+from rivulet.plans.market import clean_trades, window_summaries, with_changes
 from rivulet.schemas import TRADES
-from rivulet.streaming.jobs import EPOCH, write_keyed_batch
+from rivulet.streaming.jobs import EPOCH, read_keyed_table, write_keyed_batch
 
 
 def volume_stream(trades: DataFrame, size: str, slide: str | None = None, delay: str = "3500 milliseconds"
@@ -48,70 +48,30 @@ def session_volume_stream(trades: DataFrame, gap: str = "1 second", delay: str =
     )
 
 
-def _window_summaries(trades: DataFrame, size: str, delay: str) -> DataFrame:
-    valid, _ = clean_trades(trades)
-    return (
-        valid.withWatermark("trade_ts", delay)
-        .groupBy("symbol", F.window("trade_ts", size).alias("w"))
-        .agg(F.min("trade_ts").alias("first_trade_ts"), F.max("trade_ts").alias("last_trade_ts"),
-             F.max("price").alias("high_price"), F.min("price").alias("low_price"),
-             F.max("volume").alias("high_volume"), F.min("volume").alias("low_volume"))
-        .select("symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                "first_trade_ts", "last_trade_ts", "high_price", "low_price", "high_volume", "low_volume")
-    )
-
-
-def _report_batch(batch: DataFrame, epoch_id: int, out_root: str) -> None:
-    """Closed windows of one micro-batch compared with each symbol's previous
-    window, which is either in the same batch or in the state left by earlier
-    batches. Both outputs go to ``epoch=<id>`` folders; a replay reads only the
-    state of earlier epochs, so it rewrites the same content."""
-    spark = batch.sparkSession
-    root = out_root.rstrip("/")
-    cols = ["symbol", "window_start", "high_price", "high_volume"]
-    rows = batch.select(*batch.columns, F.lit(False).alias("_old"))
-    try:
-        state = spark.read.parquet(f"{root}/last").where(F.col(EPOCH) < epoch_id)
-        last = state.groupBy("symbol").agg(F.max_by(F.struct(*cols[1:]), EPOCH).alias("_r")).select(
-            "symbol", "_r.*")
-        old = last.select(*cols, F.lit(True).alias("_old"))
-        rows = rows.unionByName(old, allowMissingColumns=True)
-    except AnalysisException:
-        pass
-    by_symbol = Window.partitionBy("symbol").orderBy("window_start")
-    with_prev = (rows.withColumn("_pp", F.lag("high_price").over(by_symbol))
-                 .withColumn("_pv", F.lag(F.col("high_volume").cast("double")).over(by_symbol)))
-    report = with_prev.where(~F.col("_old")).select(
-        "symbol", "window_start", "window_end", "first_trade_ts", "last_trade_ts", "high_price", "low_price",
-        "high_volume", "low_volume",
-        F.when(F.col("_pp").isNull() | (F.col("_pp") == 0), F.lit(0.0))
-        .otherwise((F.col("high_price") - F.col("_pp")) / F.col("_pp") * 100.0).alias("price_change_pct"),
-        F.when(F.col("_pv").isNull() | (F.col("_pv") == 0), F.lit(0.0))
-        .otherwise((F.col("high_volume") - F.col("_pv")) / F.col("_pv") * 100.0).alias("volume_change_pct"),
-    ).persist()
-    try:
-        report.write.mode("overwrite").parquet(f"{root}/report/{EPOCH}={epoch_id}")
-        newest = report.groupBy("symbol").agg(F.max_by(F.struct(*cols[1:]), "window_start").alias("_r"))
-        write_keyed_batch(newest.select("symbol", "_r.*"), epoch_id, f"{root}/last")
-    finally:
-        report.unpersist()
-
-
 def start_price_report(spark: SparkSession, inbox: str, out_root: str, checkpoint: str, size: str = "1 minute",
-                       delay: str = "3500 milliseconds", interval: str | None = None) -> StreamingQuery:
-    """The minute price report as a stream of trade files landing in ``inbox``:
-    each window is reported once the watermark closes it, with the change of both
-    highs from the symbol's previous reported window."""
-    summaries = _window_summaries(spark.readStream.schema(TRADES).parquet(inbox), size, delay)
-    writer = summaries.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, epoch_id: _report_batch(batch, epoch_id, out_root))
+                       interval: str | None = None) -> StreamingQuery:
+    """Keep the ranges of every symbol and window current as trade files land in ``inbox``.
+
+    A late trade updates its window, so the state keeps one row per symbol and window."""
+    summaries = window_summaries(spark.readStream.schema(TRADES).parquet(inbox), size)
+    writer = summaries.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, epoch_id: write_keyed_batch(batch, epoch_id, f"{out_root.rstrip('/')}/windows"))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_price_report(spark: SparkSession, out_root: str) -> DataFrame:
-    """Every reported window so far."""
-    return spark.read.parquet(f"{out_root.rstrip('/')}/report").drop("epoch")
+    """The minute price report over everything that has landed so far."""
+    return with_changes(read_keyed_table(spark, f"{out_root.rstrip('/')}/windows", ["symbol", "window_start"]))
+
+
+def start_trade_rejects(spark: SparkSession, inbox: str, sink: str, checkpoint: str,
+                        interval: str | None = None) -> StreamingQuery:
+    """Set aside the landing trades whose date, time, price or volume is invalid."""
+    _, rejected = clean_trades(spark.readStream.schema(TRADES).parquet(inbox))
+    writer = rejected.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.start(sink)
 
 
 def _previous_highs(spark: SparkSession, state_root: str, epoch_id: int) -> DataFrame | None:

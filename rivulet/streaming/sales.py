@@ -2,8 +2,8 @@
 their position, and keep the transactions table and its search-index requests
 current, one micro-batch at a time.
 
-Replayed deliveries repeat whole rows (same position and broker time) and are
-dropped within the watermark delay. Every micro-batch writes its outputs under
+Replayed deliveries repeat whole rows (same position and broker time) and count
+once, however late they come. Every micro-batch writes its outputs under
 ``epoch=<id>`` folders that a replay of the same micro-batch overwrites, so a
 stop at any point and a resume from the checkpoint neither lose nor repeat
 anything. The current table takes, per transaction id, the record with the
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.plans.shop import (
-    POSITION, RECORD_COLUMNS, category_totals, daily_totals, decode_sales_messages, monthly_totals, split_valid,
+    POSITION, RECORD_COLUMNS, SALES_TABLES, TOTAL, category_totals, daily_totals, decode_sales_messages, monthly_totals,
+    sales_parts, split_valid,
 )
 from rivulet.schemas import SHOP_FEED
 from rivulet.session import build_session, use_utc
@@ -27,7 +28,7 @@ INDEX = "transactions"
 
 
 def process_batch(batch: DataFrame, epoch_id: int, out_root: str) -> None:
-    """Quarantine, transactions and index requests of one micro-batch."""
+    """Quarantine, transactions, changes of the sales totals and index requests of one micro-batch."""
     root = out_root.rstrip("/")
     decoded = decode_sales_messages(batch.dropDuplicates(POSITION)).persist()
     try:
@@ -38,14 +39,24 @@ def process_batch(batch: DataFrame, epoch_id: int, out_root: str) -> None:
             F.count(F.lit(1)).alias("messages"),
         )
         latest.write.mode("overwrite").parquet(f"{root}/transactions/epoch={epoch_id}")
-        # An older message may arrive after a newer one: the index gets the current record.
-        changed = latest.select("transaction_id")
-        docs = current_transactions(batch.sparkSession, out_root).join(changed, "transaction_id", "left_semi").select(*RECORD_COLUMNS)
-        bulk_index_lines(docs, INDEX, "transaction_id").write.mode("overwrite").text(
-            f"{root}/index/epoch={epoch_id}"
-        )
     finally:
         decoded.unpersist()
+    # The records that this micro-batch touches, as they were before it and as they are now.
+    # An older message may arrive after a newer one, which then stays.
+    stored = batch.sparkSession.read.parquet(f"{root}/transactions").where(F.col("epoch") <= epoch_id)
+    touched = stored.where(F.col("epoch") == epoch_id).select("transaction_id")
+    records = stored.join(touched, "transaction_id", "left_semi").groupBy("transaction_id").agg(
+        F.max(F.when(F.col("epoch") < epoch_id, F.col("_r"))).alias("before"), F.max("_r").alias("now")
+    ).persist()
+    try:
+        signed = records.select(F.explode(F.array(F.struct(F.lit(-1).alias("sign"), F.col("before").alias("r")),
+                                                  F.struct(F.lit(1).alias("sign"), F.col("now").alias("r")))).alias("s"))
+        moved = signed.where(F.col("s.r").isNotNull()).select("s.sign", "s.r.*")
+        sales_parts(moved).write.mode("overwrite").parquet(f"{root}/sales/epoch={epoch_id}")
+        docs = records.select(*[F.col(f"now.{c}").alias(c) for c in RECORD_COLUMNS])
+        bulk_index_lines(docs, INDEX, "transaction_id").write.mode("overwrite").text(f"{root}/index/epoch={epoch_id}")
+    finally:
+        records.unpersist()
 
 
 def start_sales_stream(
@@ -83,16 +94,16 @@ def quarantined(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{out_root.rstrip('/')}/quarantine").drop("epoch")
 
 
-def refresh_sales_tables(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
-    """The sales tables as of the last committed micro-batch, recomputed from the
-    current transactions (a correction can move a transaction to another day,
-    category or currency, so totals are rebuilt rather than added to)."""
-    current = current_transactions(spark, out_root)
-    return {
-        "sales_per_category": category_totals(current),
-        "sales_per_day": daily_totals(current),
-        "sales_per_month": monthly_totals(current),
-    }
+def sales_tables(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
+    """The sales tables as of the last committed micro-batch.
+
+    Every micro-batch left the amounts it added and took out per day, category and
+    currency, so a correction also leaves the totals that held it before."""
+    changes = spark.read.parquet(f"{out_root.rstrip('/')}/sales")
+    parts = changes.groupBy("transaction_date", "category", "currency").agg(
+        F.sum("amount").cast(TOTAL).alias("amount"), F.sum("transactions").alias("transactions")
+    ).where("transactions > 0")
+    return dict(zip(SALES_TABLES, (category_totals(parts), daily_totals(parts), monthly_totals(parts))))
 
 
 def main(argv: list[str] | None = None) -> None:

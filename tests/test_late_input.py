@@ -5,15 +5,16 @@ import json
 import os
 
 import pytest
-from helpers import spark_rows, tables_dir
+from helpers import assert_same, duck, spark_rows, tables_dir
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rivulet.plans import cards, changes, shop, wiki
+from rivulet.plans import cards, changes, market, shop, text, trips, wiki
 from rivulet.schemas import CARD_TXNS
 from rivulet.sources.files import declare_delimited_table
 from rivulet.sources.tables import read_table
 from rivulet.streaming import fraud, jobs, sales
+from rivulet.streaming import market as market_stream
 from rivulet.streaming import wiki as wiki_stream
 
 
@@ -29,7 +30,7 @@ def test_running_average(spark, tmp_path):
         piece.write.mode("append").parquet(inbox)
         jobs.start_running_average(spark, inbox, CARD_TXNS, table, ck).awaitTermination()
     got = jobs.read_keyed_table(spark, table, ["customer_id"]).select("customer_id", "txn_count", "amount_sum")
-    want = cards.distinct_lines(txns).groupBy("customer_id").agg(F.count("*"), F.sum("amount").cast("long"))
+    want = cards.distinct_lines(txns, ["customer_id", "amount"]).groupBy("customer_id").agg(F.count("*"), F.sum("amount").cast("long"))
     assert spark_rows(got) == spark_rows(want)
 
 
@@ -49,6 +50,47 @@ def test_sales_tables_and_index(spark, tmp_path):
     assert index == {r.transaction_id: r.product_quantity for r in current.collect()}
 
 
+def test_corrections_leave_their_old_totals(spark, tmp_path):
+    """A correction that moves a sale to another day, category and currency; made up for the test."""
+    first = {"transactionId": "a", "productId": "p", "productName": "n", "productCategory": "books", "productPrice": 2.5,
+             "productQuantity": 2, "productBrand": "b", "currency": "USD", "customerId": "c",
+             "transactionDate": "2026-03-02T10:00:00", "paymentMethod": "card", "totalAmount": 5.0}
+    moved = first | {"productCategory": "toys", "currency": "GBP", "transactionDate": "2026-04-02T10:00:00"}
+    inbox, out, ck = (str(tmp_path / name) for name in ("inbox", "out", "ck"))
+    for offset, message in enumerate((first, moved)):
+        rows = spark.createDataFrame([(0, offset, json.dumps(message))], "partition int, offset long, value string")
+        rows = rows.selectExpr("*", f"timestamp_seconds(1772445600 + {offset}) AS timestamp", "'shop' AS topic", "'a' AS key")
+        rows.write.mode("append").parquet(inbox)
+        sales.start_sales_stream_from_files(spark, inbox, out, ck).awaitTermination()
+    tables = {name: [tuple(map(str, row)) for row in table.collect()] for name, table in sales.sales_tables(spark, out).items()}
+    assert tables == {"sales_per_category": [("2026-04-02", "toys", "GBP", "5.00")], "sales_per_day": [("2026-04-02", "GBP", "5.00", "1")],
+                      "sales_per_month": [("2026", "4", "GBP", "5.00", "1")]}
+
+
+def test_price_report(spark, tmp_path):
+    trades = read_table(spark, tables_dir("odd"), "trades")
+    inbox, out, ck = (str(tmp_path / name) for name in ("inbox", "out", "ck"))
+    for piece in newest_first(trades, ["date", "time"]):
+        piece.write.mode("append").parquet(inbox)
+        market_stream.start_price_report(spark, inbox, out, ck).awaitTermination()
+        market_stream.start_trade_rejects(spark, inbox, f"{out}/rejects", f"{ck}-rejects").awaitTermination()
+    assert spark_rows(market_stream.read_price_report(spark, out)) == spark_rows(market.price_report(trades))
+    assert spark_rows(spark.read.parquet(f"{out}/rejects")) == spark_rows(market.clean_trades(trades)[1])
+
+
+def test_trip_stats_and_words(spark, tmp_path):
+    logged = read_table(spark, tables_dir("odd"), "trips")
+    docs = read_table(spark, tables_dir("odd"), "documents").where("text IS NOT NULL")
+    inbox, texts, stats, words, ck = (str(tmp_path / name) for name in ("trips", "texts", "stats", "words", "ck"))
+    for part, lines in zip(newest_first(logged, ["logged_at"], 2), newest_first(docs, ["doc_id"], 2)):
+        part.write.mode("append").parquet(inbox)
+        lines.select("text").write.mode("append").text(texts)
+        jobs.start_trip_stats(spark, inbox, stats, f"{ck}-trips").awaitTermination()
+        jobs.start_word_count(spark, texts, words, f"{ck}-words").awaitTermination()
+    assert_same(jobs.read_keyed_table(spark, stats, ["statistic", "name"]), duck(tables_dir("odd")), trips.TRIP_STATS_SQL)
+    assert spark_rows(jobs.read_keyed_table(spark, words, ["word"])) == spark_rows(text.word_count(docs))
+
+
 def test_wiki_counts(spark, tmp_path):
     feed = read_table(spark, tables_dir("odd"), "wiki_feed")
     inbox, table, ck = (str(tmp_path / name) for name in ("inbox", "table", "ck"))

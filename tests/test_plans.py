@@ -36,8 +36,8 @@ def test_plan_stays_in_the_jvm(spark, name, job):
 
 def test_scan_prunes_columns_and_pushes_filters(spark):
     plan = plan_text(cards.watchlist_alerts_job(spark, tables_dir("sf0.001")))
-    schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
-    assert any("city" not in s and "ts:" not in s for s in schemas), schemas
+    schemas = re.findall(r"ReadSchema: struct<([^\n]*)>", plan)
+    assert schemas and all("city" not in s and ",ts:" not in s for s in schemas), schemas
     plan = plan_text(sales.enrich_order_items_job(spark, tables_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(product_id)]" in plan
     products = [s for s in re.findall(r"ReadSchema: (struct<[^\n]*>)", plan) if "category" in s]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.functions.columns import parse_delimited
-from rivulet.plans import cards
+from rivulet.plans import cards, records
 from rivulet.sources import topics
 
 
@@ -107,3 +107,30 @@ def test_read_files_values_and_sequence_files(spark, tmp_path):
     spark.createDataFrame([(1, "x")], "n int, s string").write.json(str(tmp_path / "json"))
     got = files.read_files(spark, str(tmp_path / "json"), "json", T.StructType([T.StructField("n", T.LongType())]))
     assert [tuple(r) for r in got.collect()] == [(1,)]
+
+
+def test_database_statements():
+    schema = T.StructType().add("day", "date").add("currency", "string").add("total", "decimal(18,2)")
+    keys = ["day", "currency"]
+    assert topics.create_table_statement("sales", schema, keys) == (
+        "CREATE TABLE IF NOT EXISTS sales (day DATE, currency VARCHAR(255), total DECIMAL(18,2), PRIMARY KEY (day, currency))")
+    assert topics.upsert_statement("sales", "new", keys, ["total"]) == (
+        "INSERT INTO sales (day, currency, total) SELECT day, currency, total FROM new "
+        "ON CONFLICT (day, currency) DO UPDATE SET total = EXCLUDED.total")
+
+
+def test_index_is_created_once():
+    assert topics.create_index_request("wiki", []) == ("PUT", "/wiki")
+    assert topics.create_index_request("wiki", ["wiki"]) is None
+
+
+def test_device_record_forms(spark):
+    """The reading is made up for the test."""
+    reading = ("freezer", 3, "17", "Frostline", "F-2", 4)
+    readings = spark.createDataFrame([reading], "category string, homeId int, deviceId string, brand string, model string, level int")
+    texts = {"brace": "{category:freezer,homeId: 3,deviceId: 17,brand: Frostline,model: F-2,level: 4}",
+             "pipe": "category:freezer|homeId: 3|deviceId: 17|brand: Frostline|model: F-2|level: 4"}
+    for style, value in texts.items():
+        shaped = records.format_device_records(readings, style)
+        assert shaped.first().value == value
+        assert tuple(records.parse_device_records(shaped, style).first())[2:] == reading

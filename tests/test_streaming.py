@@ -78,8 +78,9 @@ def test_sales_stream_equals_batch(spark, tmp_path):
     assert spark_rows(got_q) == spark_rows(quarantine.select("partition", "offset"))
     lines = spark.read.text(str(tmp_path / "out" / "index")).count()
     assert lines > 0
-    tables = sales.refresh_sales_tables(spark, out)
+    tables = sales.sales_tables(spark, out)
     assert spark_rows(tables["sales_per_day"]) == spark_rows(shop.sales_per_day(feed))
+    assert spark_rows(tables["sales_per_month"]) == spark_rows(shop.sales_per_month(feed))
     assert spark_rows(tables["sales_per_category"]) == spark_rows(shop.sales_per_category(feed))
 
 

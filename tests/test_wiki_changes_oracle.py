@@ -19,6 +19,8 @@ CASES = [
     (c.stamp_updates_job, c.STAMP_UPDATES_SQL),
     (lambda s, d: c.column_changes_job(s, d).drop("change_info"), c.COLUMN_CHANGES_COLUMNS_SQL),
     (c.union_evolved_job, c.UNION_EVOLVED_SQL),
+    (c.payment_history_job, c.PAYMENT_HISTORY_SQL),
+    (w.wiki_no_meta_report_job, w.WIKI_NO_META_REPORT_SQL),
 ]
 
 
