@@ -45,9 +45,24 @@ def _lengthen_prefixes(finished: list[int], first: int, members: list[int], plac
         smaller[i] = before
         if before >= 0:
             times[before] = times.get(before, 0) + 1
+    if len(finished) == 1:  # at most one suffix to move, to the end of its group
+        for i in times:
+            old = group[i]
+            last = old + size[old] - 1
+            if last > old:
+                other, at = members[last], place[i]
+                members[last], members[at] = i, other
+                place[i], place[other] = last, at
+                size[old] -= 1
+                size[last] = 1
+                group[i] = last
+        return
     by_count: dict[int, list[int]] = {}
-    for i, count in times.items():
-        by_count.setdefault(count, []).append(i)
+    if len(times) == len(finished):  # each follows once
+        by_count[1] = list(times)
+    else:
+        for i, count in times.items():
+            by_count.setdefault(count, []).append(i)
     # Prefixes that the group's string follows more often are larger: they leave first, to the far end.
     for count in sorted(by_count, reverse=True):
         moved: dict[int, int] = {}
@@ -75,14 +90,18 @@ def _ordered(n: int, group: list[int], smaller: list[int]) -> np.ndarray:
     order = [0] * n
     free = list(range(n))
     placed = bytearray(n)
-    suffix = n
+    suffix, least = n, 0
     for at in range(-1, n):
         if at >= 0:
             suffix = order[at]
+            least = group[suffix]
         i = suffix - 1
-        while i >= 0 and not placed[i] and (suffix == n or group[i] >= group[suffix]):
-            order[free[group[i]]] = i
-            free[group[i]] += 1
+        while i >= 0 and not placed[i]:
+            own = group[i]
+            if own < least:
+                break
+            order[free[own]] = i
+            free[own] += 1
             placed[i] = 1
             i = smaller[i]
     return np.array(order, np.int64)

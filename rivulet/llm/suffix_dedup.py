@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -22,11 +23,12 @@ from rivulet.llm.suffix_array import suffix_array
 #: Length in bytes from which a repeated string is removed.
 WINDOW = 100
 GRAM = 40
-#: Texts of several keys are sorted together up to this many bytes.
-SORTED_BYTES = 200_000
+#: Texts of several keys are sorted together up to about this many bytes, which fit the processor's cache.
+SORTED_BYTES = 8_000
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 RUNS = "id long, print long, key long, start long, windows long, twice long"
+REPEAT_FIELDS = ["id", "print", "start", "windows"]
 RUN_FIELDS = ["id", "print", "key", "start", "windows", "twice"]
 
 
@@ -108,7 +110,17 @@ def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         copies = []
-        for row in zip(*(column.to_pylist() for column in batch.columns)):
+        places = [batch.column(c).to_numpy() for c in range(4)]
+        given = np.r_[False, np.logical_and.reduce([c[1:] == c[:-1] for c in places])]
+        # Equal texts have equal keys, so the first of them in the batch stands for all.
+        codes = batch.column(4).dictionary_encode().indices.to_numpy()
+        first = np.zeros(len(codes), bool)
+        first[np.unique(codes, return_index=True)[1]] = True
+        again = ~first & ~given
+        windows = pc.binary_length(batch.column(4)).to_numpy().astype(np.int64) - WINDOW + 1
+        yield pa.RecordBatch.from_arrays([pa.array(c[again]) for c in (*places[:2], places[3], windows)], names=REPEAT_FIELDS)
+        last_place = tuple(int(c[-1]) for c in places) if len(codes) else place
+        for row in zip(*(column.to_pylist() for column in batch.filter(pa.array(first)).columns)):
             if row[2] != key:
                 if len(own) > 1 or any(r[5] for r in own):
                     pending += own
@@ -121,12 +133,12 @@ def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = row[4]
             if row[:4] == place:  # the same document, given twice
                 continue
-            place = row[:4]
             if text in seen:
                 copies.append((row[0], row[1], row[3], len(text) - WINDOW + 1))
             else:
                 seen.add(text)
                 own.append(row)
+        place = last_place
         yield run_batch(copies)
     pending += own
     yield sorted_runs()
@@ -134,7 +146,7 @@ def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def run_batch(rows: list[tuple]) -> pa.RecordBatch:
     columns = zip(*rows) if rows else ([], [], [], [])
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["id", "print", "start", "windows"])
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=REPEAT_FIELDS)
 
 
 def keep_rest(text: bytes, runs: list[tuple[int, int]]) -> tuple[bytes, int, int]:
