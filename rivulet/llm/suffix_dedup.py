@@ -62,7 +62,7 @@ def window_runs(text: bytes) -> tuple[np.ndarray, ...]:
     # A gram is the smallest of some window if it equals the largest minimum around it.
     edge = np.zeros(span - 1, np.uint64)
     smallest = np.flatnonzero(hashes == slide(np.concatenate([edge, lowest, edge]), span, np.maximum))
-    twins = np.flatnonzero((hashes[smallest[1:]] == hashes[smallest[:-1]]) & (np.diff(smallest) < span))
+    twins = np.flatnonzero((hashes[smallest[1:]] == hashes[smallest[:-1]]) & (np.diff(smallest) <= span))
     first = np.searchsorted(starts, np.maximum(smallest[twins] - span + 1, 0), side="right") - 1
     last = np.searchsorted(starts, smallest[twins + 1], side="right") - 1
     marks = np.bincount(first, minlength=len(starts) + 1) - np.bincount(last + 1, minlength=len(starts) + 1)

@@ -45,6 +45,15 @@ def test_removal_equals_brute_force(spark):
         assert rows[i] == wanted, i
 
 
+def test_lines_repeated_at_any_distance(spark):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefghij", k=size - 1)) + "\n" for size in (*range(58, 65), 100)]
+    texts = [line * 6 for line in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(docs).collect()}
+    assert [rows[i] for i in range(len(texts))] == brute([t.encode() for t in texts])
+
+
 def test_missing_and_repeated_ids_and_empty_tables(spark):
     text = "".join(random.Random(3).choices("abcdef ", k=200))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, None)], "doc_id long, text string")
