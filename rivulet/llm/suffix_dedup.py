@@ -3,12 +3,15 @@
 Every window of the minimum length is filed under the smallest hash of the short
 grams in it, so equal windows share a key wherever they stand. Only text whose key
 occurs more than once is gathered. The texts of a key are sorted with one suffix
-array, in which equal windows lie side by side; all but the first are removed.
+array, in which equal windows lie side by side; all but the first are removed. Keys
+with too much text for that, as of a line that many documents hold, are dealt out
+by whole texts, and their windows are compared by digest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +28,15 @@ WINDOW = 100
 GRAM = 40
 #: Texts of several keys are sorted together up to about this many bytes, which fit the processor's cache.
 SORTED_BYTES = 8_000
+#: Keys with more bytes of text than this are crowded: their texts don't meet in one task.
+CROWDED_BYTES = 200_000
+#: Windows of crowded keys that are handed on at a time.
+WINDOWS_AT_ONCE = 50_000
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 RUNS = "id long, print long, key long, start long, windows long, twice long"
-REPEAT_FIELDS = ["id", "print", "start", "windows"]
+REPEATS = "id long, print long, start long, windows long, digest binary"
+REPEAT_FIELDS = ["id", "print", "start", "windows", "digest"]
 RUN_FIELDS = ["id", "print", "key", "start", "windows", "twice"]
 
 
@@ -94,7 +102,9 @@ def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of repeated windows among texts that come in order of key, id, print and start.
 
     Equal texts of a key repeat as a whole. What is left of a key is sorted if it has
-    several texts or one that may repeat itself.
+    several texts or one that may repeat itself. Texts of crowded keys count as
+    repeated throughout, and each of their windows follows with its digest: the first
+    window of a digest is to be taken back.
     """
     pending: list[tuple] = []
     own: list[tuple] = []
@@ -105,11 +115,11 @@ def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, starts in repeated_windows([row[4] for row in pending]) if pending else ():
             cuts = np.flatnonzero(np.r_[True, np.diff(starts) != 1])
             id_, print_, _, start, *_ = pending[text]
-            found += [(id_, print_, start + int(starts[a]), int(b - a)) for a, b in zip(cuts, [*cuts[1:], len(starts)])]
+            found += [(id_, print_, start + int(starts[a]), int(b - a), None) for a, b in zip(cuts, [*cuts[1:], len(starts)])]
         return run_batch(found)
 
     for batch in batches:
-        copies = []
+        copies, crowded = [], []
         places = [batch.column(c).to_numpy() for c in range(4)]
         given = np.r_[False, np.logical_and.reduce([c[1:] == c[:-1] for c in places])]
         # Equal texts have equal keys, so the first of them in the batch stands for all.
@@ -118,7 +128,8 @@ def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first[np.unique(codes, return_index=True)[1]] = True
         again = ~first & ~given
         windows = pc.binary_length(batch.column(4)).to_numpy().astype(np.int64) - WINDOW + 1
-        yield pa.RecordBatch.from_arrays([pa.array(c[again]) for c in (*places[:2], places[3], windows)], names=REPEAT_FIELDS)
+        whole = [pa.array(c[again]) for c in (*places[:2], places[3], windows)]
+        yield pa.RecordBatch.from_arrays([*whole, pa.nulls(len(whole[0]), pa.binary())], names=REPEAT_FIELDS)
         last_place = tuple(int(c[-1]) for c in places) if len(codes) else place
         for row in zip(*(column.to_pylist() for column in batch.filter(pa.array(first)).columns)):
             if row[2] != key:
@@ -134,42 +145,57 @@ def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if row[:4] == place:  # the same document, given twice
                 continue
             if text in seen:
-                copies.append((row[0], row[1], row[3], len(text) - WINDOW + 1))
+                copies.append((row[0], row[1], row[3], len(text) - WINDOW + 1, None))
             else:
                 seen.add(text)
-                own.append(row)
+                (crowded if row[6] else own).append(row)
         place = last_place
         yield run_batch(copies)
+        yield from digested_windows(crowded)
     pending += own
     yield sorted_runs()
 
 
 def run_batch(rows: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else ([], [], [], [])
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=REPEAT_FIELDS)
+    *places, digests = zip(*rows) if rows else ([], [], [], [], [])
+    return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in places), pa.array(digests, pa.binary())], names=REPEAT_FIELDS)
 
 
-def keep_rest(text: bytes, runs: list[tuple[int, int]]) -> tuple[bytes, int, int]:
-    """The bytes that no run of windows covers, with the number of removed bytes and spans."""
-    edges = np.zeros(len(text) + 1, np.int64)
-    for start, windows in runs:
-        edges[start] += 1
-        edges[start + windows + WINDOW - 1] -= 1
-    gone = np.cumsum(edges[:-1]) > 0
+def digested_windows(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+    """Each text as one run, and every window of it with its digest."""
+    found = []
+    for id_, print_, _, start, text, *_ in rows:
+        windows = len(text) - WINDOW + 1
+        found.append((id_, print_, start, windows, None))
+        for at in range(windows):
+            found.append((id_, print_, start + at, 1, blake2b(text[at : at + WINDOW], digest_size=16).digest()))
+            if len(found) >= WINDOWS_AT_ONCE:
+                yield run_batch(found)
+                found = []
+    yield run_batch(found)
+
+
+def keep_rest(text: bytes, runs: list[tuple[int, int, bool]]) -> tuple[bytes, int, int]:
+    """The bytes that no repeated window covers, with the number of removed bytes and spans.
+
+    A run is given by its start, its number of windows and whether these are the first
+    of their kind, which stay even if another run counts them as repeated.
+    """
+    repeated = np.zeros(len(text), bool)
+    for start, windows, first in sorted(runs, key=lambda run: run[2]):
+        repeated[start : start + windows] = not first
+    count = np.r_[np.zeros(WINDOW, np.int64), np.cumsum(repeated)]
+    gone = count[WINDOW:] > count[:-WINDOW]
     spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), int(gone.sum()), spans
 
 
-def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """Id, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes of each document.
+def shared_parts(named: DataFrame) -> DataFrame:
+    """The parts of the texts that may repeat, each with the key under which it meets its like.
 
-    A byte is removed if a string of 100 bytes covers it that also starts earlier: in
-    a document with a smaller id, or before it in the same one. Null texts are empty.
-    Rows without an id come first; rows equal in id and text are one document and get
-    equal results.
+    Takes ``id``, ``print`` and ``text`` as bytes. The parts of a crowded key get one
+    key for each different text.
     """
-    named = docs.select(F.col(id_column), F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63))).alias("id"), F.encode(F.coalesce(text, F.lit("")), "UTF-8").alias("text"))
-    named = named.withColumn("print", F.xxhash64("text"))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,17 +206,37 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=RUN_FIELDS)
 
     filed = named.select("id", "text", "print").mapInArrow(runs, RUNS)
-    shared = filed.withColumn("times", F.count("*").over(Window.partitionBy("key"))).where("times > 1 OR twice = 1")
-    wanted = shared.groupBy("id", "print").agg(F.collect_set(F.struct("key", "start", "windows", "twice")).alias("runs"))
+    same = Window.partitionBy("key")
+    counted = filed.withColumns({"times": F.count("*").over(same), "crowded": F.sum(F.col("windows") + WINDOW - 1).over(same) > CROWDED_BYTES})
+    shared = counted.where("times > 1 OR twice = 1")
+    wanted = shared.groupBy("id", "print").agg(F.collect_set(F.struct("key", "start", "windows", "twice", "crowded")).alias("runs"))
     parts = named.select("id", "print", "text").join(wanted, ["id", "print"]).select("id", "print", "text", F.explode("runs").alias("r"))
-    parts = parts.select("id", "print", F.col("r.key").alias("key"), F.col("r.start").alias("start"), F.substring("text", F.col("r.start").cast("int") + 1, (F.col("r.windows") + WINDOW - 1).cast("int")).alias("part"), F.col("r.twice").alias("twice"))
-    ordered = parts.repartition("key").sortWithinPartitions("key", "id", "print", "start")
-    repeats = ordered.mapInArrow(find_repeats, "id long, print long, start long, windows long")
-    gone = repeats.groupBy("id", "print").agg(F.collect_list(F.struct("start", "windows")).alias("gone"))
+    parts = parts.select("id", "print", "r.*", F.substring("text", F.col("r.start").cast("int") + 1, (F.col("r.windows") + WINDOW - 1).cast("int")).alias("part"))
+    key = F.when(F.col("crowded"), F.xxhash64("part")).otherwise(F.col("key"))
+    return parts.select("id", "print", key.alias("key"), "start", "part", "twice", "crowded")
+
+
+def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """Id, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes of each document.
+
+    A byte is removed if a string of 100 bytes covers it that also starts earlier: in
+    a document with a smaller id, or before it in the same one. Null texts are empty.
+    Rows without an id come first; rows equal in id and text are one document and get
+    equal results.
+    """
+    named = docs.select(F.col(id_column), F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63))).alias("id"), F.encode(F.coalesce(text, F.lit("")), "UTF-8").alias("text"))
+    named = named.withColumn("print", F.xxhash64("text"))
+    ordered = shared_parts(named).repartition("key").sortWithinPartitions("key", "id", "print", "start")
+    repeats = ordered.mapInArrow(find_repeats, REPEATS)
+    # Runs without a digest stand for themselves; of the windows with equal digests the first is kept.
+    place = F.struct("id", "print", "start", "windows")
+    found = repeats.groupBy("digest", F.when(F.col("digest").isNull(), place).alias("run")).agg(F.min(place).alias("place"))
+    found = found.select("place.*", F.col("digest").isNotNull().alias("first"))
+    gone = found.groupBy("id", "print").agg(F.collect_list(F.struct("start", "windows", "first")).alias("gone"))
 
     @F.arrow_udf("kept binary, n_removed long, n_spans long")
     def rest(texts: pa.Array, gone: pa.Array) -> pa.Array:
-        found = [keep_rest(t, [(r["start"], r["windows"]) for r in g or []]) for t, g in zip(texts.to_pylist(), gone.to_pylist())]
+        found = [keep_rest(t, [(r["start"], r["windows"], r["first"]) for r in g or []]) for t, g in zip(texts.to_pylist(), gone.to_pylist())]
         kept, removed, spans = zip(*found) if found else ([], [], [])
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], names=["kept", "n_removed", "n_spans"])
 

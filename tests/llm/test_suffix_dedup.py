@@ -1,7 +1,9 @@
 import random
 
+from pyspark.sql import functions as F
+
 from rivulet.llm.suffix_array import suffix_array
-from rivulet.llm.suffix_dedup import WINDOW, without_repeats
+from rivulet.llm.suffix_dedup import CROWDED_BYTES, WINDOW, shared_parts, without_repeats
 
 
 def test_suffix_order():
@@ -54,6 +56,19 @@ def test_lines_repeated_at_any_distance(spark):
     assert [rows[i] for i in range(len(texts))] == brute([t.encode() for t in texts])
 
 
+def test_a_line_in_many_different_texts(spark):
+    rng = random.Random(5)
+    line = "".join(rng.choices("abcdefghij", k=70))
+    around = ["".join(rng.choices("klmnopqrst", k=80)) for _ in range(2500)]
+    texts = [a + line + b for a, b in zip(around, around[1:] + around[:1])] + [around[7] + line + around[9]] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    named = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("print"), F.encode("text", "UTF-8").alias("text"))
+    different = shared_parts(named).select("key", "part").distinct()
+    assert different.groupBy("key").agg(F.sum(F.length("part")).alias("size")).agg(F.max("size")).first()[0] <= CROWDED_BYTES
+    rows = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(docs).collect()}
+    assert [rows[i] for i in range(len(texts))] == brute([t.encode() for t in texts])
+
+
 def test_missing_and_repeated_ids_and_empty_tables(spark):
     text = "".join(random.Random(3).choices("abcdef ", k=200))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, None)], "doc_id long, text string")
