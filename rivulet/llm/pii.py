@@ -142,8 +142,8 @@ def with_pseudonyms(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 
     found = F.transform(F.regexp_extract_all(source, F.lit(ANY), F.lit(0)), told)
     none = F.struct(source.alias(text), F.lit(0).cast("long").alias("n_replaced"))
-    # Few texts hold a digit pair or an @ at all; the long pattern runs over those alone.
-    replaced = F.when(source.rlike("[0-9]{2}|@|[0-9A-Fa-f]{32}"), F.transform(F.array(found), rebuilt)[0]).otherwise(none)
+    # Few texts hold a digit pair, an @ or an address of single digits; the long pattern runs over those alone.
+    replaced = F.when(source.rlike(r"[0-9]{2}|@|[0-9A-Fa-f]{32}|[0-9]\.[0-9]\.[0-9]\.[0-9]"), F.transform(F.array(found), rebuilt)[0]).otherwise(none)
     return with_fields(docs, replaced, [text, "n_replaced"])
 
 

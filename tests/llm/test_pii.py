@@ -43,6 +43,11 @@ def test_formats_stay_and_values_change(spark):
     assert pseudonyms(spark, TEXTS[:1], "other key") != got[:1]
 
 
+def test_values_without_digit_pairs(spark):
+    short, long = pseudonyms(spark, ["resolver is 8.8.8.8 here", "resolver is 8.8.8.8 here, port 53"])
+    assert short[1] == long[1] == 1 and "8.8.8.8" not in short[0] and long[0] == short[0] + ", port 53"
+
+
 def test_permutations_are_one_to_one(spark):
     numbers = spark.range(189 * 773).select(permute_number(F.col("id"), (189, 773), "k", "date").alias("n"))
     assert numbers.agg(F.countDistinct("n"), F.min("n"), F.max("n")).first()[:] == (146097, 0, 146096)
