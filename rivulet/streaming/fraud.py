@@ -16,7 +16,9 @@ any point resumes without losing or repeating alerts.
   watermark passes the window's end.
 
 Repeated deliveries of a line carry the same arrival time, so duplicates are
-remembered only within the watermark delay.
+remembered only within the watermark delay. The last two rules therefore read the
+transactions from ``<out>/checked``, where those that come behind the watermark are marked
+as late and give no alert of these rules.
 """
 
 from __future__ import annotations
@@ -28,11 +30,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from rivulet.schemas import CARD_TXNS
+from rivulet.streaming.jobs import with_lateness
 
 ALERT_FIELDS = ["rule", "line_no", "customer_id", "txn_id", "received_at", "window_start", "txn_count", "change_count"]
 
+CHECKED = StructType([*CARD_TXNS.fields, StructField("late", BooleanType())])
+
 _CITY_OUT = ("line_no long, customer_id string, window_start timestamp, city string, change_count long, "
              "txn_id string, received_at timestamp")
 _CITY_STATE = "last_city string, changes long"
@@ -98,9 +104,11 @@ def _typed(df: DataFrame, rule: str) -> DataFrame:
 
 
 def fraud_alert_streams(txns: DataFrame, watched: DataFrame, lost: DataFrame,
-                        delay: str = "10 seconds") -> dict[str, DataFrame]:
-    """The four rules over a streaming frame of card transactions."""
-    rows = txns.withWatermark("received_at", delay).dropDuplicates(["line_no", "received_at"])
+                        delay: str = "10 seconds", on_time: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The four rules over a streaming frame of card transactions.
+
+    Velocity and city changes read ``on_time`` if given; they drop rows behind the watermark."""
+    rows = (txns if on_time is None else on_time).withWatermark("received_at", delay).dropDuplicates(["line_no", "received_at"])
     listed = watched.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     cards = lost.select("card_id").where(F.col("card_id").isNotNull()).distinct()
     # The list rules need no order: a transaction gives its alert however late it arrives.
@@ -138,7 +146,8 @@ def start_fraud_alerts(
     ``watched`` and ``lost`` are read (and cached) before any query starts. With
     ``refresh_lists`` they are not cached, so every micro-batch joins the lists
     as they are when it runs and later additions take effect.
-    Without ``interval`` the queries read what is there and stop."""
+    Without ``interval`` the queries read what is there and stop. One more query
+    tells late transactions apart; :func:`read_late_transactions` gives them."""
     watched = watched.select("customer_id")
     lost = lost.select("card_id")
     if not refresh_lists:
@@ -149,8 +158,17 @@ def start_fraud_alerts(
     reader = spark.readStream.schema(CARD_TXNS).format("parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    streams = fraud_alert_streams(reader.load(inbox), watched, lost, delay)
-    queries = []
+    checked = f"{out_dir.rstrip('/')}/checked"
+    writer = with_lateness(reader.load(inbox), "received_at", delay).writeStream.format("parquet").option(
+        "checkpointLocation", f"{checkpoint_root.rstrip('/')}/checked")
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    split = writer.start(checked)
+    if not interval:
+        split.awaitTermination()
+    # Without a limit on files, each micro-batch reads whole micro-batches of the split.
+    told = spark.readStream.schema(CHECKED).parquet(checked)
+    streams = fraud_alert_streams(reader.load(inbox), watched, lost, delay, told.where("NOT late").drop("late"))
+    queries = [split]
     for rule, alerts in streams.items():
         writer = (
             alert_lines(alerts).writeStream.format("text").outputMode("append")
@@ -159,3 +177,8 @@ def start_fraud_alerts(
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         queries.append(writer.start(f"{out_dir.rstrip('/')}/{rule}"))
     return queries
+
+
+def read_late_transactions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The transactions that came too late for the velocity and city-change rules."""
+    return spark.read.schema(CHECKED).parquet(f"{out_dir.rstrip('/')}/checked").where("late").drop("late")

@@ -9,11 +9,15 @@ everything present and stop, which is how scheduled incremental jobs run.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rivulet.plans.trips import trip_stats
 from rivulet.schemas import TRIPS
@@ -150,3 +154,30 @@ def start_trip_stats(spark: SparkSession, inbox: str, table_root: str, checkpoin
                      interval: str | None = None) -> StreamingQuery:
     """Keep the trip statistics current as trip files land in ``inbox``."""
     return start_keyed_totals(trip_stats(spark.readStream.schema(TRIPS).parquet(inbox)), table_root, checkpoint, interval)
+
+
+def _told_late(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    watermark = state.getCurrentWatermarkMs() * 1000
+    for rows in batches:
+        at = pd.to_numeric(rows["at"])
+        yield rows[["row"]].assign(late=at.notna() & (at <= watermark))
+
+
+def with_lateness(rows: DataFrame, time: str, delay: str) -> DataFrame:
+    """A stream's rows with ``late``: whether the watermark of
+    their micro-batch had reached their time.
+
+    Stateful queries with the same delay that read the rows not late, whole
+    micro-batches at a time, drop none of them."""
+    # Numbers and times travel as text, which keeps nulls and large values exact.
+    moments = {f.name for f in rows.schema if isinstance(f.dataType, T.TimestampType)}
+    texts = [(F.unix_micros(c) if c in moments else F.col(c)).cast("string").alias(c) for c in rows.columns]
+    packed = rows.withWatermark(time, delay).select(
+        time, F.unix_micros(time).cast("string").alias("at"), F.to_json(F.struct(*texts)).alias("row"))
+    told = packed.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(64))).groupBy("part").applyInPandasWithState(
+        _told_late, "row string, late boolean", "unused int", "append", GroupStateTimeout.NoTimeout)
+    read = F.from_json("row", T.StructType([T.StructField(c, T.StringType()) for c in rows.columns]))
+    told = told.select(read.alias("row"), "late")
+    return told.select(*[
+        (F.timestamp_micros(F.col("row")[f.name].cast("long")) if f.name in moments else F.col("row")[f.name].cast(f.dataType)).alias(f.name)
+        for f in rows.schema], "late")

@@ -113,6 +113,24 @@ def test_list_alerts(spark, tmp_path):
     assert got.count() > 0 and spark_rows(got) == spark_rows(want.select(*fraud.ALERT_FIELDS))
 
 
+def test_late_transactions_are_set_aside(spark, tmp_path):
+    """The last transaction is made up for the test; it closes every window."""
+    txns, watched, lost = (read_table(spark, tables_dir("odd"), t) for t in ("card_txns", "watched_customers", "lost_cards"))
+    closer = spark.createDataFrame([("zz", -1)], "customer_id string, line_no long").withColumn("received_at", F.lit("2099-01-01").cast("timestamp"))
+    inbox, out, ck = (str(tmp_path / name) for name in ("inbox", "out", "ck"))
+    oldest, middle, newest = reversed(newest_first(txns, ["received_at", "line_no"]))
+    for piece in (oldest, newest, middle, txns.limit(0).unionByName(closer, allowMissingColumns=True)):
+        piece.write.mode("append").parquet(inbox)
+        for query in fraud.start_fraud_alerts(spark, inbox, watched, lost, out, ck):
+            query.awaitTermination()
+    late = fraud.read_late_transactions(spark, out)
+    on_time = txns.exceptAll(late)
+    assert late.count() > 0 and late.exceptAll(txns).count() == 0
+    got = fraud.parse_alert_lines(spark.read.text([f"{out}/velocity", f"{out}/city_change"]))
+    want = cards.fraud_alerts(on_time, watched, lost).where("rule IN ('velocity', 'city_change')")
+    assert got.count() > 0 and spark_rows(got) == spark_rows(want.select(*fraud.ALERT_FIELDS))
+
+
 def test_values_out_of_range_are_set_aside(spark):
     """The two changed messages are made up for the test."""
     feed = read_table(spark, tables_dir("odd"), "shop_feed").dropDuplicates(["partition", "offset"])
