@@ -18,9 +18,9 @@ from rivulet.llm.common import documents_table, fresh_name
 BUCKET_RECORDS = 2_000
 
 
-def scatter(records: DataFrame, id_column: str, buckets: int, seed: int, name: str) -> DataFrame:
-    """Give each record a bucket that its id and the seed decide."""
-    return records.withColumn(name, F.pmod(F.xxhash64(F.lit(seed), F.col(id_column)), F.lit(buckets)).cast("int"))
+def scatter(records: DataFrame, buckets: int, seed: int, name: str) -> DataFrame:
+    """Give each record a bucket that its columns and the seed decide."""
+    return records.withColumn(name, F.pmod(F.xxhash64(F.lit(seed), *records.columns), F.lit(buckets)).cast("int"))
 
 
 def with_shards(records: DataFrame, shards: int, seed: int = 0, id_column: str = "doc_id", bucket_records: int = BUCKET_RECORDS) -> DataFrame:
@@ -28,13 +28,12 @@ def with_shards(records: DataFrame, shards: int, seed: int = 0, id_column: str =
 
     Adds ``shard``, from 0, and ``slot``, the record's place in its shard, without
     gaps from 0. The same records, seed, shards and shuffle partitions give the same order.
-    Records with equal or null ids share a bucket; records that are equal in every
-    column may swap places. Input columns named ``shard`` or ``slot`` give way.
+    Records that are equal in every column share a bucket and may swap places. Input columns named ``shard`` or ``slot`` give way.
     """
     records = records.drop("shard", "slot")
     buckets = max(1, -(-records.count() // bucket_records))
     bucket, place = fresh_name(records, "bucket"), fresh_name(records, "place")
-    sizes = scatter(records.select(id_column), id_column, buckets, seed, bucket).groupBy(bucket).agg(F.count("*").cast("int").alias("size"))
+    sizes = scatter(records, buckets, seed, bucket).groupBy(bucket).agg(F.count("*").cast("int").alias("size"))
     before = Window.orderBy(F.col(bucket)).rowsBetween(Window.unboundedPreceding, -1)
     orders = (
         sizes.withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0)))
@@ -44,7 +43,7 @@ def with_shards(records: DataFrame, shards: int, seed: int = 0, id_column: str =
     )
     orders = orders.select(bucket, F.struct("start", "order").alias(f"{place}_of"))
     within = Window.partitionBy(bucket).orderBy(id_column, F.xxhash64(*records.columns))
-    placed = scatter(records, id_column, buckets, seed, bucket).withColumn(place, F.row_number().over(within) - 1).join(orders, bucket)
+    placed = scatter(records, buckets, seed, bucket).withColumn(place, F.row_number().over(within) - 1).join(orders, bucket)
     position = F.col(f"{place}_of")["start"] + F.get(F.col(f"{place}_of")["order"], F.col(place))
     dealt = placed.withColumn(place, position).drop(bucket, f"{place}_of")
     return dealt.withColumns({"shard": (F.col(place) % shards).cast("int"), "slot": F.floor(F.col(place) / shards).cast("long")}).drop(place)

@@ -1,6 +1,6 @@
 from collections import Counter
 
-from rivulet.llm.sharding import with_shards, write_shards
+from rivulet.llm.sharding import scatter, with_shards, write_shards
 
 
 def check_deal(rows, n, shards):
@@ -39,6 +39,13 @@ def test_nulls_repeats_clashes_and_empty_tables(spark):
     assert with_shards(docs.limit(0), 3).count() == 0
 
 
+def test_records_without_ids_are_scattered(spark):
+    docs = spark.range(1000).selectExpr("cast(null as long) as doc_id", "string(id) as text")
+    sizes = Counter(r["bucket"] for r in scatter(docs, 10, 0, "bucket").collect())
+    assert len(sizes) == 10 and max(sizes.values()) < 200
+    check_deal(with_shards(docs, 7, bucket_records=100).collect(), 1000, 7)
+
+
 def test_written_shards_keep_the_order(spark, tmp_path):
     docs = spark.range(100).selectExpr("id as doc_id")
     write_shards(docs, str(tmp_path / "out"), 4)
