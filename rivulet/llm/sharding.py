@@ -8,11 +8,14 @@ record at most.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rivulet.llm.common import documents_table, fresh_name
+from rivulet.session import ensure_checkpoint_dir
 
 #: Records in a bucket on average; a bucket is sorted within one task.
 BUCKET_RECORDS = 2_000
@@ -56,8 +59,10 @@ def write_shards(records: DataFrame, folder: str, shards: int, seed: int = 0, id
 
 
 def document_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
-    """Shard and slot of every document, with the size and checksum of its text."""
-    docs = with_shards(documents_table(spark, tables_dir).select("doc_id", "text"), shards)
+    """Write the documents as shards, and read back each one's place, text size and checksum."""
+    folder = f"{ensure_checkpoint_dir(spark)}/shards-{uuid.uuid4().hex}"
+    write_shards(documents_table(spark, tables_dir).select("doc_id", "text"), folder, shards)
+    docs = spark.read.schema("doc_id long, text string, slot long, shard int").parquet(folder)
     text = F.coalesce("text", F.lit(""))
     return docs.select(
         "doc_id",

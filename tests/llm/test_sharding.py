@@ -1,6 +1,7 @@
+import zlib
 from collections import Counter
 
-from rivulet.llm.sharding import scatter, with_shards, write_shards
+from rivulet.llm.sharding import document_shards, scatter, with_shards, write_shards
 
 
 def check_deal(rows, n, shards):
@@ -53,3 +54,14 @@ def test_written_shards_keep_the_order(spark, tmp_path):
         files = list((tmp_path / "out" / f"shard={shard}").glob("*.parquet"))
         assert len(files) == 1
         assert [r.slot for r in spark.read.parquet(str(files[0])).collect()] == list(range(25))
+
+
+def test_document_places_come_from_written_shards(spark, tmp_path):
+    docs = spark.range(50).selectExpr("id as doc_id", "if(id = 3, null, repeat('é', int(id))) as text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    out = document_shards(spark, str(tmp_path), 4)
+    assert any("/shards-" in file for file in out.inputFiles())
+    rows = out.collect()
+    check_deal(rows, 50, 4)
+    texts = {i: ("" if i == 3 else "é" * i).encode() for i in range(50)}
+    assert {r.doc_id: (r.size, r.text_crc32) for r in rows} == {i: (len(t) + 8, zlib.crc32(t)) for i, t in texts.items()}
