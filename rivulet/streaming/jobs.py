@@ -163,9 +163,9 @@ def _told_late(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
         yield rows[["row"]].assign(late=at.notna() & (at <= watermark))
 
 
-def with_lateness(rows: DataFrame, time: str, delay: str) -> DataFrame:
+def with_lateness(rows: DataFrame, time: str, delay: str, closes: str | None = None) -> DataFrame:
     """A stream's rows with ``late``: whether the watermark of
-    their micro-batch had reached their time.
+    their micro-batch had reached their time, or the time in ``closes`` if given.
 
     Stateful queries with the same delay that read the rows not late, whole
     micro-batches at a time, drop none of them."""
@@ -173,7 +173,7 @@ def with_lateness(rows: DataFrame, time: str, delay: str) -> DataFrame:
     moments = {f.name for f in rows.schema if isinstance(f.dataType, T.TimestampType)}
     texts = [(F.unix_micros(c) if c in moments else F.col(c)).cast("string").alias(c) for c in rows.columns]
     packed = rows.withWatermark(time, delay).select(
-        time, F.unix_micros(time).cast("string").alias("at"), F.to_json(F.struct(*texts)).alias("row"))
+        time, F.unix_micros(closes or time).cast("string").alias("at"), F.to_json(F.struct(*texts)).alias("row"))
     told = packed.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(64))).groupBy("part").applyInPandasWithState(
         _told_late, "row string, late boolean", "unused int", "append", GroupStateTimeout.NoTimeout)
     read = F.from_json("row", T.StructType([T.StructField(c, T.StringType()) for c in rows.columns]))

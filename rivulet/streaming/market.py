@@ -3,7 +3,7 @@ and the minute price report with the change from each symbol's previous window.
 
 Tumbling and sliding windows are emitted once the watermark (the latest trade
 time seen minus the delay) passes their end; trades behind a closed window are
-dropped. The price report takes late trades as well. Sessions across all symbols use Spark's session windows, which need a
+dropped from the volumes and set aside by the large-move alerts. The price report takes late trades as well. Sessions across all symbols use Spark's session windows, which need a
 grouping key: all trades share one computed key, so the unkeyed session state
 lives in one task (a stream's sessions are bounded by its rate, not its
 history). The batch form in :mod:`rivulet.plans.market` splits sessions over
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.plans.market import clean_trades, window_summaries, with_changes
 from rivulet.schemas import TRADES
-from rivulet.streaming.jobs import EPOCH, read_keyed_table, write_keyed_batch
+from rivulet.streaming.jobs import EPOCH, read_keyed_table, with_lateness, write_keyed_batch
 
 
 def volume_stream(trades: DataFrame, size: str, slide: str | None = None, delay: str = "3500 milliseconds"
@@ -111,10 +111,22 @@ def start_large_move_alerts(spark: SparkSession, inbox: str, out_root: str, chec
                             size: str = "5 minutes", pct: float = 5.0, delay: str = "3500 milliseconds",
                             interval: str | None = None) -> StreamingQuery:
     """Large-move alerts as a stream: each 5-minute window is compared, once closed,
-    with the symbol's previous window with trades."""
+    with the symbol's previous window with trades.
+
+    Trades whose window had closed are set aside; :func:`read_late_trades` gives them.
+    With ``interval`` the query that tells them apart runs on beside the returned one,
+    among ``spark.streams.active``."""
     valid, _ = clean_trades(spark.readStream.schema(TRADES).parquet(inbox))
+    checked = with_lateness(valid.withColumn("closes_at", F.window("trade_ts", size).end), "trade_ts", delay, "closes_at")
+    folder = f"{out_root.rstrip('/')}/checked"
+    writer = checked.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint.rstrip('/')}-checked")
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    split = writer.start(folder)
+    if not interval:
+        split.awaitTermination()
+    on_time = spark.readStream.schema(checked.schema).parquet(folder).where("NOT late")
     windows = (
-        valid.withWatermark("trade_ts", delay)
+        on_time.withWatermark("trade_ts", delay)
         .groupBy("symbol", F.window("trade_ts", size).alias("w"))
         .agg(F.min(F.struct((-F.col("price")).alias("k"), F.col("trade_ts").alias("ts"))).alias("_top"))
         .select("symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -129,3 +141,8 @@ def start_large_move_alerts(spark: SparkSession, inbox: str, out_root: str, chec
 def read_large_move_alerts(spark: SparkSession, out_root: str) -> DataFrame:
     """Every alert raised so far."""
     return spark.read.parquet(f"{out_root.rstrip('/')}/alerts").drop("epoch")
+
+
+def read_late_trades(spark: SparkSession, out_root: str) -> DataFrame:
+    """The trades that came after their window had closed for the large-move alerts."""
+    return spark.read.parquet(f"{out_root.rstrip('/')}/checked").where("late").drop("late", "closes_at")

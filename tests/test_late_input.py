@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rivulet.plans import cards, changes, market, shop, text, trips, wiki
-from rivulet.schemas import CARD_TXNS
+from rivulet.schemas import CARD_TXNS, TRADES
 from rivulet.sources.files import declare_delimited_table
 from rivulet.sources.tables import read_table
 from rivulet.streaming import fraud, jobs, sales
@@ -131,6 +131,18 @@ def test_late_transactions_are_set_aside(spark, tmp_path):
     assert got.count() > 0 and spark_rows(got) == spark_rows(want.select(*fraud.ALERT_FIELDS))
 
 
+def test_late_trades_are_set_aside(spark, tmp_path):
+    """The trades are made up for the test."""
+    inbox, out, ck = (str(tmp_path / name) for name in ("inbox", "out", "ck"))
+    pieces = [[("10:01:00", 100.0)], [("10:11:00", 110.0)], [("10:02:00", 500.0), ("10:12:00", 120.0)], [("11:00:00", 120.0)]]
+    for piece in pieces:
+        rows = [("A", "01/05/2026", time, price, 1) for time, price in piece]
+        spark.createDataFrame(rows, TRADES).write.mode("append").parquet(inbox)
+        market_stream.start_large_move_alerts(spark, inbox, out, ck).awaitTermination()
+    assert [(r.time, r.price) for r in market_stream.read_late_trades(spark, out).collect()] == [("10:02:00", 500.0)]
+    assert [(r.prev_high, r.high_price) for r in market_stream.read_large_move_alerts(spark, out).collect()] == [(100.0, 120.0)]
+
+
 def test_values_out_of_range_are_set_aside(spark):
     """The two changed messages are made up for the test."""
     feed = read_table(spark, tables_dir("odd"), "shop_feed").dropDuplicates(["partition", "offset"])
