@@ -4,6 +4,9 @@ Cards, phone numbers, social security numbers, network addresses, dates, e-mail
 names and hexadecimal secrets are found by pattern and validated. Each is permuted
 by a keyed Feistel network within its own format, so that a card number stays a
 valid card number and equal values get equal pseudonyms in every document.
+
+Phone numbers are found in groups of 3, 3 and 4 digits, dates as YYYY-MM-DD and
+secrets of 32 to 128 hexadecimal digits; other ways to write them stay as they are.
 """
 
 from __future__ import annotations
