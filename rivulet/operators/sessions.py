@@ -1,36 +1,46 @@
-"""Gap-based sessions over an ordered table, per key or across all rows.
+"""Gap-based sessions with totals, per key or across all rows.
 
 A new session starts when a row comes more than the gap after the previous row
-of its key; rows exactly one gap apart share a session. Both the previous row's
-time and the session start are running values over range-partitioned blocks
-(:mod:`rivulet.operators.ordered`), so neither a hot key nor an unkeyed stream
-of rows runs in one task.
+of its key; rows exactly one gap apart share a session.
+
+Sessions are first built within each hour, so a hot key or an unkeyed stream of
+rows is spread over its hours. Only the first and the last session of an hour can
+go on in another one; these few are then joined where they touch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.ordered import BLOCK, order_blocks, with_running_after_lag
-
-
-def sessions(
-    rows: DataFrame, keys: list[str], time: str, tie: list[str], gap_seconds: float,
-    keep: list[str] | None = None,
-) -> DataFrame:
-    """Tag each row with ``session_start``: a new session starts when a row comes
-    more than ``gap_seconds`` after the key's previous row (equal gaps stay).
-
-    The previous row's time and the session start come from one pass over the
-    blocked order, so neither a hot key nor an unkeyed stream runs in one task."""
-    order = [time, *tie]
-    blocked = order_blocks(rows, keys, order, keep=keep)
-    gap = int(gap_seconds * 1_000_000)
-
-    def start(previous: Column, current: Column) -> Column:
-        apart = F.unix_micros(current[time]) - F.unix_micros(previous[time])
-        return F.when(previous.isNull() | (apart > gap), current[time])
-
-    tagged = with_running_after_lag(blocked, keys, order, [], start, "max", "session_start")
-    return tagged.drop(BLOCK)
+HOUR_MICROS = 3_600_000_000
+_FIRST, _LAST, _HOUR, _NUMBER = "_first", "_last", "_hour", "_number"
+
+
+def _joined(parts: DataFrame, keys: list[str], gap: int, totals: list[str]) -> DataFrame:
+    """Join the parts of sessions that lie no more than ``gap`` microseconds apart."""
+    in_order = Window.partitionBy(*keys).orderBy(_FIRST)
+    before = F.lag(_LAST).over(in_order)
+    starts = before.isNull() | (F.unix_micros(_FIRST) - F.unix_micros(before) > gap)
+    numbered = parts.withColumn(_NUMBER, starts.cast("long")).withColumn(_NUMBER, F.sum(_NUMBER).over(in_order))
+    return numbered.groupBy(*keys, _NUMBER).agg(
+        F.min(_FIRST).alias(_FIRST), F.max(_LAST).alias(_LAST), *[F.sum(name).alias(name) for name in totals]
+    ).drop(_NUMBER)
+
+
+def session_totals(rows: DataFrame, keys: list[str], time: str, gap_seconds: float, totals: dict[str, Column]) -> DataFrame:
+    """One row per session: ``keys``, ``session_start``, ``session_end`` and the sum of each column in ``totals``.
+
+    A session ends one gap after its last row."""
+    gap, names = int(gap_seconds * 1_000_000), list(totals)
+    hour = F.floor(F.unix_micros(time) / HOUR_MICROS).alias(_HOUR)
+    # Rows of one instant become one before anything is sorted.
+    instants = rows.groupBy(*keys, hour, F.col(time).alias(_FIRST)).agg(*[F.sum(c).alias(name) for name, c in totals.items()])
+    within = _joined(instants.withColumn(_LAST, F.col(_FIRST)), [*keys, _HOUR], gap, names)
+    of_hour = Window.partitionBy(*keys, _HOUR)
+    marked = within.withColumn("_edge", (F.col(_FIRST) == F.min(_FIRST).over(of_hour)) | (F.col(_FIRST) == F.max(_FIRST).over(of_hour)))
+    # At most two rows per key and hour.
+    stitched = _joined(marked.where("_edge"), keys, gap, names)
+    whole = marked.where("NOT _edge").select(stitched.columns).unionByName(stitched)
+    end = F.timestamp_micros(F.unix_micros(_LAST) + gap)
+    return whole.select(*keys, F.col(_FIRST).alias("session_start"), end.alias("session_end"), *names)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.columns import lower_or_empty
 from rivulet.operators.ordered import Running, running_frame
-from rivulet.operators.sessions import sessions
+from rivulet.operators.sessions import session_totals
 from rivulet.session import use_utc
 from rivulet.sources.tables import read_table
 from rivulet.streaming.fraud import alert_lines
@@ -176,15 +176,7 @@ def arrival_sliding_totals(txns: DataFrame, size: str = "3 seconds", slide: str
 def arrival_session_totals(txns: DataFrame, gap_seconds: float = 1.0) -> DataFrame:
     """Amount total and count per customer arrival session."""
     rows = distinct_lines(txns, TOTALS)
-    tagged = sessions(rows, ["customer_id"], "received_at", ["line_no"], gap_seconds, keep=["amount"])
-    return (
-        tagged.groupBy("customer_id", "session_start")
-        .agg(F.max("received_at").alias("_last"), F.sum("amount").cast("long").alias("amount_sum"),
-             F.count(F.lit(1)).alias("txn_count"))
-        .select("customer_id", "session_start",
-                (F.col("_last") + F.expr(f"make_dt_interval(0, 0, 0, {gap_seconds})")).alias("session_end"),
-                "amount_sum", "txn_count")
-    )
+    return session_totals(rows, ["customer_id"], "received_at", gap_seconds, {"amount_sum": F.col("amount"), "txn_count": F.lit(1)})
 
 
 # ---------------------------------------------------------------- routing

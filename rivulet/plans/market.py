@@ -11,21 +11,26 @@ Scale notes: every report first aggregates trades into (symbol, window) rows
 with partial aggregation, so a hot symbol costs one partial row per task and
 window. The comparison with the previous window is an analytic window over
 those aggregated rows, whose number per symbol is bounded by the time span
-(minutes in the data), not by the number of trades. Unkeyed sessions use the
-block-ordered running aggregate, so they never run in a single task.
+(minutes in the data), not by the number of trades. Unkeyed sessions are built from
+totals per second, hour by hour, and stitched where hours meet.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.columns import utc_timestamp_from_parts
-from rivulet.operators.sessions import sessions
+from rivulet.operators.sessions import session_totals
 from rivulet.session import use_utc
 from rivulet.sources.files import write_lines
 from rivulet.sources.tables import read_table
 
+#: Size and slide of the unkeyed volume windows, and the seconds without trades that end a session.
+TUMBLING, SLIDING, SESSION_GAP = ("5 seconds",), ("4 seconds", "2 seconds"), 1
+
 
 def clean_trades(trades: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid trades with ``trade_ts``, trades set aside)."""
@@ -101,17 +106,35 @@ def volume_per_window(trades: DataFrame, size: str, slide: str | None = None) ->
     )
 
 
-def volume_sessions(trades: DataFrame, gap_seconds: float = 1.0) -> DataFrame:
+def second_totals(valid: DataFrame) -> DataFrame:
+    """Volume and number of valid trades per second, the finest time a trade has."""
+    return valid.groupBy("trade_ts").agg(F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("trades"))
+
+
+def window_volumes(seconds: DataFrame, size: str, slide: str | None = None) -> DataFrame:
+    """Volume and number of trades per tumbling (or sliding) window, from totals per second."""
+    window = F.window("trade_ts", size, slide) if slide else F.window("trade_ts", size)
+    return seconds.groupBy(window.alias("w")).agg(F.sum("volume").alias("volume_sum"), F.sum("trades").alias("trade_count")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "volume_sum", "trade_count")
+
+
+def session_volumes(seconds: DataFrame, gap_seconds: float = SESSION_GAP) -> DataFrame:
+    """Volume and number of trades per activity session, from totals per second."""
+    found = session_totals(seconds, [], "trade_ts", gap_seconds, {"volume_sum": F.col("volume"), "trade_count": F.col("trades")})
+    return found.withColumnsRenamed({"session_start": "window_start", "session_end": "window_end"})
+
+
+def volumes(seconds: DataFrame) -> DataFrame:
+    """Tumbling, sliding and session volumes in one table, from totals per second."""
+    parts = {"tumbling": window_volumes(seconds, *TUMBLING), "sliding": window_volumes(seconds, *SLIDING), "session": session_volumes(seconds)}
+    return reduce(DataFrame.unionByName, [part.select(F.lit(kind).alias("kind"), "*") for kind, part in parts.items()])
+
+
+def volume_sessions(trades: DataFrame, gap_seconds: float = SESSION_GAP) -> DataFrame:
     """Unkeyed traded volume per activity session: a new session starts after more
     than ``gap_seconds`` without trades of any symbol."""
-    valid, _ = clean_trades(trades)
-    tagged = sessions(valid, [], "trade_ts", ["symbol", "price", "volume", "date", "time"], gap_seconds,
-                      keep=["volume"])
-    return tagged.groupBy("session_start").agg(
-        F.max("trade_ts").alias("_last"), F.sum("volume").cast("long").alias("volume_sum"),
-        F.count(F.lit(1)).alias("trade_count"),
-    ).select("session_start", (F.col("_last") + F.expr(f"make_dt_interval(0, 0, 0, {gap_seconds})"))
-             .alias("session_end"), "volume_sum", "trade_count")
+    found = session_volumes(second_totals(clean_trades(trades)[0]), gap_seconds)
+    return found.withColumnsRenamed({"window_start": "session_start", "window_end": "session_end"})
 
 
 def write_report_lines(report: DataFrame, path: str) -> None:
@@ -217,3 +240,17 @@ SELECT min(ts) AS session_start, max(ts) + INTERVAL 1 SECOND AS session_end, sum
        count(*) AS trade_count
 FROM s GROUP BY sid
 """
+
+TRADE_VOLUMES_SQL = f"""
+WITH {_VALID_TRADES},
+o AS (SELECT ts, volume, lag(ts) OVER (ORDER BY ts) AS p FROM g),
+n AS (SELECT *, sum(CASE WHEN p IS NULL OR epoch_us(ts) - epoch_us(p) > 1000000 THEN 1 ELSE 0 END)
+                OVER (ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+SELECT 'tumbling' AS kind, {_bucket(5)} AS window_start, {_bucket(5)} + INTERVAL 5 SECOND AS window_end,
+       sum(volume)::BIGINT AS volume_sum, count(*) AS trade_count FROM g GROUP BY ALL
+UNION ALL
+SELECT 'sliding', to_timestamp(st), to_timestamp(st + 4), sum(volume)::BIGINT, count(*)
+FROM (SELECT volume, epoch_us(ts) // 2000000 * 2 - k AS st FROM g, (VALUES (0), (2)) r(k)) GROUP BY st
+UNION ALL
+SELECT 'session', min(ts), max(ts) + INTERVAL 1 SECOND, sum(volume)::BIGINT, count(*) FROM n GROUP BY sid
+"""

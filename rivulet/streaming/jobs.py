@@ -21,8 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rivulet.plans.trips import trip_stats
 from rivulet.schemas import TRIPS
-
-EPOCH = "epoch"
+from rivulet.streaming.merged import EPOCH, MergedTable, latest_rows
 
 
 def ingest_files(
@@ -49,13 +48,18 @@ def read_ingested(spark: SparkSession, sink: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(sink)
 
 
-def write_keyed_batch(batch: DataFrame, epoch_id: int, table_root: str) -> None:
+def write_keyed_batch(batch: DataFrame, epoch_id: int, table_root: str, keys: list[str] | None = None) -> None:
     """Write one micro-batch of changed rows as the folder ``epoch=<id>``.
 
     The sink creates and names these folders itself. A replayed micro-batch has
     the same id and content and replaces the folder its own earlier attempt
-    wrote (possibly partly), so replays change nothing."""
-    batch.write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/{EPOCH}={epoch_id}")
+    wrote (possibly partly), so replays change nothing. With ``keys`` the folders are
+    merged now and then, which keeps the table cheap to read."""
+    root = table_root.rstrip("/")
+    if keys:
+        MergedTable(root, latest_rows(keys)).add(batch, epoch_id)
+    else:
+        batch.write.mode("overwrite").parquet(f"{root}/{EPOCH}={epoch_id}")
 
 
 def ensure_keyed_table(spark: SparkSession, table_root: str, schema: T.StructType | str) -> None:
@@ -74,17 +78,18 @@ def read_keyed_table(
 ) -> DataFrame:
     """The current table: for every key, its row from the latest micro-batch.
 
+    Of a table written with its keys this reads the merged folders.
     With a ``snapshot`` written by :func:`compact_keyed_table` up to
     ``snapshot_epoch``, only the micro-batch folders after it are read (the
     epoch filter prunes the older folders), so reads stay proportional to the
     snapshot plus the recent batches."""
-    rows = spark.read.parquet(table_root)
-    if snapshot is not None:
-        recent = rows.where(F.col(EPOCH) > snapshot_epoch)
-        rows = spark.read.parquet(snapshot).unionByName(recent)
-    values = [c for c in rows.columns if c not in keys and c != EPOCH]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), EPOCH).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    if snapshot is None:
+        table = MergedTable(table_root.rstrip("/"), latest_rows(keys)).read(spark)
+        if table is None:
+            raise FileNotFoundError(f"{table_root} holds no micro-batch yet")
+        return table.drop(EPOCH)
+    recent = spark.read.parquet(table_root).where(F.col(EPOCH) > snapshot_epoch)
+    return latest_rows(keys)(spark.read.parquet(snapshot).unionByName(recent)).drop(EPOCH)
 
 
 def compact_keyed_table(
@@ -126,17 +131,17 @@ def start_running_average(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     updates = running_average(reader.load(inbox))
-    return start_keyed_totals(updates, table_root, checkpoint, interval)
+    return start_keyed_totals(updates, ["customer_id"], table_root, checkpoint, interval)
 
 
-def start_keyed_totals(totals: DataFrame, table_root: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def start_keyed_totals(totals: DataFrame, keys: list[str], table_root: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Upsert the rows of a streaming aggregate into a keyed table whenever they change.
 
     With ``interval`` the query looks for new input every interval; without it, it
     reads what is there and stops."""
     writer = (
         totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, epoch_id: write_keyed_batch(batch, epoch_id, table_root))
+        .foreachBatch(lambda batch, epoch_id: write_keyed_batch(batch, epoch_id, table_root, keys))
     )
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start()
@@ -147,13 +152,14 @@ def start_word_count(spark: SparkSession, inbox: str, table_root: str, checkpoin
     """Count the lines that start with ``prefix`` in the text files landing in ``inbox``."""
     lines = spark.readStream.option("lineSep", "\n").text(inbox).where(F.col("value").startswith(prefix))
     counts = lines.groupBy(F.col("value").alias("word")).agg(F.count(F.lit(1)).alias("count"))
-    return start_keyed_totals(counts, table_root, checkpoint, interval)
+    return start_keyed_totals(counts, ["word"], table_root, checkpoint, interval)
 
 
 def start_trip_stats(spark: SparkSession, inbox: str, table_root: str, checkpoint: str,
                      interval: str | None = None) -> StreamingQuery:
     """Keep the trip statistics current as trip files land in ``inbox``."""
-    return start_keyed_totals(trip_stats(spark.readStream.schema(TRIPS).parquet(inbox)), table_root, checkpoint, interval)
+    stats = trip_stats(spark.readStream.schema(TRIPS).parquet(inbox))
+    return start_keyed_totals(stats, ["statistic", "name"], table_root, checkpoint, interval)
 
 
 def _told_late(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

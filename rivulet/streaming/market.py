@@ -1,51 +1,23 @@
-"""Market reports as streams: traded volume per event-time window and session,
-and the minute price report with the change from each symbol's previous window.
-
-Tumbling and sliding windows are emitted once the watermark (the latest trade
-time seen minus the delay) passes their end; trades behind a closed window are
-dropped from the volumes and set aside by the large-move alerts. The price report takes late trades as well. Sessions across all symbols use Spark's session windows, which need a
-grouping key: all trades share one computed key, so the unkeyed session state
-lives in one task (a stream's sessions are bounded by its rate, not its
-history). The batch form in :mod:`rivulet.plans.market` splits sessions over
-blocks instead.
+"""Market reports as streams: the minute price report with the change from each
+symbol's previous window, and large-move alerts.
+
+The price report takes trades however late they land. Large moves are checked when a
+window closes; trades behind a closed window are set aside. Traded volumes are in
+:mod:`rivulet.streaming.volumes`.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.plans.market import clean_trades, window_summaries, with_changes
 from rivulet.schemas import TRADES
-from rivulet.streaming.jobs import EPOCH, read_keyed_table, with_lateness, write_keyed_batch
-
-
-def volume_stream(trades: DataFrame, size: str, slide: str | None = None, delay: str = "3500 milliseconds"
-                  ) -> DataFrame:
-    """Volume per tumbling (or sliding) window of trade time, for append mode."""
-    valid, _ = clean_trades(trades)
-    window = F.window("trade_ts", size, slide) if slide else F.window("trade_ts", size)
-    return (
-        valid.withWatermark("trade_ts", delay)
-        .groupBy(window.alias("w"))
-        .agg(F.sum("volume").cast("long").alias("volume_sum"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "volume_sum")
-    )
+from rivulet.streaming.jobs import read_keyed_table, with_lateness, write_keyed_batch
+from rivulet.streaming.merged import EPOCH, MergedTable, latest_rows
 
-
-def session_volume_stream(trades: DataFrame, gap: str = "1 second", delay: str = "3500 milliseconds") -> DataFrame:
-    """Volume and trade count per activity session across all symbols, for append mode."""
-    valid, _ = clean_trades(trades)
-    one_key = F.pmod(F.xxhash64("symbol"), F.lit(1)).alias("_all")
-    return (
-        valid.withWatermark("trade_ts", delay)
-        .groupBy(one_key, F.session_window("trade_ts", gap).alias("s"))
-        .agg(F.min("trade_ts").alias("session_start"), F.sum("volume").cast("long").alias("volume_sum"),
-             F.count(F.lit(1)).alias("trade_count"))
-        .select("session_start", F.col("s.end").alias("session_end"), "volume_sum", "trade_count")
-    )
+REPORT_KEYS = ["symbol", "window_start"]
 
 
 def start_price_report(spark: SparkSession, inbox: str, out_root: str, checkpoint: str, size: str = "1 minute",
@@ -55,14 +27,14 @@ def start_price_report(spark: SparkSession, inbox: str, out_root: str, checkpoin
     A late trade updates its window, so the state keeps one row per symbol and window."""
     summaries = window_summaries(spark.readStream.schema(TRADES).parquet(inbox), size)
     writer = summaries.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, epoch_id: write_keyed_batch(batch, epoch_id, f"{out_root.rstrip('/')}/windows"))
+        lambda batch, epoch_id: write_keyed_batch(batch, epoch_id, f"{out_root.rstrip('/')}/windows", REPORT_KEYS))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_price_report(spark: SparkSession, out_root: str) -> DataFrame:
     """The minute price report over everything that has landed so far."""
-    return with_changes(read_keyed_table(spark, f"{out_root.rstrip('/')}/windows", ["symbol", "window_start"]))
+    return with_changes(read_keyed_table(spark, f"{out_root.rstrip('/')}/windows", REPORT_KEYS))
 
 
 def start_trade_rejects(spark: SparkSession, inbox: str, sink: str, checkpoint: str,
@@ -74,24 +46,14 @@ def start_trade_rejects(spark: SparkSession, inbox: str, sink: str, checkpoint:
     return writer.start(sink)
 
 
-def _previous_highs(spark: SparkSession, state_root: str, epoch_id: int) -> DataFrame | None:
-    """Each symbol's last reported window before this micro-batch, if any."""
-    try:
-        state = spark.read.parquet(state_root).where(F.col(EPOCH) < epoch_id)
-    except AnalysisException:
-        return None
-    return state.groupBy("symbol").agg(
-        F.max_by(F.struct("window_start", "high_price"), EPOCH).alias("_r")
-    ).select("symbol", "_r.*")
-
-
 def _alert_batch(batch: DataFrame, epoch_id: int, out_root: str, pct: float) -> None:
     spark = batch.sparkSession
     root = out_root.rstrip("/")
     rows = batch.withColumn("_old", F.lit(False))
-    previous = _previous_highs(spark, f"{root}/last", epoch_id)
+    last = MergedTable(f"{root}/last", latest_rows(["symbol"]))
+    previous = last.read(spark, epoch_id - 1)
     if previous is not None:
-        rows = rows.unionByName(previous.withColumn("_old", F.lit(True)), allowMissingColumns=True)
+        rows = rows.unionByName(previous.drop(EPOCH).withColumn("_old", F.lit(True)), allowMissingColumns=True)
     with_prev = rows.withColumn("prev_high", F.lag("high_price").over(Window.partitionBy("symbol").orderBy("window_start")))
     current = with_prev.where(~F.col("_old")).persist()
     try:
@@ -102,7 +64,7 @@ def _alert_batch(batch: DataFrame, epoch_id: int, out_root: str, pct: float) ->
         ).write.mode("overwrite").parquet(f"{root}/alerts/{EPOCH}={epoch_id}")
         newest = current.groupBy("symbol").agg(F.max_by(F.struct("window_start", "high_price"), "window_start")
                                                .alias("_r"))
-        write_keyed_batch(newest.select("symbol", "_r.*"), epoch_id, f"{root}/last")
+        last.add(newest.select("symbol", "_r.*"), epoch_id)
     finally:
         current.unpersist()
 

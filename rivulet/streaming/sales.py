@@ -23,10 +23,33 @@ from rivulet.plans.shop import (
 from rivulet.schemas import SHOP_FEED
 from rivulet.session import build_session, use_utc
 from rivulet.sources.topics import bulk_index_lines, read_topic
+from rivulet.streaming.merged import EPOCH, MergedTable
 
 INDEX = "transactions"
 
 
+def _merged_transactions(rows: DataFrame) -> DataFrame:
+    merged = rows.groupBy("transaction_id").agg(F.max("_r").alias("_r"), F.sum("messages").alias("messages"), F.max(EPOCH).alias(EPOCH))
+    return merged.select("transaction_id", "_r", "messages", EPOCH)
+
+
+def stored_transactions(out_root: str) -> MergedTable:
+    """The record with the highest position per transaction id, and how many messages carried it."""
+    return MergedTable(f"{out_root.rstrip('/')}/transactions", _merged_transactions)
+
+
+def _merged_sales(rows: DataFrame) -> DataFrame:
+    keys = ["transaction_date", "category", "currency"]
+    merged = rows.groupBy(*keys).agg(
+        F.sum("amount").cast(TOTAL).alias("amount"), F.sum("transactions").alias("transactions"), F.max(EPOCH).alias(EPOCH))
+    return merged.select(*keys, "amount", "transactions", EPOCH)
+
+
+def stored_sales(out_root: str) -> MergedTable:
+    """What micro-batches added to and took from the sales per day, category and currency."""
+    return MergedTable(f"{out_root.rstrip('/')}/sales", _merged_sales)
+
+
 def process_batch(batch: DataFrame, epoch_id: int, out_root: str) -> None:
     """Quarantine, transactions, changes of the sales totals and index requests of one micro-batch."""
     root = out_root.rstrip("/")
@@ -38,21 +61,24 @@ def process_batch(batch: DataFrame, epoch_id: int, out_root: str) -> None:
             F.max(F.struct("timestamp", "partition", "offset", *RECORD_COLUMNS)).alias("_r"),
             F.count(F.lit(1)).alias("messages"),
         )
-        latest.write.mode("overwrite").parquet(f"{root}/transactions/epoch={epoch_id}")
+        stored_transactions(root).add(latest, epoch_id)
     finally:
         decoded.unpersist()
     # The records that this micro-batch touches, as they were before it and as they are now.
     # An older message may arrive after a newer one, which then stays.
-    stored = batch.sparkSession.read.parquet(f"{root}/transactions").where(F.col("epoch") <= epoch_id)
-    touched = stored.where(F.col("epoch") == epoch_id).select("transaction_id")
-    records = stored.join(touched, "transaction_id", "left_semi").groupBy("transaction_id").agg(
-        F.max(F.when(F.col("epoch") < epoch_id, F.col("_r"))).alias("before"), F.max("_r").alias("now")
-    ).persist()
+    touched = batch.sparkSession.read.parquet(f"{root}/transactions/epoch={epoch_id}").select("transaction_id", F.col("_r").alias("new"))
+    before = stored_transactions(root).read(batch.sparkSession, epoch_id - 1)
+    if before is None:
+        records = touched.select("transaction_id", F.lit(None).cast(touched.schema["new"].dataType).alias("before"), F.col("new").alias("now"))
+    else:
+        records = touched.join(before.select("transaction_id", F.col("_r").alias("before")), "transaction_id", "left").select(
+            "transaction_id", "before", F.greatest("before", "new").alias("now"))
+    records = records.persist()
     try:
         signed = records.select(F.explode(F.array(F.struct(F.lit(-1).alias("sign"), F.col("before").alias("r")),
                                                   F.struct(F.lit(1).alias("sign"), F.col("now").alias("r")))).alias("s"))
         moved = signed.where(F.col("s.r").isNotNull()).select("s.sign", "s.r.*")
-        sales_parts(moved).write.mode("overwrite").parquet(f"{root}/sales/epoch={epoch_id}")
+        stored_sales(root).add(sales_parts(moved), epoch_id)
         docs = records.select(*[F.col(f"now.{c}").alias(c) for c in RECORD_COLUMNS])
         bulk_index_lines(docs, INDEX, "transaction_id").write.mode("overwrite").text(f"{root}/index/epoch={epoch_id}")
     finally:
@@ -83,11 +109,8 @@ def start_sales_stream_from_files(
 def current_transactions(spark: SparkSession, out_root: str) -> DataFrame:
     """The current record per transaction id over all micro-batches, and ``version``,
     the number of valid messages that carried the id."""
-    rows = spark.read.parquet(f"{out_root.rstrip('/')}/transactions")
-    merged = rows.groupBy("_r.transaction_id").agg(
-        F.max("_r").alias("_r"), F.sum("messages").alias("version")
-    )
-    return merged.select(*[F.col(f"_r.{c}").alias(c) for c in RECORD_COLUMNS], "version")
+    merged = stored_transactions(out_root).read(spark)
+    return merged.select(*[F.col(f"_r.{c}").alias(c) for c in RECORD_COLUMNS], F.col("messages").alias("version"))
 
 
 def quarantined(spark: SparkSession, out_root: str) -> DataFrame:
@@ -99,10 +122,7 @@ def sales_tables(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
 
     Every micro-batch left the amounts it added and took out per day, category and
     currency, so a correction also leaves the totals that held it before."""
-    changes = spark.read.parquet(f"{out_root.rstrip('/')}/sales")
-    parts = changes.groupBy("transaction_date", "category", "currency").agg(
-        F.sum("amount").cast(TOTAL).alias("amount"), F.sum("transactions").alias("transactions")
-    ).where("transactions > 0")
+    parts = stored_sales(out_root).read(spark).where("transactions > 0")
     return dict(zip(SALES_TABLES, (category_totals(parts), daily_totals(parts), monthly_totals(parts))))
 
 

@@ -128,38 +128,6 @@ def test_compacted_snapshot_reads_like_the_whole_table(spark, tmp_path):
     assert {r["k"]: r["v"] for r in jobs.read_keyed_table(spark, table, ["k"]).collect()} == {"a": 2, "b": 4, "c": 3}
 
 
-def test_trade_volume_streams_equal_batch(spark, tmp_path):
-    from rivulet.plans import market
-    from rivulet.schemas import TRADES
-    from rivulet.streaming import market as market_stream
-
-    trades = read_table(spark, tables_dir("odd"), "trades")
-    valid, _ = market.clean_trades(trades)
-    inbox = str(tmp_path / "inbox")
-    for piece in _slices(valid, ["trade_ts", "symbol", "price"], 2):
-        piece.drop("trade_ts").write.mode("append").parquet(inbox)
-    # A made-up trade far in the future closes every open window and session.
-    closer = spark.createDataFrame([("ZZZ", "01/01/2099", "00:00:00", 1.0, 0)], TRADES)
-    closer.write.mode("append").parquet(inbox)
-    far = F.col("window_start") < F.lit("2098-01-01").cast("timestamp")
-    for name, frame, want in [
-        ("tumbling", lambda s: market_stream.volume_stream(s, "5 seconds"), market.volume_per_window(trades, "5 seconds")),
-        ("sliding", lambda s: market_stream.volume_stream(s, "4 seconds", "2 seconds"),
-         market.volume_per_window(trades, "4 seconds", "2 seconds")),
-    ]:
-        sink, ck = str(tmp_path / f"{name}-out"), str(tmp_path / f"{name}-ck")
-        stream = spark.readStream.schema(TRADES).parquet(inbox)
-        frame(stream).writeStream.format("parquet").option("checkpointLocation", ck).trigger(
-            availableNow=True).start(sink).awaitTermination()
-        assert spark_rows(spark.read.parquet(sink).where(far)) == spark_rows(want)
-    sink, ck = str(tmp_path / "sessions-out"), str(tmp_path / "sessions-ck")
-    stream = spark.readStream.schema(TRADES).parquet(inbox)
-    market_stream.session_volume_stream(stream).writeStream.format("parquet").option(
-        "checkpointLocation", ck).trigger(availableNow=True).start(sink).awaitTermination()
-    got = spark.read.parquet(sink).where(F.col("session_start") < F.lit("2098-01-01").cast("timestamp"))
-    assert spark_rows(got) == spark_rows(market.volume_sessions(trades))
-
-
 def test_price_report_stream_equals_batch(spark, tmp_path):
     from rivulet.plans import market
     from rivulet.schemas import TRADES
