@@ -1,16 +1,14 @@
 """Follows-graph search: shortest directed hop counts from one person, and the
 people exactly two follow-steps away.
 
-The search is a frontier loop of DataFrame steps: each round joins the newly
-reached vertices to their out-edges, removes vertices already reached and adds
-the rest with the next hop count. The loop ends after ``max_iterations``
-rounds or when no vertex is newly reached. The reached set is checkpointed
-every round so the plan does not grow with the rounds.
-
-Scale notes: the frontier is broadcast only when a row-count check proves it
-small; otherwise the join shuffles both sides and adaptive execution splits the
-partition of a hub (a vertex with a large share of the edges). Repeated edges
-are removed once up front with a partial aggregation.
+The search is a loop of DataFrame steps. Each round joins the vertices reached last
+to their out-edges, removes those reached before and writes only the new ones. The
+loop ends after ``max_iterations`` rounds or when no vertex is newly reached.
+
+Scale notes: the edges are partitioned once, by source and a part of the target, and
+stay where they are; a round moves only its new vertices. The out-edges of a hub (a
+vertex with a large share of all edges) are thereby spread over several partitions,
+to which each new vertex is sent. Repeated edges are removed once.
 """
 
 from __future__ import annotations
@@ -21,24 +19,36 @@ from pyspark.sql import functions as F
 from rivulet.session import ensure_checkpoint_dir
 from rivulet.sources.tables import read_table
 
+#: Parts that the out-edges of one vertex are spread over.
+HUB_PARTS = 8
+
+
+def partitioned_links(edges: DataFrame) -> DataFrame:
+    """Distinct edges without self loops, stored in partitions by ``src`` and ``part``."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    links = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    placed = links.withColumn("part", F.pmod(F.xxhash64("dst"), F.lit(HUB_PARTS)).cast("int"))
+    return placed.repartition("src", "part").dropDuplicates(["src", "part", "dst"]).checkpoint(eager=True)
+
+
+def followed_by(links: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Targets of the edges that leave ``vertices``, each once."""
+    sent = vertices.select(F.col("vertex").alias("src"), F.explode(F.sequence(F.lit(0), F.lit(HUB_PARTS - 1))).alias("part"))
+    return links.join(sent, ["src", "part"]).select(F.col("dst").alias("vertex")).distinct()
+
 
 def shortest_hops(edges: DataFrame, source: str, max_iterations: int = 10) -> DataFrame:
     """One row per vertex (``src`` or ``dst``) with the least number of edges on a
     directed path from ``source``, or null when unreached within the limit."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    links = links.checkpoint(eager=True)
-    reached = spark.createDataFrame([(source, 0)], "vertex string, hops int")
+    links = partitioned_links(edges)
+    new = edges.sparkSession.createDataFrame([(source, 0)], "vertex string, hops int")
+    reached = new
     for hop in range(1, max_iterations + 1):
-        frontier = reached.where(F.col("hops") == hop - 1).select("vertex")
-        if frontier.isEmpty():
+        new = followed_by(links, new).join(reached, "vertex", "left_anti").select("vertex", F.lit(hop).alias("hops")).checkpoint(eager=True)
+        if new.isEmpty():
             break
-        step = frontier.join(links, frontier["vertex"] == links["src"])
-        new = step.select(F.col("dst").alias("vertex")).distinct().join(reached, "vertex", "left_anti")
-        reached = reached.unionByName(new.withColumn("hops", F.lit(hop))).checkpoint(eager=True)
-    vertices = links.select(F.col("src").alias("vertex")).union(links.select(F.col("dst").alias("vertex")))
-    vertices = vertices.union(edges.select(F.col("src").alias("vertex"))).distinct()
+        reached = reached.unionByName(new)
+    vertices = edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
     return vertices.join(reached, "vertex", "left").select("vertex", F.col("hops").cast("int").alias("hops"))
 
 
