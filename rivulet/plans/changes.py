@@ -144,6 +144,34 @@ def payment_history(changes: DataFrame) -> DataFrame:
                          *[F.col(f"_image.{c}").alias(c) for c in HISTORY_COLUMNS])
 
 
+def day_end_totals(changes: DataFrame) -> DataFrame:
+    """Number and total amount of the payments per currency, as the table stood after each day with changes.
+
+    Each day adds the payments that its changes leave and takes out those that they
+    replace; the totals are running sums of that, over days and currencies only."""
+    of_day = changes.groupBy("transaction_id", F.to_date("source_ts").alias("day")).agg(F.max(F.struct("lsn", "op", "after")).alias("last"))
+    days = Window.partitionBy("transaction_id").orderBy("day")
+    moves = of_day.select(
+        "transaction_id", "day",
+        F.max("last").over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.max("last").over(days.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("now"),
+    )
+    signed = F.array(F.struct(F.lit(-1).alias("sign"), F.col("before").alias("r")), F.struct(F.lit(1).alias("sign"), F.col("now").alias("r")))
+    images = moves.select("day", F.explode(signed).alias("m")).where("m.r IS NOT NULL AND m.r.op != 'd'").select("day", "m.sign", F.col("m.r.after").alias("after"))
+    amounts = images.select("day", "sign", F.struct(*_typed_image("after")).alias("image")).select("day", "sign", "image.currency", "image.amount")
+    moved = amounts.groupBy("day", "currency").agg(
+        F.sum("sign").alias("payments"), F.sum(F.col("sign") * F.col("amount")).alias("amount"), F.sum(F.when(F.col("amount").isNotNull(), F.col("sign"))).alias("known"))
+    # Days on which a currency didn't change still have their totals.
+    seen = of_day.select("day").distinct()
+    first = moved.groupBy("currency").agg(F.min("day").alias("day"))
+    still = first.select(F.explode(F.sequence("day", seen.agg(F.max("day")).scalar())).alias("day"), "currency").join(seen, "day", "left_semi")
+    steps = moved.unionByName(still, allowMissingColumns=True).groupBy("currency", "day").agg(*[F.sum(c).alias(c) for c in ("payments", "amount", "known")])
+    so_far = Window.partitionBy("currency").orderBy("day")
+    totals = steps.select("day", "currency", *[F.sum(c).over(so_far).alias(c) for c in ("payments", "amount", "known")])
+    return totals.where("payments > 0").select(
+        "day", "currency", F.col("payments").alias("payment_count"), F.when(F.col("known") > 0, F.col("amount")).cast(MONEY).alias("total_amount"))
+
+
 def first_images(changes: DataFrame) -> DataFrame:
     """The first row image of every key (its snapshot or insert), as a stored
     document ``(doc_id, seq, version, fields)``."""
@@ -213,6 +241,11 @@ def payment_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payment_history(_changes(spark, tables_dir))
 
 
+def payment_day_end_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments and their total per currency at the end of each day."""
+    return day_end_totals(_changes(spark, tables_dir))
+
+
 def stamp_updates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change with updates stamped by user and time."""
     return stamp_updates(_changes(spark, tables_dir))
@@ -269,6 +302,16 @@ SELECT n.transaction_id, lsn, op, source_ts AS valid_from, valid_to, i.* EXCLUDE
 FROM n JOIN (SELECT lsn AS l, {_image('a')} FROM ch) i ON i.l = n.lsn WHERE op IN ('r', 'c', 'u')
 """
 
+PAYMENT_DAY_END_TOTALS_SQL = f"""
+WITH {_DECODED},
+days AS (SELECT DISTINCT (source_ts AT TIME ZONE 'UTC')::DATE AS day FROM ch),
+stood AS (SELECT day, transaction_id, op, a FROM days JOIN ch ON (source_ts AT TIME ZONE 'UTC')::DATE <= day
+          QUALIFY row_number() OVER (PARTITION BY day, transaction_id ORDER BY lsn DESC) = 1)
+SELECT day, a->>'currency' AS currency, count(*) AS payment_count,
+       sum(TRY_CAST(a->>'amount' AS DECIMAL(18,2)))::DECIMAL(18,2) AS total_amount
+FROM stood WHERE op <> 'd' GROUP BY ALL
+"""
+
 STAMP_UPDATES_SQL = f"""
 WITH {_DECODED}
 SELECT lsn, op, transaction_id, CASE WHEN op = 'u' THEN 'postgres' END AS modified_by,
