@@ -1,9 +1,10 @@
 """Random sharding of a corpus by a two-pass external shuffle.
 
 The first pass scatters the records into buckets of bounded size by a seeded hash.
-The second shuffles each bucket with a seeded Fisher-Yates permutation and deals the
-shuffled records out to the shards one by one, so that shard sizes differ by one
-record at most.
+The second shuffles each bucket with a seeded Fisher-Yates permutation. The buckets one
+after another make the random order, and each shard is an equal stretch of it, so that
+shard sizes differ by one record at most. A bucket touches one or two shards, which lets
+its task write them at once.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from rivulet.session import ensure_checkpoint_dir
 
 #: Records in a bucket on average; a bucket is sorted within one task.
 BUCKET_RECORDS = 2_000
+#: Neighbouring buckets that travel together, so that shards consist of few files.
+GROUP_BUCKETS = 8
 
 
 def scatter(records: DataFrame, buckets: int, seed: int, name: str) -> DataFrame:
@@ -27,15 +30,16 @@ def scatter(records: DataFrame, buckets: int, seed: int, name: str) -> DataFrame
 
 
 def with_shards(records: DataFrame, shards: int, seed: int = 0, id_column: str = "doc_id", bucket_records: int = BUCKET_RECORDS) -> DataFrame:
-    """``records`` in random order, dealt out to numbered shards.
+    """``records`` in random order, cut into numbered shards.
 
     Adds ``shard``, from 0, and ``slot``, the record's place in its shard, without
     gaps from 0. The same records, seed, shards and shuffle partitions give the same order.
     Records that are equal in every column share a bucket and may swap places. Input columns named ``shard`` or ``slot`` give way.
     """
     records = records.drop("shard", "slot")
-    buckets = max(1, -(-records.count() // bucket_records))
-    bucket, place = fresh_name(records, "bucket"), fresh_name(records, "place")
+    total = records.count()
+    buckets = max(1, -(-total // bucket_records))
+    bucket, group, place = (fresh_name(records, name) for name in ("bucket", "group", "place"))
     sizes = scatter(records, buckets, seed, bucket).groupBy(bucket).agg(F.count("*").cast("int").alias("size"))
     before = Window.orderBy(F.col(bucket)).rowsBetween(Window.unboundedPreceding, -1)
     orders = (
@@ -44,18 +48,23 @@ def with_shards(records: DataFrame, shards: int, seed: int = 0, id_column: str =
         .sortWithinPartitions(bucket)  # the generator runs on from row to row, so their order must be fixed
         .select(bucket, "start", F.shuffle(F.sequence(F.lit(0), F.col("size") - 1), seed).alias("order"))
     )
-    orders = orders.select(bucket, F.struct("start", "order").alias(f"{place}_of"))
-    within = Window.partitionBy(bucket).orderBy(id_column, F.xxhash64(*records.columns))
-    placed = scatter(records, buckets, seed, bucket).withColumn(place, F.row_number().over(within) - 1).join(orders, bucket)
+    together = F.floor(F.col(bucket) / GROUP_BUCKETS).cast("int")
+    orders = orders.select(together.alias(group), bucket, F.struct("start", "order").alias(f"{place}_of"))
+    within = Window.partitionBy(group, bucket).orderBy(id_column, F.xxhash64(*records.columns))
+    scattered = scatter(records, buckets, seed, bucket).withColumn(group, together).repartition(group)
+    placed = scattered.withColumn(place, F.row_number().over(within) - 1).join(orders, [group, bucket])
     position = F.col(f"{place}_of")["start"] + F.get(F.col(f"{place}_of")["order"], F.col(place))
-    dealt = placed.withColumn(place, position).drop(bucket, f"{place}_of")
-    return dealt.withColumns({"shard": (F.col(place) % shards).cast("int"), "slot": F.floor(F.col(place) / shards).cast("long")}).drop(place)
+    dealt = placed.withColumn(place, position).drop(group, bucket, f"{place}_of")
+    # Shard k begins at the first position whose share of the whole reaches k.
+    shard = F.expr(f"`{place}` * {shards}L div {max(total, 1)}L")
+    return dealt.withColumn("shard", shard.cast("int")).withColumn(
+        "slot", F.col(place) - F.expr(f"(shard * {total}L + {shards - 1}L) div {shards}L")).drop(place)
 
 
 def write_shards(records: DataFrame, folder: str, shards: int, seed: int = 0, id_column: str = "doc_id") -> None:
-    """Write each shard as one Parquet file in shuffled order, in a new folder per shard."""
+    """Write each shard as a folder of Parquet files; every file is in shuffled order, by ``slot``."""
     out = with_shards(records, shards, seed, id_column)
-    out.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    out.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def document_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
