@@ -21,7 +21,7 @@ from rivulet.session import ensure_checkpoint_dir
 #: Records in a bucket on average; a bucket is sorted within one task.
 BUCKET_RECORDS = 2_000
 #: Neighbouring buckets that travel together, so that shards consist of few files.
-GROUP_BUCKETS = 8
+GROUP_BUCKETS = 4
 
 
 def scatter(records: DataFrame, buckets: int, seed: int, name: str) -> DataFrame:
