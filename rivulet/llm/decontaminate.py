@@ -137,8 +137,10 @@ class PassageIndex:
         for passage in self.short:
             pattern = self.items[passage][1].tobytes()
             for found, text in zip(out, texts):
-                if (at := text.find(pattern)) >= 0:
+                at = text.find(pattern)
+                while at >= 0:
                     found[passage, at] = Match(self.items[passage][0], at, at + len(pattern), 0)
+                    at = text.find(pattern, at + 1)
         return [sorted(found.values()) for found in out]
 
     def _verify(self, found: dict[tuple[int, int], Match], text: bytes, passage: int, low: int, high: int) -> None:
@@ -209,7 +211,7 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
+    """``docs`` without the documents that hold a benchmark passage; null texts hold none."""
     held = fresh_name(docs, "matched")
     matched = with_matches(docs.select(F.struct("*").alias(held), F.col(text).alias("text")), benchmark)
     return matched.where(F.size("matches") == 0).select(f"{held}.*")

@@ -1,7 +1,7 @@
 """Allow and block rules for URLs, looked up through a blocked Bloom filter.
 
 Every URL gives a few keys: its host and each parent domain, joined with the start
-of its path. A Bloom filter of fixed size, cut into blocks of 64 bits so that a key
+of its path. A Bloom filter sized by the list, cut into blocks of 64 bits so that a key
 touches one block, drops nearly all keys that no rule lists; an exact hash join
 then removes its false positives.
 """
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.common import fresh_name
 
-#: Blocks of the filter: at most this many rows of 16 bytes are broadcast, however long the list.
-BLOCKS = 1 << 16
+#: Listed keys in a block on average, which lets about 1 in 500 other keys pass.
+BLOCK_KEYS = 4
+#: At most this many rows of 16 bytes are broadcast. Longer lists than 16 million rules let more keys pass to the exact join.
+MOST_BLOCKS = 1 << 22
 BITS_PER_KEY = 4
 
 RULES = (
@@ -30,7 +32,9 @@ RULES = (
 
 def rules_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]] = RULES) -> DataFrame:
     """Rules as rows of host, path (from its slash on) and verdict."""
-    return spark.createDataFrame(list(rules), "host string, path string, verdict string")
+    rules = list(rules) or [(None, None, None)]
+    rows = [F.struct(*[F.lit(value).cast("string").alias(name) for name, value in zip(("host", "path", "verdict"), rule)]) for rule in rules]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -49,23 +53,28 @@ def key_hash(host: Column, path: Column) -> Column:
     return F.xxhash64(host, F.lit("\n"), path)
 
 
-def block_of(key: Column) -> Column:
-    return F.pmod(key, F.lit(BLOCKS)).cast("int")
+def block_count(keys: int) -> int:
+    """Blocks for so many keys, a power of two."""
+    return min(MOST_BLOCKS, 1 << (keys // BLOCK_KEYS).bit_length())
+
+
+def block_of(key: Column, blocks: int) -> Column:
+    return F.pmod(key, F.lit(blocks)).cast("int")
 
 
 def bits_of(key: Column) -> Column:
     """The bits that a key sets in its block, from parts of its hash that don't choose the block."""
     mask = F.lit(0).cast("long")
     for i in range(BITS_PER_KEY):
-        shift = F.shiftrightunsigned(key, 20 + 6 * i).bitwiseAND(F.lit(63)).cast("int")
+        shift = F.shiftrightunsigned(key, 24 + 6 * i).bitwiseAND(F.lit(63)).cast("int")
         mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), shift))
     return mask
 
 
-def bloom_filter(listed: DataFrame) -> DataFrame:
+def bloom_filter(listed: DataFrame, blocks: int) -> DataFrame:
     """Blocked Bloom filter of the listed hosts and paths: one row per block in use."""
     keyed = listed.select(key_hash(F.col("host"), F.col("path")).alias("key"))
-    return keyed.groupBy(block_of(F.col("key")).alias("block")).agg(F.bit_or(bits_of(F.col("key"))).alias("bits"))
+    return keyed.groupBy(block_of(F.col("key"), blocks).alias("block")).agg(F.bit_or(bits_of(F.col("key"))).alias("bits"))
 
 
 def candidate_keys(sites: DataFrame, lengths: list[int]) -> DataFrame:
@@ -90,21 +99,22 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
     """
     listed = rules.dropna(subset=["host", "path"]).groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
     # Few distinct lengths: a path is as long as a URL at most.
-    lengths = sorted(r.n for r in listed.select(F.length("path").alias("n")).distinct().collect())
+    counts = listed.groupBy(F.length("path").alias("length")).count().collect()
+    lengths, blocks = sorted(r["length"] for r in counts), block_count(sum(r["count"] for r in counts))
     host, path = host_and_path(F.col(url))
     held = fresh_name(pages, "site")
     judged = pages.withColumn(held, F.struct(host.alias("host"), path.alias("path")))
     sites = judged.select(F.col(held)["host"].alias("host"), F.col(held)["path"].alias("path")).distinct()
     keys = candidate_keys(sites, lengths).withColumn("key", key_hash(F.col("rule_host"), F.col("rule_path")))
     possible = (
-        keys.withColumn("block", block_of(F.col("key")))
-        .join(F.broadcast(bloom_filter(listed)), "block")
+        keys.withColumn("block", block_of(F.col("key"), blocks))
+        .join(F.broadcast(bloom_filter(listed, blocks)), "block")
         .where(F.col("bits").bitwiseAND(bits_of(F.col("key"))) == bits_of(F.col("key")))
     )
     exact = listed.select(F.col("host").alias("rule_host"), F.col("path").alias("rule_path"), "verdict")
     name = F.concat("rule_host", "rule_path")
     order = F.struct(F.length(name), F.length("rule_host"))
-    won = possible.join(exact, ["rule_host", "rule_path"]).groupBy("host", "path").agg(
+    won = possible.join(exact.hint("shuffle_hash"), ["rule_host", "rule_path"]).groupBy("host", "path").agg(
         F.max_by(F.struct(name.alias("rule"), "verdict"), order).alias("won")
     )
     won = won.select(F.struct("host", "path").alias(held), F.col("won")["rule"].alias("won_rule"), F.col("won")["verdict"].alias("won_verdict"))

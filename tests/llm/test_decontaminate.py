@@ -55,6 +55,20 @@ def test_matches_equal_brute_force():
             assert distance(text[m.start : m.end], normalized(dict(passages)[m.item_id])) <= 2 * m.edits
 
 
+def test_short_passages_are_found_each_time():
+    index = PassageIndex([(1, "short")])
+    assert [(m.start, m.end) for m in index.matches([b"short then short"])[0]] == [(0, 5), (11, 16)]
+
+
+def test_long_texts_and_repeated_rows(spark):
+    rng = random.Random(4)
+    passage = phrase(rng, 90)
+    benchmark = spark.createDataFrame([(7, passage)] * 2, "item_id long, text string")
+    docs = spark.createDataFrame([(1, phrase(rng, 400_000) + passage)] * 2, "doc_id long, text string")
+    rows = with_matches(docs, benchmark).collect()
+    assert len(rows) == 2 and all([tuple(m) for m in r.matches] == [(7, 400_000, 400_090, 0)] * 2 for r in rows)
+
+
 def test_documents_nulls_and_clashing_names(spark):
     rng = random.Random(3)
     passage = phrase(rng, 100)

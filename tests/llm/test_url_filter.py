@@ -1,8 +1,9 @@
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from rivulet.llm.url_filter import RULES, bits_of, block_of, bloom_filter, judge_urls, key_hash, rules_table
+from rivulet.llm.url_filter import RULES, bits_of, block_count, block_of, bloom_filter, judge_urls, key_hash, rules_table
 
 URLS = [
     "http://www.example.com/en/1", "https://m.Example.COM/en/25#top", "http://example.com/en", "http://example.com", "https://a.net/es/1?x=/fr/",
@@ -32,14 +33,24 @@ def test_verdicts_equal_brute_force(spark):
             assert got[i] == brute(url, rules), url
 
 
-def test_filter_holds_every_listed_key(spark):
-    listed = spark.range(5000).select(F.concat(F.lit("h"), "id").alias("host"), F.lit("/").alias("path"))
-    keys = listed.select(key_hash(F.col("host"), F.col("path")).alias("key")).withColumn("block", block_of(F.col("key")))
-    passed = keys.join(bloom_filter(listed), "block").where(F.col("bits").bitwiseAND(bits_of(F.col("key"))) == bits_of(F.col("key")))
-    assert passed.count() == 5000
-    others = spark.range(5000).select(key_hash(F.concat(F.lit("other"), "id"), F.lit("/")).alias("key")).withColumn("block", block_of(F.col("key")))
-    wrong = others.join(bloom_filter(listed), "block").where(F.col("bits").bitwiseAND(bits_of(F.col("key"))) == bits_of(F.col("key")))
-    assert wrong.count() < 50
+@pytest.mark.parametrize("n", [5, 5000, 400_000])
+def test_filter_holds_every_listed_key_and_few_others(spark, n):
+    def keys(prefix):
+        return spark.range(n).select(F.concat(F.lit(prefix), "id").alias("host"), F.lit("/").alias("path"))
+
+    def passed(sites):
+        hashed = sites.select(key_hash(F.col("host"), F.col("path")).alias("key")).withColumn("block", block_of(F.col("key"), blocks))
+        return hashed.join(bloom_filter(keys("h"), blocks), "block").where(F.col("bits").bitwiseAND(bits_of(F.col("key"))) == bits_of(F.col("key"))).count()
+
+    blocks = block_count(n)
+    assert passed(keys("h")) == n and passed(keys("other")) <= 0.02 * n + 1
+
+
+def test_long_urls_and_lists_without_rules(spark):
+    long = "http://" + "a." * 200 + "net/fr/" + "x" * 100_000
+    pages = spark.createDataFrame([(1, long)], "page_id long, url string")
+    assert judge_urls(pages, rules_table(spark)).first()["rule"] == "net/fr/"
+    assert judge_urls(pages, rules_table(spark, [])).first()["verdict"] == "allow"
 
 
 def test_empty_tables_nulls_and_clashing_names(spark):
