@@ -29,6 +29,7 @@ from rivulet.functions.columns import lower_or_empty
 from rivulet.operators.ordered import Running, running_frame
 from rivulet.operators.sessions import session_totals
 from rivulet.session import use_utc
+from rivulet.sources.files import scratch_folder
 from rivulet.sources.tables import read_table
 from rivulet.streaming.fraud import alert_lines
 
@@ -392,8 +393,10 @@ def arrival_session_totals_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def amount_parity_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Transactions routed to all, even (as text) and odd (as integers)."""
-    return amount_parity_split(_txns(spark, tables_dir))
+    """Transactions routed to all, even (as text) and odd (as integers), each route in its own folder."""
+    routes, folder = amount_parity_split(_txns(spark, tables_dir)), scratch_folder(spark, "parity-routes")
+    write_routes(routes, folder)
+    return spark.read.schema(routes.schema).parquet(folder).select(routes.columns)
 
 
 def late_card_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:

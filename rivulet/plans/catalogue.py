@@ -1,5 +1,5 @@
 """Joins of the product catalogue with order items: inner, left, right and full
-outer, and the inner join under each strategy hint.
+outer, and the inner join under each strategy hint. Also products bought together.
 
 Left side: products (product_id, name); right side: order items
 (product_id, order_item_id). A missing product name reads as the text ``NULL``.
@@ -12,6 +12,7 @@ that possible in the left and full joins.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.operators.joins import join_hinted, join_with_fill
 from rivulet.sources.tables import read_table
@@ -31,6 +32,27 @@ def items_products(products: DataFrame, items: DataFrame, how: str) -> DataFrame
     return join_with_fill(products, items, "product_id", how, fill).select(*COLUMNS)
 
 
+def bought_together(items: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, with their orders and their lift: how much
+    more often they occur together than by chance.
+
+    An order holds each of its products once. Only pairs within an order are formed."""
+    held = items.select("order_id", "product_id").distinct()
+    orders = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    first, second = (held.select("order_id", F.col("product_id").alias(name)) for name in ("product_a", "product_b"))
+    both = first.join(second, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_both"))
+    for side in "ab":
+        both = both.join(orders.withColumnsRenamed({"product_id": f"product_{side}", "orders": f"orders_{side}"}), f"product_{side}")
+    every = items.agg(F.count_distinct("order_id").cast("double")).scalar()
+    lift = F.col("orders_both") * every / (F.col("orders_a") * F.col("orders_b"))
+    return both.select("product_a", "product_b", "orders_a", "orders_b", "orders_both", lift.alias("lift"))
+
+
+def bought_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products bought in the same order, and how much more often than by chance."""
+    return bought_together(read_table(spark, tables_dir, "order_items"))
+
+
 def items_products_inner_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products joined to their order items."""
     return items_products(*_sides(spark, tables_dir), "inner")
@@ -78,3 +100,13 @@ FROM products p FULL JOIN order_items i ON p.product_id = i.product_id
 """
 
 JOIN_HINTED_SQL = ITEMS_PRODUCTS_INNER_SQL
+
+BOUGHT_TOGETHER_SQL = """
+WITH h AS (SELECT DISTINCT order_id, product_id FROM order_items),
+o AS (SELECT product_id, count(*) AS n FROM h GROUP BY ALL),
+p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_both
+      FROM h a JOIN h b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, x.n AS orders_a, y.n AS orders_b, orders_both,
+       orders_both * (SELECT count(DISTINCT order_id) FROM h)::DOUBLE / (x.n * y.n) AS lift
+FROM p JOIN o x ON x.product_id = product_a JOIN o y ON y.product_id = product_b
+"""

@@ -155,3 +155,39 @@ def read_values(spark: SparkSession, path: str, dtype: str, line_sep: str = "\n"
 def read_sequence_file(spark: SparkSession, path: str, key: str = "key", value: str = "value") -> DataFrame:
     """A Hadoop SequenceFile of writable keys and values as a two-column frame."""
     return spark.sparkContext.sequenceFile(path).toDF([key, value])
+
+
+#: Number types from narrow to wide; a value of one fits into those after it.
+WIDENING = ("tinyint", "smallint", "int", "bigint", "decimal(20,0)"), ("float", "double"), ("tinyint", "smallint", "int", "double")
+
+
+def wider_type(a: T.DataType, b: T.DataType) -> T.DataType:
+    """The type that holds the values of both, so that files of either can be read with it."""
+    if a == b:
+        return a
+    if isinstance(a, T.StructType) and isinstance(b, T.StructType):
+        return merged_schema([a, b])
+    for types in WIDENING:
+        places = [types.index(t.simpleString()) if t.simpleString() in types else -1 for t in (a, b)]
+        if min(places) >= 0:
+            return (a, b)[places.index(max(places))]
+    if isinstance(a, T.DecimalType) and isinstance(b, T.DecimalType):
+        scale = max(a.scale, b.scale)
+        return T.DecimalType(min(38, scale + max(a.precision - a.scale, b.precision - b.scale)), scale)
+    raise ValueError(f"no type holds both {a.simpleString()} and {b.simpleString()}")
+
+
+def merged_schema(schemas: list[T.StructType]) -> T.StructType:
+    """All columns of several schemas, each in its widest type, in order of first appearance."""
+    fields: dict[str, T.DataType] = {}
+    for schema in schemas:
+        for field in schema:
+            fields[field.name] = wider_type(fields[field.name], field.dataType) if field.name in fields else field.dataType
+    return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
+
+
+def read_evolved(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Read Parquet folders as one table although columns were added or widened between them.
+
+    Each folder has one schema. Rows of older folders are null in columns that came later."""
+    return spark.read.schema(merged_schema([spark.read.parquet(folder).schema for folder in folders])).parquet(*folders)

@@ -129,6 +129,12 @@ def upsert_statement(table: str, staging: str, keys: list[str], values: list[str
     return f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} ON CONFLICT ({', '.join(keys)}) DO UPDATE SET {new}"
 
 
+def delete_statement(table: str, staging: str, keys: list[str]) -> str:
+    """Delete the rows whose key is staged; null keys count as equal."""
+    same = " AND ".join(f"s.{k} IS NOT DISTINCT FROM {table}.{k}" for k in keys)
+    return f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same})"
+
+
 def jdbc_upsert(
     df: DataFrame, url: str, table: str, keys: list[str], merge: Callable[[str, str, list[str], list[str]], None],
     properties: dict[str, str] | None = None, column_types: str | None = None,
@@ -146,3 +152,26 @@ def jdbc_upsert(
         writer = writer.option("createTableColumnTypes", column_types)
     writer.jdbc(url, staging, properties=properties or {})
     merge(table, staging, keys, [c for c in df.columns if c not in keys])
+
+
+def database_tables(url: str, execute: Callable[[str], None], properties: dict[str, str] | None = None) -> Callable:
+    """A writer that keeps database tables current: ``write(table, keys, changed, gone)``.
+
+    It creates a table if it is absent, before the first rows, then upserts the changed
+    rows and deletes those whose keys are gone. ``execute`` runs a statement inside the database."""
+    known: set[str] = set()
+
+    def write(table: str, keys: list[str], changed: DataFrame, gone: DataFrame | None = None) -> None:
+        if table not in known:
+            execute(create_table_statement(table, changed.schema, keys))
+            known.add(table)
+
+        def run(statement: str, staging: str) -> None:
+            execute(statement)
+            execute(f"DROP TABLE {staging}")
+
+        jdbc_upsert(changed, url, table, keys, lambda t, staging, k, v: run(upsert_statement(t, staging, k, v), staging), properties)
+        if gone is not None:
+            jdbc_upsert(gone, url, table, keys, lambda t, staging, k, v: run(delete_statement(t, staging, k), staging), properties)
+
+    return write

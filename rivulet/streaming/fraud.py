@@ -15,10 +15,10 @@ any point resumes without losing or repeating alerts.
   of changes so far, updated in arrival order; state is dropped when the
   watermark passes the window's end.
 
-Repeated deliveries of a line carry the same arrival time, so duplicates are
-remembered only within the watermark delay. The last two rules therefore read the
-transactions from ``<out>/checked``, where those that come behind the watermark are marked
-as late and give no alert of these rules.
+Repeated deliveries of a line carry the same arrival time, so duplicates are remembered
+only while their window is open. The last two rules therefore read the transactions from
+``<out>/checked``, where those whose window had closed before they came are marked as
+late and give no alert of these rules.
 """
 
 from __future__ import annotations
@@ -30,14 +30,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType, TimestampType
 
 from rivulet.schemas import CARD_TXNS
 from rivulet.streaming.jobs import with_lateness
 
 ALERT_FIELDS = ["rule", "line_no", "customer_id", "txn_id", "received_at", "window_start", "txn_count", "change_count"]
 
-CHECKED = StructType([*CARD_TXNS.fields, StructField("late", BooleanType())])
+#: Arrival window of the velocity and city-change rules, in seconds.
+WINDOW_SECONDS = 10
+
+CHECKED = StructType([*CARD_TXNS.fields, StructField("closes_at", TimestampType()), StructField("late", BooleanType())])
 
 _CITY_OUT = ("line_no long, customer_id string, window_start timestamp, city string, change_count long, "
              "txn_id string, received_at timestamp")
@@ -83,7 +86,7 @@ def _city_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     changed = (previous.notna() & (previous != cities)).astype("int64")
     counts = changes + changed.cumsum()
     state.update((cities.iloc[-1], int(counts.iloc[-1])))
-    window_end_ms = int(pd.Timestamp(rows["window_start"].iloc[0]).value // 1_000_000) + 10_000
+    window_end_ms = int(pd.Timestamp(rows["window_start"].iloc[0]).value // 1_000_000) + WINDOW_SECONDS * 1000
     state.setTimeoutTimestamp(window_end_ms)
     keep = counts >= 2
     out = rows.loc[keep, ["line_no", "customer_id", "window_start", "city", "txn_id", "received_at"]].copy()
@@ -103,28 +106,37 @@ def _typed(df: DataFrame, rule: str) -> DataFrame:
                        for c in ALERT_FIELDS])
 
 
+def with_closing_time(txns: DataFrame) -> DataFrame:
+    """Add the end of each transaction's arrival window as ``closes_at``."""
+    return txns.withColumn("closes_at", F.window("received_at", f"{WINDOW_SECONDS} seconds").end)
+
+
 def fraud_alert_streams(txns: DataFrame, watched: DataFrame, lost: DataFrame,
-                        delay: str = "10 seconds", on_time: DataFrame | None = None) -> dict[str, DataFrame]:
+                        delay_seconds: int = 10, on_time: DataFrame | None = None) -> dict[str, DataFrame]:
     """The four rules over a streaming frame of card transactions.
 
-    Velocity and city changes read ``on_time`` if given; they drop rows behind the watermark."""
-    rows = (txns if on_time is None else on_time).withWatermark("received_at", delay).dropDuplicates(["line_no", "received_at"])
+    Velocity and city changes read ``on_time`` if given, with its ``closes_at``. They drop
+    transactions whose window closed more than the delay ago."""
+    # A window ends up to its length after its rows, so this watermark is never ahead of one on the arrival time.
+    rows = (with_closing_time(txns) if on_time is None else on_time).withWatermark(
+        "closes_at", f"{delay_seconds + WINDOW_SECONDS} seconds").dropDuplicates(["line_no", "closes_at"])
+    window_start = F.timestamp_micros(F.unix_micros("closes_at") - WINDOW_SECONDS * 1_000_000)
     listed = watched.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     cards = lost.select("card_id").where(F.col("card_id").isNotNull()).distinct()
     # The list rules need no order: a transaction gives its alert however late it arrives.
     watch = txns.join(listed, "customer_id", "left_semi").dropDuplicates(["line_no"])
     lost_hits = txns.join(cards, "card_id", "left_semi").dropDuplicates(["line_no"])
     velocity = (
-        rows.groupBy("customer_id", F.window("received_at", "10 seconds").alias("w"))
+        rows.groupBy("customer_id", "closes_at")
         .agg(F.count(F.lit(1)).alias("txn_count"),
              F.min(F.struct("received_at", "line_no", "txn_id")).alias("first"))
         .where(F.col("txn_count") > 10)
-        .select("customer_id", F.col("w.start").alias("window_start"), "txn_count",
+        .select("customer_id", window_start.alias("window_start"), "txn_count",
                 F.col("first.line_no").alias("line_no"), F.col("first.txn_id").alias("txn_id"),
                 F.col("first.received_at").alias("received_at"))
     )
     city = (
-        rows.withColumn("window_start", F.window("received_at", "10 seconds").start)
+        rows.withColumn("window_start", window_start)
         .groupBy("customer_id", "window_start")
         .applyInPandasWithState(_city_changes, _CITY_OUT, _CITY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     )
@@ -138,7 +150,7 @@ def fraud_alert_streams(txns: DataFrame, watched: DataFrame, lost: DataFrame,
 
 def start_fraud_alerts(
     spark: SparkSession, inbox: str, watched: DataFrame, lost: DataFrame, out_dir: str, checkpoint_root: str,
-    delay: str = "10 seconds", files_per_batch: int | None = None, interval: str | None = None,
+    delay_seconds: int = 10, files_per_batch: int | None = None, interval: str | None = None,
     refresh_lists: bool = False,
 ) -> list[StreamingQuery]:
     """Start the four rule queries over transaction files landing in ``inbox``.
@@ -159,7 +171,8 @@ def start_fraud_alerts(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     checked = f"{out_dir.rstrip('/')}/checked"
-    writer = with_lateness(reader.load(inbox), "received_at", delay).writeStream.format("parquet").option(
+    marked = with_lateness(with_closing_time(reader.load(inbox)), "received_at", f"{delay_seconds} seconds", "closes_at")
+    writer = marked.writeStream.format("parquet").option(
         "checkpointLocation", f"{checkpoint_root.rstrip('/')}/checked")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     split = writer.start(checked)
@@ -167,7 +180,7 @@ def start_fraud_alerts(
         split.awaitTermination()
     # Without a limit on files, each micro-batch reads whole micro-batches of the split.
     told = spark.readStream.schema(CHECKED).parquet(checked)
-    streams = fraud_alert_streams(reader.load(inbox), watched, lost, delay, told.where("NOT late").drop("late"))
+    streams = fraud_alert_streams(reader.load(inbox), watched, lost, delay_seconds, told.where("NOT late").drop("late"))
     queries = [split]
     for rule, alerts in streams.items():
         writer = (
@@ -181,4 +194,4 @@ def start_fraud_alerts(
 
 def read_late_transactions(spark: SparkSession, out_dir: str) -> DataFrame:
     """The transactions that came too late for the velocity and city-change rules."""
-    return spark.read.schema(CHECKED).parquet(f"{out_dir.rstrip('/')}/checked").where("late").drop("late")
+    return spark.read.schema(CHECKED).parquet(f"{out_dir.rstrip('/')}/checked").where("late").drop("late", "closes_at")

@@ -18,6 +18,7 @@ from rivulet.streaming.jobs import read_keyed_table, with_lateness, write_keyed_
 from rivulet.streaming.merged import EPOCH, MergedTable, latest_rows
 
 REPORT_KEYS = ["symbol", "window_start"]
+MOVE_FIELDS = ["symbol", "window_start", "window_end", "prev_high", "high_price", "change_pct", "high_first_ts"]
 
 
 def start_price_report(spark: SparkSession, inbox: str, out_root: str, checkpoint: str, size: str = "1 minute",
@@ -59,9 +60,9 @@ def _alert_batch(batch: DataFrame, epoch_id: int, out_root: str, pct: float) ->
     try:
         change = (F.col("high_price") - F.col("prev_high")) / F.col("prev_high") * 100.0
         alerts = current.where(F.col("prev_high").isNotNull() & (F.col("prev_high") > 0)).withColumn("change_pct", change)
-        alerts.where(F.abs("change_pct") > pct).select(
-            "symbol", "window_start", "window_end", "prev_high", "high_price", "change_pct", "high_first_ts"
-        ).write.mode("overwrite").parquet(f"{root}/alerts/{EPOCH}={epoch_id}")
+        alerts = alerts.where(F.abs("change_pct") > pct).select(*MOVE_FIELDS)
+        alerts.write.mode("overwrite").parquet(f"{root}/alerts/{EPOCH}={epoch_id}")
+        alerts.select(F.concat_ws(",", *MOVE_FIELDS)).write.mode("overwrite").text(f"{root}/lines/{EPOCH}={epoch_id}")
         newest = current.groupBy("symbol").agg(F.max_by(F.struct("window_start", "high_price"), "window_start")
                                                .alias("_r"))
         last.add(newest.select("symbol", "_r.*"), epoch_id)
@@ -73,7 +74,8 @@ def start_large_move_alerts(spark: SparkSession, inbox: str, out_root: str, chec
                             size: str = "5 minutes", pct: float = 5.0, delay: str = "3500 milliseconds",
                             interval: str | None = None) -> StreamingQuery:
     """Large-move alerts as a stream: each 5-minute window is compared, once closed,
-    with the symbol's previous window with trades.
+    with the symbol's previous window with trades. Alerts are written as text lines too,
+    under ``lines``.
 
     Trades whose window had closed are set aside; :func:`read_late_trades` gives them.
     With ``interval`` the query that tells them apart runs on beside the returned one,

@@ -12,6 +12,8 @@ latest broker time, then partition, then offset, over all micro-batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,8 +52,23 @@ def stored_sales(out_root: str) -> MergedTable:
     return MergedTable(f"{out_root.rstrip('/')}/sales", _merged_sales)
 
 
-def process_batch(batch: DataFrame, epoch_id: int, out_root: str) -> None:
-    """Quarantine, transactions, changes of the sales totals and index requests of one micro-batch."""
+def write_changed_tables(spark: SparkSession, out_root: str, epoch_id: int, write_table: Callable) -> None:
+    """Pass on the rows of the sales tables that a micro-batch changed, and the keys that it emptied."""
+    before, now = (stored_sales(out_root).read(spark, last) for last in (epoch_id - 1, epoch_id))
+    new_tables = _tables_of(now)
+    old_tables = _tables_of(before) if before is not None else {}
+    for name, keys in SALES_TABLES.items():
+        new, old = new_tables[name], old_tables.get(name)
+        if old is None:
+            write_table(name, keys, new)
+        else:
+            write_table(name, keys, new.exceptAll(old), old.select(keys).exceptAll(new.select(keys)))
+
+
+def process_batch(batch: DataFrame, epoch_id: int, out_root: str, write_table: Callable | None = None) -> None:
+    """Quarantine, transactions, changes of the sales totals and index requests of one micro-batch.
+
+    ``write_table`` also gets the changed rows of the transactions table and the sales tables."""
     root = out_root.rstrip("/")
     decoded = decode_sales_messages(batch.dropDuplicates(POSITION)).persist()
     try:
@@ -81,29 +98,35 @@ def process_batch(batch: DataFrame, epoch_id: int, out_root: str) -> None:
         stored_sales(root).add(sales_parts(moved), epoch_id)
         docs = records.select(*[F.col(f"now.{c}").alias(c) for c in RECORD_COLUMNS])
         bulk_index_lines(docs, INDEX, "transaction_id").write.mode("overwrite").text(f"{root}/index/epoch={epoch_id}")
+        if write_table:
+            write_table(INDEX, ["transaction_id"], docs)
+            write_changed_tables(batch.sparkSession, root, epoch_id, write_table)
     finally:
         records.unpersist()
 
 
 def start_sales_stream(
-    feed: DataFrame, out_root: str, checkpoint: str, interval: str | None = None,
+    feed: DataFrame, out_root: str, checkpoint: str, interval: str | None = None, write_table: Callable | None = None,
 ) -> StreamingQuery:
-    """Run :func:`process_batch` over a streaming frame of topic records."""
+    """Run :func:`process_batch` over a streaming frame of topic records.
+
+    To keep database tables current too, pass :func:`rivulet.sources.topics.database_tables`
+    as ``write_table``."""
     distinct = feed.dropDuplicates(POSITION)
     writer = distinct.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, epoch_id: process_batch(batch, epoch_id, out_root)
+        lambda batch, epoch_id: process_batch(batch, epoch_id, out_root, write_table)
     )
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start()
 
 
 def start_sales_stream_from_files(
-    spark: SparkSession, inbox: str, out_root: str, checkpoint: str, files_per_batch: int | None = None,
+    spark: SparkSession, inbox: str, out_root: str, checkpoint: str, files_per_batch: int | None = None, write_table: Callable | None = None,
 ) -> StreamingQuery:
     reader = spark.readStream.schema(SHOP_FEED).format("parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return start_sales_stream(reader.load(inbox), out_root, checkpoint)
+    return start_sales_stream(reader.load(inbox), out_root, checkpoint, write_table=write_table)
 
 
 def current_transactions(spark: SparkSession, out_root: str) -> DataFrame:
@@ -117,13 +140,17 @@ def quarantined(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{out_root.rstrip('/')}/quarantine").drop("epoch")
 
 
+def _tables_of(parts: DataFrame) -> dict[str, DataFrame]:
+    parts = parts.where("transactions > 0")
+    return dict(zip(SALES_TABLES, (category_totals(parts), daily_totals(parts), monthly_totals(parts))))
+
+
 def sales_tables(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
     """The sales tables as of the last committed micro-batch.
 
     Every micro-batch left the amounts it added and took out per day, category and
     currency, so a correction also leaves the totals that held it before."""
-    parts = stored_sales(out_root).read(spark).where("transactions > 0")
-    return dict(zip(SALES_TABLES, (category_totals(parts), daily_totals(parts), monthly_totals(parts))))
+    return _tables_of(stored_sales(out_root).read(spark))
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -131,6 +131,21 @@ def test_late_transactions_are_set_aside(spark, tmp_path):
     assert got.count() > 0 and spark_rows(got) == spark_rows(want.select(*fraud.ALERT_FIELDS))
 
 
+def test_a_burst_counts_while_its_window_is_open(spark, tmp_path):
+    """The burst comes behind the watermark but before its window closes; made up for the test."""
+    inbox, out, ck = (str(tmp_path / name) for name in ("inbox", "out", "ck"))
+    lists = [spark.createDataFrame([], kind) for kind in ("customer_id string", "card_id string")]
+    pieces = [[("other", 19)], [("other", 19)], [("burst", 8)] * 12, [("other", 10_000)], [("other", 10_000)]]
+    for n, piece in enumerate(pieces):
+        rows = [(customer, 100 * n + i, 1_772_445_600 + second) for i, (customer, second) in enumerate(piece)]
+        txns = spark.createDataFrame(rows, "customer_id string, line_no long, s long").withColumn("received_at", F.timestamp_seconds("s")).drop("s")
+        spark.createDataFrame([], CARD_TXNS).unionByName(txns, allowMissingColumns=True).write.mode("append").parquet(inbox)
+        for query in fraud.start_fraud_alerts(spark, inbox, *lists, out, ck):
+            query.awaitTermination()
+    alerts = fraud.parse_alert_lines(spark.read.text(f"{out}/velocity")).collect()
+    assert [(r.customer_id, r.txn_count) for r in alerts] == [("burst", 12)]
+
+
 def test_late_trades_are_set_aside(spark, tmp_path):
     """The trades are made up for the test."""
     inbox, out, ck = (str(tmp_path / name) for name in ("inbox", "out", "ck"))
@@ -141,6 +156,7 @@ def test_late_trades_are_set_aside(spark, tmp_path):
         market_stream.start_large_move_alerts(spark, inbox, out, ck).awaitTermination()
     assert [(r.time, r.price) for r in market_stream.read_late_trades(spark, out).collect()] == [("10:02:00", 500.0)]
     assert [(r.prev_high, r.high_price) for r in market_stream.read_large_move_alerts(spark, out).collect()] == [(100.0, 120.0)]
+    assert [r.value.split(",")[3:5] for r in spark.read.text(f"{out}/lines").collect()] == [["100.0", "120.0"]]
 
 
 def test_values_out_of_range_are_set_aside(spark):

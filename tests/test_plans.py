@@ -8,12 +8,12 @@ import re
 import pytest
 from helpers import tables_dir
 
-from rivulet.plans import cards, catalogue, changes, graph, market, sales, shop, text, traffic, trips, wiki
+from rivulet.plans import cards, catalogue, changes, feeds, graph, market, sales, shop, text, traffic, trips, wiki
 
-MODULES = [cards, catalogue, changes, graph, market, sales, shop, text, traffic, trips, wiki]
+MODULES = [cards, catalogue, changes, feeds, graph, market, sales, shop, text, traffic, trips, wiki]
 # Jobs that write files or run loops of actions before returning their frame.
 EAGER = {"trips_text_export_job", "format_round_trip_job", "friend_shortest_hops_job", "friends_of_friends_job",
-         "site_active_users_job"}
+         "site_active_users_job", "amount_parity_split_job", "feed_fields_job"}
 JOBS = sorted(
     (f"{m.__name__.rsplit('.', 1)[1]}.{n}", getattr(m, n))
     for m in MODULES for n in dir(m) if n.endswith("_job") and n not in EAGER
