@@ -12,6 +12,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,7 @@ class WaveletMatrix:
             per_block = np.add.reduceat(np.bitwise_count(packed), np.arange(0, len(packed), RANK_BITS // 8), dtype=np.int64) if len(packed) else np.zeros(0, np.int64)
             planes.append(packed.tobytes())
             ranks.append(np.r_[0, np.cumsum(per_block)].astype("<u4").tobytes())
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([ids[np.flatnonzero(~ones)], ids[np.flatnonzero(ones)]])  # places are faster than masks
         return cls(len(ids), planes, ranks)
 
     def _ones(self, level: int, end: int) -> int:
@@ -124,8 +125,8 @@ class WaveletMatrix:
         for level in range(len(self.planes) - 1, -1, -1):
             ones = np.unpackbits(self.bits[level], count=self.size).astype(bool)
             placed = np.empty_like(values)
-            placed[~ones] = values[: self.zeros[level]]
-            placed[ones] = values[self.zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
+            placed[np.flatnonzero(~ones)] = values[: self.zeros[level]]
+            placed[np.flatnonzero(ones)] = values[self.zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
             values = placed
         return values
 
@@ -142,25 +143,54 @@ class ChunkEncoder:
         blank = self.library.pre_tokenizer.pre_tokenize_str(" ")[0][0]
         self.begins_chunk = np.zeros(1 << self.digits, bool)
         self.begins_chunk[[i for token, i in self.library.get_vocab().items() if token.startswith(blank)]] = True
-        self.cache: dict[str, bytes] = {}
+        #: Number of each known chunk. Its ids lie between its end and that of the chunk before.
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+    def _whole(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_new(self, words: list[str]) -> None:
-        """Put the ids of chunks, each after a blank, into the cache.
+    def _learn(self, words: list[str]) -> None:
+        """Encode chunks, each after a blank, and keep their ids.
 
         Chunks are encoded many at a time: a token that begins with a blank begins a chunk.
         """
         joined = [w for w in words if w and not w[-1].isspace()]
+        found, sizes = [self.ids], []
         for start in range(0, len(joined), JOINED_CHUNKS):
             part = joined[start : start + JOINED_CHUNKS]
-            ids = np.frombuffer(self._whole(["".join([f" {w}" for w in part])])[0], "<u4")
-            begins = np.flatnonzero(self.begins_chunk[ids]).tolist()
-            data = ids.tobytes()
-            self.cache.update((w, data[4 * a : 4 * b]) for w, a, b in zip(part, begins, [*begins[1:], len(ids)], strict=True))
-        others = [w for w in words if w not in self.cache]
-        self.cache.update(zip(others, self._whole([f" {w}" for w in others])))
+            ids = self._whole(["".join([f" {w}" for w in part])])[0]
+            begins = np.flatnonzero(self.begins_chunk[ids])
+            if len(begins) != len(part):
+                raise ValueError("a token of this vocabulary runs over a blank")
+            found.append(ids)
+            sizes.append(np.diff(np.r_[begins, len(ids)]))
+        self.known.update(zip(joined, range(len(self.known), len(self.known) + len(joined))))
+        others = [w for w in words if w not in self.known]
+        alone = self._whole([f" {w}" for w in others])
+        self.known.update(zip(others, range(len(self.known), len(self.known) + len(others))))
+        self.ids = np.concatenate([*found, *alone])
+        self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum(np.concatenate([*sizes, np.fromiter(map(len, alone), np.int64, len(alone))]))]
+
+    def _forget(self, words: list[str], numbers: np.ndarray) -> None:
+        """Keep only these known chunks."""
+        sizes = np.diff(self.ends)[numbers]
+        self.ids = self.ids[expand(self.ends[numbers], sizes)]
+        self.ends = np.r_[0, np.cumsum(sizes)]
+        self.known = dict(zip(words, range(len(words))))
+
+    def _numbers(self, words: list[str]) -> np.ndarray:
+        """Number of each chunk; new ones are encoded."""
+        numbers = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        if len(self.known) > CACHED_CHUNKS:  # the words of this batch are likely to come again
+            old = np.flatnonzero(numbers >= 0)
+            self._forget([words[i] for i in old], numbers[old])
+            numbers[old] = np.arange(len(old))
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            self._learn([words[i] for i in new])
+            numbers[new] = np.fromiter((self.known[words[i]] for i in new), np.int64, len(new))
+        return numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and each text's number of ids; null texts have none."""
@@ -170,18 +200,14 @@ class ChunkEncoder:
         offsets = chunks.offsets.to_numpy().astype(np.int64)
         offsets -= offsets[0]
         coded = chunks.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        if len(self.cache) > CACHED_CHUNKS:  # the words of this batch are likely to come again
-            self.cache = {w: self.cache[w] for w in words if w in self.cache}
-        self._encode_new([w for w in words if w not in self.cache])
+        numbers = self._numbers(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         # The first chunk of a text has no blank before it; texts with wide space are encoded whole.
-        whole = pc.if_else(pa.array(wide), texts, chunks.flatten().take(pa.array(offsets[:-1]))).to_pylist()
-        found = [self.cache[w] for w in words] + self._whole(whole)
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        at = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        at[offsets[:-1]] = np.arange(len(whole)) + len(words)
-        lengths = sizes[at]
-        ids = np.frombuffer(b"".join(found), "<u4")[expand((np.cumsum(sizes) - sizes)[at], lengths)]
+        whole = self._whole(pc.if_else(pa.array(wide), texts, chunks.flatten().take(pa.array(offsets[:-1]))).to_pylist())
+        at = numbers[coded.indices.to_numpy(zero_copy_only=False)]
+        at[offsets[:-1]] = np.arange(len(whole)) + len(self.known)
+        ends = np.r_[self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, whole), np.int64, len(whole)))]
+        lengths = np.diff(ends)[at]
+        ids = np.concatenate([self.ids, *whole])[expand(ends[at], lengths)]
         return ids, np.diff(np.r_[0, np.cumsum(lengths)][offsets])
 
 
