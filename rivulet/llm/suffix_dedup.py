@@ -10,13 +10,14 @@ by whole texts, and their windows are compared by digest.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -32,12 +33,15 @@ SORTED_BYTES = 8_000
 CROWDED_BYTES = 200_000
 #: Windows of crowded keys that are handed on at a time.
 WINDOWS_AT_ONCE = 50_000
+#: Stands for a missing id, before all others.
+NO_ID = -(1 << 63)
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
-RUNS = "id long, print long, key long, start long, windows long, twice long"
+#: ``place`` packs start, number of windows and whether the gram may stand in the run twice, since there are many runs.
+RUNS = "id long, print long, key long, place long"
 REPEATS = "id long, print long, start long, windows long, digest binary"
 REPEAT_FIELDS = ["id", "print", "start", "windows", "digest"]
-RUN_FIELDS = ["id", "print", "key", "start", "windows", "twice"]
+RUN_FIELDS = ["id", "print", "key", "place"]
 
 
 def slide(values: np.ndarray, span: int, function: np.ufunc) -> np.ndarray:
@@ -49,6 +53,31 @@ def slide(values: np.ndarray, span: int, function: np.ufunc) -> np.ndarray:
     return function(values[: len(values) - (span - done)], values[span - done :])
 
 
+def gram_hashes(eight: np.ndarray, count: int) -> np.ndarray:
+    """Hash of the gram at each of the first ``count`` positions, from the eight bytes that begin at each."""
+    hashes = eight[:count] * MIX[0]
+    for at in range(8, GRAM, 8):
+        hashes ^= hashes >> np.uint64(29)
+        hashes += eight[at : at + count]
+        hashes *= MIX[1]
+    return hashes ^ hashes >> np.uint64(32)
+
+
+def surroundings(eight: np.ndarray, grams: np.ndarray, low: np.ndarray | int, high: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the 30 bytes before and after each gram, random where these leave the text from ``low`` to ``high``.
+
+    Equal windows have the gram at the same place, with 30 equal bytes at least on one side of it."""
+    side = (WINDOW - GRAM) // 2
+    found = []
+    for start, inside in ((grams - side, grams - side >= low), (grams + GRAM, grams + GRAM + side <= high)):
+        start = np.where(inside, start, 0)
+        value = np.zeros(len(grams), np.uint64)
+        for at in (*range(0, side - 8, 8), side - 8):
+            value = (value ^ value >> np.uint64(29)) * MIX[1] + eight[start + at]
+        found.append(np.where(inside, value, np.arange(len(grams), dtype=np.uint64) * MIX[0]))
+    return found[0], found[1]
+
+
 def window_runs(text: bytes) -> tuple[np.ndarray, ...]:
     """Runs of windows with the same smallest gram hash.
 
@@ -59,18 +88,22 @@ def window_runs(text: bytes) -> tuple[np.ndarray, ...]:
     if n <= 0:
         return tuple(np.zeros(0, np.int64) for _ in range(4))
     eight = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
-    hashes = eight[: len(text) - GRAM + 1] * MIX[0]
-    for at in range(8, GRAM, 8):
-        hashes ^= hashes >> np.uint64(29)
-        hashes += eight[at : at + len(hashes)]
-        hashes *= MIX[1]
-    hashes ^= hashes >> np.uint64(32)
+    hashes = gram_hashes(eight, len(text) - GRAM + 1)
     lowest = slide(hashes, span, np.minimum)
     starts = np.flatnonzero(np.r_[True, lowest[1:] != lowest[:-1]])
     # A gram is the smallest of some window if it equals the largest minimum around it.
     edge = np.zeros(span - 1, np.uint64)
     smallest = np.flatnonzero(hashes == slide(np.concatenate([edge, lowest, edge]), span, np.maximum))
-    twins = np.flatnonzero((hashes[smallest[1:]] == hashes[smallest[:-1]]) & (np.diff(smallest) <= span))
+    twin = (hashes[smallest[1:]] == hashes[smallest[:-1]]) & (np.diff(smallest) <= span)
+    twins = np.flatnonzero(twin)
+    if len(twins):  # those of a chain count only if two of them have equal surroundings
+        chain = np.r_[0, np.cumsum(~twin)]
+        alike = np.zeros(chain[-1] + 1, bool)
+        for value in surroundings(eight, smallest, 0, len(text)):
+            order = np.lexsort((value, chain))
+            same = (value[order[1:]] == value[order[:-1]]) & (chain[order[1:]] == chain[order[:-1]])
+            alike[chain[order[1:][same]]] = True
+        twins = twins[alike[chain[twins]]]
     first = np.searchsorted(starts, np.maximum(smallest[twins] - span + 1, 0), side="right") - 1
     last = np.searchsorted(starts, smallest[twins + 1], side="right") - 1
     marks = np.bincount(first, minlength=len(starts) + 1) - np.bincount(last + 1, minlength=len(starts) + 1)
@@ -98,11 +131,36 @@ def repeated_windows(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
         yield int(text), later[owner == text] - (ends[text] - len(texts[text]))
 
 
+def text_surroundings(texts: pa.Array, keys: np.ndarray) -> tuple[list[bool], list[int], list[int]]:
+    """Whether the gram that gave each text its key stands in it once, and its surroundings."""
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
+    ends = np.cumsum(sizes)
+    data = b"".join([t.as_buffer() for t in texts]) + bytes(GRAM)
+    eight = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
+    hits = np.flatnonzero(gram_hashes(eight, len(data) - GRAM).view(np.int64) == np.repeat(keys, sizes))
+    owner = np.searchsorted(ends, hits, side="right")
+    owner, first, times = np.unique(owner, return_index=True, return_counts=True)
+    grams = np.zeros(len(sizes), np.int64) - GRAM  # outside any text where the key is another hash
+    grams[owner] = hits[first]
+    single = np.zeros(len(sizes), bool)
+    single[owner] = times == 1
+    before, after = surroundings(eight, grams, ends - sizes, ends)
+    return single.tolist(), before.tolist(), after.tolist()
+
+
+def may_repeat(rows: list[tuple]) -> list[tuple]:
+    """The texts of a key that can share a window with another one or repeat themselves."""
+    if any(row[5] for row in rows) or len(rows) > 1 and not all(row[-3] for row in rows):
+        return rows
+    sides = [Counter(row[at] for row in rows) for at in (-2, -1)]
+    return [row for row in rows if sides[0][row[-2]] > 1 or sides[1][row[-1]] > 1]
+
+
 def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of repeated windows among texts that come in order of key, id, print and start.
 
-    Equal texts of a key repeat as a whole. What is left of a key is sorted if it has
-    several texts or one that may repeat itself. Texts of crowded keys count as
+    Equal texts of a key repeat as a whole. What is left of a key is sorted if texts in it
+    are equal around their common gram, or if one may repeat itself. Texts of crowded keys count as
     repeated throughout, and each of their windows follows with its digest: the first
     window of a digest is to be taken back.
     """
@@ -131,11 +189,13 @@ def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = [pa.array(c[again]) for c in (*places[:2], places[3], windows)]
         yield pa.RecordBatch.from_arrays([*whole, pa.nulls(len(whole[0]), pa.binary())], names=REPEAT_FIELDS)
         last_place = tuple(int(c[-1]) for c in places) if len(codes) else place
-        for row in zip(*(column.to_pylist() for column in batch.filter(pa.array(first)).columns)):
+        once = batch.filter(pa.array(first))
+        around = text_surroundings(once.column(4), places[2][first]) if len(once) else ([], [], [])
+        for row in zip(*(column.to_pylist() for column in once.columns), *around):
             if row[2] != key:
-                if len(own) > 1 or any(r[5] for r in own):
-                    pending += own
-                    size += sum(len(r[4]) for r in own)
+                own = may_repeat(own)
+                pending += own
+                size += sum(len(r[4]) for r in own)
                 own = []
                 if size > SORTED_BYTES:
                     yield sorted_runs()
@@ -152,7 +212,7 @@ def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = last_place
         yield run_batch(copies)
         yield from digested_windows(crowded)
-    pending += own
+    pending += may_repeat(own)
     yield sorted_runs()
 
 
@@ -202,30 +262,40 @@ def shared_parts(named: DataFrame) -> DataFrame:
             found = [window_runs(text) for text in batch.column(1).to_pylist()]
             counts = [len(runs[0]) for runs in found]
             columns = [np.repeat(batch.column(c).to_numpy(), counts) for c in (0, 2)]
-            columns += [np.concatenate(part) for part in zip(*found)]
+            keys, starts, windows, twice = (np.concatenate(part) for part in zip(*found))
+            columns += [keys, starts << 32 | windows << 1 | twice]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=RUN_FIELDS)
 
     filed = named.select("id", "text", "print").mapInArrow(runs, RUNS)
     same = Window.partitionBy("key")
-    counted = filed.withColumns({"times": F.count("*").over(same), "crowded": F.sum(F.col("windows") + WINDOW - 1).over(same) > CROWDED_BYTES})
-    shared = counted.where("times > 1 OR twice = 1")
-    wanted = shared.groupBy("id", "print").agg(F.collect_set(F.struct("key", "start", "windows", "twice", "crowded")).alias("runs"))
-    parts = named.select("id", "print", "text").join(wanted, ["id", "print"]).select("id", "print", "text", F.explode("runs").alias("r"))
-    parts = parts.select("id", "print", "r.*", F.substring("text", F.col("r.start").cast("int") + 1, (F.col("r.windows") + WINDOW - 1).cast("int")).alias("part"))
+    counted = filed.withColumns({"times": F.count("*").over(same), "crowded": F.sum(run_bytes(F.col("place"))).over(same) > CROWDED_BYTES})
+    shared = counted.where((F.col("times") > 1) | (F.col("place") % 2 == 1))
+    wanted = shared.groupBy("id", "print").agg(F.collect_set(F.struct("key", "place", "crowded")).alias("runs"))
+    runs_of = named.join(wanted, ["id", "print"]).select("id", "print", "text", F.explode("runs").alias("r"))
+    place = F.col("r.place")
+    start = F.shiftright(place, 32)
+    parts = runs_of.select("id", "print", "r.key", start.alias("start"), (place % 2).alias("twice"), "r.crowded",
+                           F.substring("text", start.cast("int") + 1, run_bytes(place).cast("int")).alias("part"))
     key = F.when(F.col("crowded"), F.xxhash64("part")).otherwise(F.col("key"))
     return parts.select("id", "print", key.alias("key"), "start", "part", "twice", "crowded")
 
 
+def run_bytes(place: Column) -> Column:
+    """Length of the text that a run's windows cover."""
+    return F.shiftright(place.bitwiseAND(F.lit(0xFFFFFFFF)), 1) + WINDOW - 1
+
+
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Id, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes of each document.
 
     A byte is removed if a string of 100 bytes covers it that also starts earlier: in
     a document with a smaller id, or before it in the same one. Null texts are empty.
     Rows without an id come first; rows equal in id and text are one document and get
-    equal results.
+    equal results. Ids are whole numbers. Other columns are left out.
     """
-    named = docs.select(F.col(id_column), F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63))).alias("id"), F.encode(F.coalesce(text, F.lit("")), "UTF-8").alias("text"))
-    named = named.withColumn("print", F.xxhash64("text"))
+    # Both joins below take these columns, so the texts are shuffled once.
+    named = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"), F.encode(F.coalesce(text, F.lit("")), "UTF-8").alias("text"))
+    named = named.select("id", F.xxhash64("text").alias("print"), "text")
     ordered = shared_parts(named).repartition("key").sortWithinPartitions("key", "id", "print", "start")
     repeats = ordered.mapInArrow(find_repeats, REPEATS)
     # Runs without a digest stand for themselves; of the windows with equal digests the first is kept.
@@ -240,7 +310,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
         kept, removed, spans = zip(*found) if found else ([], [], [])
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], names=["kept", "n_removed", "n_spans"])
 
-    out = named.join(gone, ["id", "print"], "left").select(id_column, F.octet_length("text").cast("long").alias("n_bytes"), rest("text", "gone").alias("rest"))
+    own_id = F.when(F.col("id") != NO_ID, F.col("id")).cast(docs.schema[id_column].dataType).alias(id_column)
+    out = named.join(gone, ["id", "print"], "left").select(own_id, F.octet_length("text").cast("long").alias("n_bytes"), rest("text", "gone").alias("rest"))
     return out.select(id_column, "n_bytes", "rest.n_removed", "rest.n_spans", "rest.kept")
 
 

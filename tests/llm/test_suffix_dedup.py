@@ -56,6 +56,21 @@ def test_lines_repeated_at_any_distance(spark):
     assert [rows[i] for i in range(len(texts))] == brute([t.encode() for t in texts])
 
 
+def test_windows_around_a_string_that_stands_twice(spark):
+    rng = random.Random(6)
+
+    def letters(n):
+        return "".join(rng.choices("abcdefghijklmnop", k=n))
+
+    texts = []
+    for _ in range(150):
+        twice, between, after = letters(45), letters(rng.randint(1, 20)), letters(70)
+        texts += [letters(30) + twice + between + twice + after, letters(30) + between[-5:] + twice + after, letters(70) + twice + letters(70)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    rows = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(docs).collect()}
+    assert [rows[i] for i in range(len(texts))] == brute([t.encode() for t in texts])
+
+
 def test_a_line_in_many_different_texts(spark):
     rng = random.Random(5)
     line = "".join(rng.choices("abcdefghij", k=70))
