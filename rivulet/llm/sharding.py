@@ -48,12 +48,15 @@ def with_shards(records: DataFrame, shards: int, seed: int = 0, id_column: str =
         .sortWithinPartitions(bucket)  # the generator runs on from row to row, so their order must be fixed
         .select(bucket, "start", F.shuffle(F.sequence(F.lit(0), F.col("size") - 1), seed).alias("order"))
     )
+    # The records are shuffled by group alone, so the orders meet them by group alone: any other key would shuffle the texts again.
     together = F.floor(F.col(bucket) / GROUP_BUCKETS).cast("int")
-    orders = orders.select(together.alias(group), bucket, F.struct("start", "order").alias(f"{place}_of"))
+    by_bucket = F.map_from_entries(F.collect_list(F.struct(bucket, F.struct("start", "order"))))
+    orders = orders.groupBy(together.alias(group)).agg(by_bucket.alias(f"{place}_of"))
     within = Window.partitionBy(group, bucket).orderBy(id_column, F.xxhash64(*records.columns))
     scattered = scatter(records, buckets, seed, bucket).withColumn(group, together).repartition(group)
-    placed = scattered.withColumn(place, F.row_number().over(within) - 1).join(orders, [group, bucket])
-    position = F.col(f"{place}_of")["start"] + F.get(F.col(f"{place}_of")["order"], F.col(place))
+    placed = scattered.withColumn(place, F.row_number().over(within) - 1).join(orders, group)
+    own = F.col(f"{place}_of")[F.col(bucket)]
+    position = own["start"] + F.get(own["order"], F.col(place))
     dealt = placed.withColumn(place, position).drop(group, bucket, f"{place}_of")
     # Shard k begins at the first position whose share of the whole reaches k.
     shard = F.expr(f"`{place}` * {shards}L div {max(total, 1)}L")

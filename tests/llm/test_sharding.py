@@ -47,6 +47,18 @@ def test_records_without_ids_are_scattered(spark):
     check_deal(with_shards(docs, 7, bucket_records=100).collect(), 1000, 7)
 
 
+def test_texts_are_shuffled_once(spark, capsys):
+    docs = spark.range(1000).selectExpr("id as doc_id", "string(id) as text")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as when the orders are too large to broadcast
+    try:
+        with_shards(docs, 24, bucket_records=90).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    steps = capsys.readouterr().out.split("\n\n")
+    assert sum(") Exchange\n" in step and "text#" in step for step in steps) == 1
+
+
 def test_written_shards_keep_the_order(spark, tmp_path):
     docs = spark.range(100).selectExpr("id as doc_id")
     write_shards(docs, str(tmp_path / "out"), 4)
