@@ -1,8 +1,9 @@
 """Removal of byte strings that repeat anywhere in a corpus, by suffix arrays.
 
-Every window of the minimum length is filed under the smallest hash of the short
-grams in it, so equal windows share a key wherever they stand. Only text whose key
-occurs more than once is gathered. The texts of a key are sorted with one suffix
+Of equal documents only the first is looked at; the others repeat as a whole. Every
+window of the minimum length is filed under the smallest hash of the short
+grams in it, so equal windows share a key wherever they stand. Shortened keys are counted
+first, and only text whose key occurs more than once is gathered. The texts of a key are sorted with one suffix
 array, in which equal windows lie side by side; all but the first are removed. Keys
 with too much text for that, as of a line that many documents hold, are dealt out
 by whole texts, and their windows are compared by digest.
@@ -17,9 +18,8 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from rivulet.llm.common import documents_table
 from rivulet.llm.suffix_array import suffix_array
@@ -37,11 +37,15 @@ WINDOWS_AT_ONCE = 50_000
 NO_ID = -(1 << 63)
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
-#: ``place`` packs start, number of windows and whether the gram may stand in the run twice, since there are many runs.
-RUNS = "id long, print long, key long, place long"
+#: Documents are handled in groups of about this many bytes.
+GROUP_BYTES = 1_000_000
+#: Bits of a shortened key within its bucket, and the most bits that name the bucket.
+KEY_BITS, BUCKET_BITS = 31, 10
+
+PARTS = "id long, print long, key long, start long, part binary, twice long, crowded boolean"
 REPEATS = "id long, print long, start long, windows long, digest binary"
 REPEAT_FIELDS = ["id", "print", "start", "windows", "digest"]
-RUN_FIELDS = ["id", "print", "key", "place"]
+PART_FIELDS = ["id", "print", "key", "start", "part", "twice", "crowded"]
 
 
 def slide(values: np.ndarray, span: int, function: np.ufunc) -> np.ndarray:
@@ -250,39 +254,117 @@ def keep_rest(text: bytes, runs: list[tuple[int, int, bool]]) -> tuple[bytes, in
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), int(gone.sum()), spans
 
 
-def shared_parts(named: DataFrame) -> DataFrame:
+def group_count(named: DataFrame) -> int:
+    size = named.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return 1 + size // GROUP_BYTES
+
+
+def with_group(rows: DataFrame, groups: int) -> DataFrame:
+    return rows.withColumn("group", F.pmod(F.xxhash64("id", "print"), F.lit(groups)).cast("int"))
+
+
+def first_copies(named: DataFrame, groups: int) -> DataFrame:
+    """``group``, ``id`` and ``print`` of the first document of each text."""
+    digest = F.substring(F.unhex(F.sha2("text", 256)), 1, 16)
+    firsts = named.groupBy(digest.alias("digest")).agg(F.min("id").alias("id"), F.min("print").alias("print"))
+    return with_group(firsts.select("id", "print"), groups)
+
+
+def first_documents(docs: pa.Table, firsts: pa.Table) -> dict[tuple[int, int], bytes]:
+    """The texts of a group that no earlier document equals, by id and print."""
+    first = set(zip(firsts["id"].to_pylist(), firsts["print"].to_pylist()))
+    found = zip(docs["id"].to_pylist(), docs["print"].to_pylist(), docs["text"].to_pylist())
+    return {(id_, print_): text for id_, print_, text in sorted(found) if (id_, print_) in first}
+
+
+def group_runs(texts: dict[tuple[int, int], bytes], bucket_bits: int) -> tuple[np.ndarray, ...]:
+    """Owner, key, start, number of windows, doubt and shortened key of all runs in a group."""
+    found = [window_runs(text) for text in texts.values()]
+    owner = np.repeat(np.arange(len(found)), [len(runs[0]) for runs in found])
+    keys, starts, windows, twice = (np.concatenate([np.zeros(0, np.int64), *part]) for part in (zip(*found) if found else [()] * 4))
+    return owner, keys, starts, windows, twice, keys.view(np.uint64) >> np.uint64(64 - KEY_BITS - bucket_bits)
+
+
+def shared_keys(filed: pa.Table) -> pa.Table:
+    """For each group's keys in a bucket, whether they occur elsewhere or again, and whether they are crowded."""
+    counts = [len(k) // 4 for k in filed["keys"].to_pylist()]
+    packed = np.concatenate([np.frombuffer(k, "<u4") for k in filed["keys"].to_pylist()])
+    sizes = np.concatenate([np.frombuffer(s, np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0] for s in filed["sizes"].to_pylist()])
+    _, key, times = np.unique(packed >> 1, return_inverse=True, return_counts=True)
+    shared = (times > 1) | (np.bincount(key, packed & 1) > 0)
+    crowded = np.bincount(key, sizes) > CROWDED_BYTES
+    ends = np.cumsum(counts)
+    marks = [[np.packbits(m[key[end - count : end]]).tobytes() for end, count in zip(ends, counts)] for m in (shared, crowded)]
+    return pa.table({"group": filed["group"], "bucket": filed["bucket"], "shared": pa.array(marks[0], pa.binary()), "crowded": pa.array(marks[1], pa.binary())})
+
+
+def shared_parts(named: DataFrame, groups: int | None = None) -> DataFrame:
     """The parts of the texts that may repeat, each with the key under which it meets its like.
 
-    Takes ``id``, ``print`` and ``text`` as bytes. The parts of a crowded key get one
-    key for each different text.
+    Takes ``id``, ``print`` and ``text`` as bytes. Of equal texts only the first
+    document's parts are given. The parts of a crowded key get one key for each different text.
     """
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [window_runs(text) for text in batch.column(1).to_pylist()]
-            counts = [len(runs[0]) for runs in found]
-            columns = [np.repeat(batch.column(c).to_numpy(), counts) for c in (0, 2)]
-            keys, starts, windows, twice = (np.concatenate(part) for part in zip(*found))
-            columns += [keys, starts << 32 | windows << 1 | twice]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=RUN_FIELDS)
-
-    filed = named.select("id", "text", "print").mapInArrow(runs, RUNS)
-    same = Window.partitionBy("key")
-    counted = filed.withColumns({"times": F.count("*").over(same), "crowded": F.sum(run_bytes(F.col("place"))).over(same) > CROWDED_BYTES})
-    shared = counted.where((F.col("times") > 1) | (F.col("place") % 2 == 1))
-    wanted = shared.groupBy("id", "print").agg(F.collect_set(F.struct("key", "place", "crowded")).alias("runs"))
-    runs_of = named.join(wanted, ["id", "print"]).select("id", "print", "text", F.explode("runs").alias("r"))
-    place = F.col("r.place")
-    start = F.shiftright(place, 32)
-    parts = runs_of.select("id", "print", "r.key", start.alias("start"), (place % 2).alias("twice"), "r.crowded",
-                           F.substring("text", start.cast("int") + 1, run_bytes(place).cast("int")).alias("part"))
-    key = F.when(F.col("crowded"), F.xxhash64("part")).otherwise(F.col("key"))
-    return parts.select("id", "print", key.alias("key"), "start", "part", "twice", "crowded")
-
-
-def run_bytes(place: Column) -> Column:
-    """Length of the text that a run's windows cover."""
-    return F.shiftright(place.bitwiseAND(F.lit(0xFFFFFFFF)), 1) + WINDOW - 1
+    groups = groups or group_count(named)
+    bits = min(BUCKET_BITS, (groups // 8).bit_length())
+
+    def file_keys(docs: pa.Table, firsts: pa.Table) -> pa.Table:
+        *_, windows, twice, short = group_runs(first_documents(docs, firsts), bits)
+        short, run, times = np.unique(short, return_inverse=True, return_counts=True)
+        sizes = np.bincount(run, windows + WINDOW - 1, len(short)).clip(max=(1 << 32) - 1).astype("<u4")
+        again = (times > 1) | (np.bincount(run, twice, len(short)) > 0)
+        packed = ((short & np.uint64((1 << KEY_BITS) - 1)) << np.uint64(1) | again.astype(np.uint64)).astype("<u4")
+        buckets, starts = np.unique(short >> np.uint64(KEY_BITS), return_index=True)
+        cuts = list(zip(starts, [*starts[1:], len(short)]))
+        return pa.table({
+            "group": pa.array([docs["group"][0].as_py()] * len(cuts) if cuts else [], pa.int32()),
+            "bucket": pa.array(buckets.astype(np.int32)),
+            "keys": pa.array([packed[a:b].tobytes() for a, b in cuts], pa.binary()),
+            # Bytes of equal rank side by side, which compresses well.
+            "sizes": pa.array([sizes[a:b].view(np.uint8).reshape(-1, 4).T.tobytes() for a, b in cuts], pa.binary()),
+        })
+
+    def cut_parts(docs: pa.Table, known: pa.Table) -> pa.Table:
+        texts = first_documents(docs, known)
+        owner, keys, starts, windows, twice, short = group_runs(texts, bits)
+        short, run = np.unique(short, return_inverse=True)
+        counts = np.bincount((short >> np.uint64(KEY_BITS)).astype(np.int64), minlength=1 << bits)
+        marks = known.filter(pc.is_valid(known["bucket"])).sort_by("bucket")
+        flags = []
+        for name in ("shared", "crowded"):
+            found = [np.unpackbits(np.frombuffer(m, np.uint8), count=counts[b]) for b, m in zip(marks["bucket"].to_pylist(), marks[name].to_pylist())]
+            flags.append(np.concatenate([np.zeros(0, np.uint8), *found]).astype(bool)[run])
+        wanted = np.flatnonzero(flags[0])
+        places, all_texts = list(texts), list(texts.values())
+        ids, prints = (np.array([p[at] for p in places], np.int64)[owner[wanted]] for at in (0, 1))
+        ends = starts + windows + WINDOW - 1
+        parts = [all_texts[o][a:b] for o, a, b in zip(owner[wanted].tolist(), starts[wanted].tolist(), ends[wanted].tolist())]
+        columns = [ids, prints, keys[wanted], starts[wanted], pa.array(parts, pa.binary()), twice[wanted], flags[1][wanted]]
+        return pa.table([pa.array(c) for c in columns], names=PART_FIELDS)
+
+    texts = with_group(named.select("id", "print", "text"), groups).groupBy("group")
+    firsts = first_copies(named, groups)
+    filed = texts.cogroup(firsts.groupBy("group")).applyInArrow(file_keys, "group int, bucket int, keys binary, sizes binary")
+    marks = filed.groupBy("bucket").applyInArrow(shared_keys, "group int, bucket int, shared binary, crowded binary")
+    known = firsts.unionByName(marks, allowMissingColumns=True)
+    parts = texts.cogroup(known.groupBy("group")).applyInArrow(cut_parts, PARTS)
+    return parts.withColumn("key", F.when(F.col("crowded"), F.xxhash64("part")).otherwise(F.col("key")))
+
+
+def rest_of_group(docs: pa.Table, known: pa.Table) -> pa.Table:
+    """What is left of each document in a group, given the first copies and the repeated runs."""
+    is_run = pc.is_valid(known["start"])
+    first = first_documents(docs, known.filter(pc.invert(is_run)))
+    gone: dict[tuple[int, int], list[tuple[int, int, bool]]] = {}
+    for id_, print_, *run in zip(*(known.filter(is_run)[name].to_pylist() for name in ("id", "print", "start", "windows", "first"))):
+        gone.setdefault((id_, print_), []).append(tuple(run))
+    found = []
+    for id_, print_, text in zip(*(docs[name].to_pylist() for name in ("id", "print", "text"))):
+        whole = [(0, len(text) - WINDOW + 1, False)] if len(text) >= WINDOW else []
+        runs = gone.get((id_, print_), []) if (id_, print_) in first else whole
+        found.append((id_, len(text), *keep_rest(text, runs)))
+    ids, sizes, kept, removed, spans = zip(*found) if found else [()] * 5
+    columns = [pa.array(c, pa.int64()) for c in (ids, sizes, removed, spans)]
+    return pa.table([*columns, pa.array(kept, pa.binary())], names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -293,26 +375,21 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     Rows without an id come first; rows equal in id and text are one document and get
     equal results. Ids are whole numbers. Other columns are left out.
     """
-    # Both joins below take these columns, so the texts are shuffled once.
     named = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"), F.encode(F.coalesce(text, F.lit("")), "UTF-8").alias("text"))
     named = named.select("id", F.xxhash64("text").alias("print"), "text")
-    ordered = shared_parts(named).repartition("key").sortWithinPartitions("key", "id", "print", "start")
+    groups = group_count(named)
+    ordered = shared_parts(named, groups).repartition("key").sortWithinPartitions("key", "id", "print", "start")
     repeats = ordered.mapInArrow(find_repeats, REPEATS)
     # Runs without a digest stand for themselves; of the windows with equal digests the first is kept.
     place = F.struct("id", "print", "start", "windows")
     found = repeats.groupBy("digest", F.when(F.col("digest").isNull(), place).alias("run")).agg(F.min(place).alias("place"))
-    found = found.select("place.*", F.col("digest").isNotNull().alias("first"))
-    gone = found.groupBy("id", "print").agg(F.collect_list(F.struct("start", "windows", "first")).alias("gone"))
-
-    @F.arrow_udf("kept binary, n_removed long, n_spans long")
-    def rest(texts: pa.Array, gone: pa.Array) -> pa.Array:
-        found = [keep_rest(t, [(r["start"], r["windows"], r["first"]) for r in g or []]) for t, g in zip(texts.to_pylist(), gone.to_pylist())]
-        kept, removed, spans = zip(*found) if found else ([], [], [])
-        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], names=["kept", "n_removed", "n_spans"])
-
+    found = with_group(found.select("place.*", F.col("digest").isNotNull().alias("first")), groups)
+    known = first_copies(named, groups).unionByName(found, allowMissingColumns=True)
+    # The same grouping of the texts as for their parts, so they are shuffled once.
+    texts = with_group(named, groups).groupBy("group")
+    out = texts.cogroup(known.groupBy("group")).applyInArrow(rest_of_group, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     own_id = F.when(F.col("id") != NO_ID, F.col("id")).cast(docs.schema[id_column].dataType).alias(id_column)
-    out = named.join(gone, ["id", "print"], "left").select(own_id, F.octet_length("text").cast("long").alias("n_bytes"), rest("text", "gone").alias("rest"))
-    return out.select(id_column, "n_bytes", "rest.n_removed", "rest.n_spans", "rest.kept")
+    return out.select(own_id, "n_bytes", "n_removed", "n_spans", "kept")
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

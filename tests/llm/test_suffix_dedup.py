@@ -84,6 +84,16 @@ def test_a_line_in_many_different_texts(spark):
     assert [rows[i] for i in range(len(texts))] == brute([t.encode() for t in texts])
 
 
+def test_equal_documents_repeat_without_sending_text(spark):
+    rng = random.Random(7)
+    texts = ["".join(rng.choices("abcdefghijklmnop", k=k)) for k in (400, 99, 100)] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    named = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("print"), F.encode("text", "UTF-8").alias("text"))
+    assert shared_parts(named).count() == 0
+    rows = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(docs).collect()}
+    assert [rows[i] for i in range(len(texts))] == brute([t.encode() for t in texts])
+
+
 def test_missing_and_repeated_ids_and_empty_tables(spark):
     text = "".join(random.Random(3).choices("abcdef ", k=200))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, None)], "doc_id long, text string")
