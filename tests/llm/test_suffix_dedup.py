@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from rivulet.llm.suffix_array import suffix_array
-from rivulet.llm.suffix_dedup import CROWDED_BYTES, WINDOW, shared_parts, without_repeats
+from rivulet.llm.suffix_dedup import CROWDED_BYTES, WINDOW, repeated_runs, shared_parts, without_repeats
 
 
 def test_suffix_order():
@@ -84,6 +84,23 @@ def test_a_line_in_many_different_texts(spark):
     assert [rows[i] for i in range(len(texts))] == brute([t.encode() for t in texts])
 
 
+def test_common_passages_are_compared_in_few_pieces(spark):
+    rng = random.Random(8)
+
+    def letters(n):
+        return "".join(rng.choices("klmnopqrst", k=n))
+
+    passages = ["".join(rng.choices("abcdefghij", k=k)) for k in (95, 103, 240)]
+    passages.append("-=" * 90)
+    texts = [letters(rng.randint(60, 80)) + passages[i % 4][i % 3 :] + letters(rng.randint(0, 80)) for i in range(6000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    named = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("print"), F.encode("text", "UTF-8").alias("text"))
+    assert shared_parts(named).where("crowded").count() > len(texts) / 2
+    assert repeated_runs(named).count() < 12 * len(texts)
+    rows = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(docs).collect()}
+    assert [rows[i] for i in range(len(texts))] == brute([t.encode() for t in texts])
+
+
 def test_equal_documents_repeat_without_sending_text(spark):
     rng = random.Random(7)
     texts = ["".join(rng.choices("abcdefghijklmnop", k=k)) for k in (400, 99, 100)] * 3
